@@ -116,17 +116,47 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
             .json(path))
 
 
-def publish(df: DataFrame, destinations: list[str]) -> None:
+def written_dates(spark: SparkSession, path: str) -> list[str]:
+    """Dates that have a folder in a dated table, empty ones included.
+
+    Listing folders costs one metadata call and reads no data.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName()[3:] for s in fs.listStatus(jpath)
+                  if s.isDirectory() and s.getPath().getName().startswith("dt="))
+
+
+def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: list[str] | None) -> None:
+    """Give every date of *dates* a folder, writing zero rows where none was written.
+
+    A date whose inputs exist but yield no rows must still read as an
+    empty snapshot rather than a missing one.
+    """
+    if not dates:
+        return
+    present = set(written_dates(spark, path))
+    for dt in sorted(set(dates) - present):
+        write_empty_date(spark, schema, path, dt)
+
+
+def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = None) -> None:
     """Write one usage table to several destinations, computing it once.
 
     The first destination is written from the plan; the others are
     copies of those files, so the metric is never recomputed and every
-    copy holds identical content.
+    copy holds identical content.  Each date of *dates* ends up with a
+    folder in every destination, empty if it has no rows.
     """
+    spark = df.sparkSession
     first, *rest = destinations
     write_dated(df, first)
+    ensure_dates(spark, df.schema, first, dates)
     if rest:
-        spark = df.sparkSession
-        written = read_dated(spark, first)
+        copied = spark.read.schema(df.schema).parquet(first) if written_dates(spark, first) else df.limit(0)
         for dest in rest:
-            write_dated(written, dest)
+            write_dated(copied, dest)
+            ensure_dates(spark, df.schema, dest, written_dates(spark, first))
