@@ -130,6 +130,17 @@ def written_dates(spark: SparkSession, path: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith("dt="))
 
 
+def written_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids that have a ``batch=<id>`` folder under *path*."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return sorted(int(s.getPath().getName()[6:]) for s in fs.listStatus(jpath)
+                  if s.isDirectory() and s.getPath().getName().startswith("batch="))
+
+
 def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: list[str] | None) -> None:
     """Give every date of *dates* a folder, writing zero rows where none was written.
 
