@@ -44,8 +44,9 @@ def format_chart_tracks(spark: SparkSession, lake_dir: str, out_root: str | None
     """Formatted chart table: written per date as Parquet, then read back."""
     root = out_root or lake.new_lake(spark, "format-chart")
     path = lake.table_dir(root, lake.FORMATTED, "top_tracks")
-    lake.write_dated(formatted_chart(spark, lake_dir, as_of), path)
-    return lake.read_dated(spark, path).select(*formats.CHART_COLUMNS, "dt")
+    table = formatted_chart(spark, lake_dir, as_of)
+    lake.write_dated(table, path)
+    return lake.read_dated(spark, path, schema=table.schema).select(*formats.CHART_COLUMNS, "dt")
 
 
 def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
@@ -53,8 +54,9 @@ def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | No
     """Formatted catalog table: written per date as Parquet, then read back."""
     root = out_root or lake.new_lake(spark, "format-catalog")
     path = lake.table_dir(root, lake.FORMATTED, "track_lists")
-    lake.write_dated(formatted_catalog(spark, lake_dir, as_of), path)
-    return lake.read_dated(spark, path).select(*formats.CATALOG_COLUMNS, "dt")
+    table = formatted_catalog(spark, lake_dir, as_of)
+    lake.write_dated(table, path)
+    return lake.read_dated(spark, path, schema=table.schema).select(*formats.CATALOG_COLUMNS, "dt")
 
 
 def usage_destinations(root: str, table: str) -> list[str]:
@@ -69,7 +71,7 @@ def hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None)
     table = metrics.hot_tracks(formatted_chart(spark, lake_dir), formatted_catalog(spark, lake_dir))
     dests = usage_destinations(root, "hot_tracks")
     lake.publish(table, dests)
-    return lake.read_dated(spark, dests[0]).select(*metrics.HOT_TRACK_COLUMNS, "dt")
+    return lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.HOT_TRACK_COLUMNS, "dt")
 
 
 def artist_track_count_metrics(spark: SparkSession, lake_dir: str, out_root: str | None = None,
@@ -79,7 +81,7 @@ def artist_track_count_metrics(spark: SparkSession, lake_dir: str, out_root: str
     table = metrics.artist_track_counts(formatted_catalog(spark, lake_dir, as_of), as_of)
     dests = usage_destinations(root, "artist_track_count_metrics")
     lake.publish(table, dests)
-    return lake.read_dated(spark, dests[0]).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
+    return lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
 
 
 def hot_tracks_top_k_by_day(spark: SparkSession, lake_dir: str, k: int = 100) -> DataFrame:

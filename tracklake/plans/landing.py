@@ -59,8 +59,9 @@ def response_quarantine(spark: SparkSession, lake_dir: str, out_root: str | None
     """Pages set aside with their reason, written to their own table per date."""
     root = out_root or lake.new_lake(spark, "quarantine")
     path = lake.table_dir(root, lake.QUARANTINE, "responses")
-    lake.write_dated(quarantined_pages(classified_pages(spark, lake_dir)), path)
-    return lake.read_dated(spark, path).select(
+    table = quarantined_pages(classified_pages(spark, lake_dir))
+    lake.write_dated(table, path)
+    return lake.read_dated(spark, path, schema=table.schema).select(
         "feed", *PAGE_COLUMNS, "dt", "reason", "body")
 
 
@@ -100,7 +101,7 @@ def landed_catalog_records(pages: DataFrame, page_size: int = 50, divisor: int =
 
 def landing_report(spark: SparkSession, raw_path: str, table: str) -> DataFrame:
     """Landed record count per date, read from what was written."""
-    return (lake.read_dated(spark, raw_path, fmt="json").groupBy("dt").count()
+    return (lake.read_dated(spark, raw_path, fmt="json", schema="dt string").groupBy("dt").count()
             .select(F.lit(table).alias("table_name"), "dt", F.col("count").alias("records")))
 
 

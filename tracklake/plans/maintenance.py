@@ -37,7 +37,7 @@ def dated_snapshot_rewrite(spark: SparkSession, lake_dir: str, out_root: str | N
     bounds = tables.chart_tracks(spark, lake_dir).agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     lake.write_empty_date(spark, formatted.schema, path, bounds["lo"])
     lake.write_dated(formatted.where(F.col("dt") == bounds["hi"]), path)
-    held = lake.read_dated(spark, path).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
+    held = lake.read_dated(spark, path, schema=formatted.schema).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
     days = tables.chart_tracks(spark, lake_dir).select("dt").distinct()
     return days.join(held, "dt", "left").fillna(0, ["row_count"]).select("dt", F.col("row_count").cast("long"))
 

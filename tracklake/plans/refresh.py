@@ -136,7 +136,7 @@ def daily_lake_refresh(spark: SparkSession, lake_dir: str, out_root: str | None
     catalog_pages = tables.catalog_responses(spark, lake_dir)
     dates = response_dates(chart_pages, catalog_pages)
     refresh(spark, chart_pages, catalog_pages, root, dates, as_of)
-    return lake.read_dated(spark, f"{root}/runs").select("layer", "table_name", "dt", "row_count")
+    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).select("layer", "table_name", "dt", "row_count")
 
 
 

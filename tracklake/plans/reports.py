@@ -47,16 +47,18 @@ def chart_counter_quarantine(spark: SparkSession, lake_dir: str, out_root: str |
     """Unreadable chart counters, written next to the formatted chart table."""
     root = out_root or lake.new_lake(spark, "counter-quarantine")
     path = lake.table_dir(root, lake.FORMATTED, "top_tracks_counter_quarantine")
-    lake.write_dated(quality.counter_quarantine(tables.chart_tracks(spark, lake_dir)), path)
-    return lake.read_dated(spark, path).select("capture_id", "dt", "pos", "field", "raw_value")
+    table = quality.counter_quarantine(tables.chart_tracks(spark, lake_dir))
+    lake.write_dated(table, path)
+    return lake.read_dated(spark, path, schema=table.schema).select("capture_id", "dt", "pos", "field", "raw_value")
 
 
 def catalog_record_validation(spark: SparkSession, lake_dir: str, out_root: str | None = None) -> DataFrame:
     """Catalog records breaking a metric rule, written to a quarantine table."""
     root = out_root or lake.new_lake(spark, "record-validation")
     path = lake.table_dir(root, lake.QUARANTINE, "track_lists_rules")
-    lake.write_dated(quality.catalog_rule_violations(tables.catalog_tracks(spark, lake_dir)), path)
-    return lake.read_dated(spark, path).select("capture_id", "dt", "track_id", "rule")
+    table = quality.catalog_rule_violations(tables.catalog_tracks(spark, lake_dir))
+    lake.write_dated(table, path)
+    return lake.read_dated(spark, path, schema=table.schema).select("capture_id", "dt", "track_id", "rule")
 
 
 def artist_play_totals_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -159,6 +161,6 @@ def lake_layer_reconciliation(spark: SparkSession, lake_dir: str, out_root: str
     report = reconcile_layers(chart_raw, catalog_raw, chart_fmt, catalog_fmt, hot, artists)
     path = lake.table_dir(root, lake.USAGE, "layer_reconciliation")
     lake.write_dated(report, path)
-    written = lake.read_dated(spark, path).select(*report.columns)
+    written = lake.read_dated(spark, path, schema=report.schema).select(*report.columns)
     check_reconciliation(written)
     return written

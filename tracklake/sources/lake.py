@@ -79,8 +79,20 @@ def write_empty_date(spark: SparkSession, schema: T.StructType, path: str, dt: s
     spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").format(fmt).save(date_dir(path, dt))
 
 
-def read_dated(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a whole dated table; ``dt`` comes back as STRING text."""
+def read_dated(spark: SparkSession, path: str, fmt: str = "parquet",
+               schema: T.StructType | str | None = None, **options) -> DataFrame:
+    """Read a whole dated table; ``dt`` comes back as STRING text.
+
+    With *schema* (the written DataFrame's) a table that holds no date
+    yet reads as empty instead of failing schema inference.
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    if schema is not None:
+        schema = T.StructType([f for f in schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
+        if not written_dates(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.format(fmt).options(**options).schema(schema).option("basePath", path).load(path)
     df = spark.read.format(fmt).options(**options).option("basePath", path).load(path)
     return df.withColumn("dt", F.col("dt").cast("string"))
 

@@ -33,6 +33,19 @@ DEDUP_STATE_RETENTION = "1 day"
 
 PAGE_KEY = ["capture_id", "page_offset", "page_limit"]
 
+# Result tables of the jobs, so an empty stream still reads as empty.
+CHART_LANDED = ("capture_id bigint, dt string, pos bigint, name string, artist_name string, "
+                "playcount string, listeners string")
+CHART_LANDED_COLUMNS = ["capture_id", "dt", "pos", "name", "artist_name", "playcount", "listeners"]
+CATALOG_LANDED = ("capture_id bigint, dt string, page_offset bigint, item_index bigint, track_id string, "
+                  "track_name string, popularity bigint")
+CATALOG_LANDED_COLUMNS = ["capture_id", "dt", "page_offset", "item_index", "track_id", "track_name", "popularity"]
+DAILY_PLAYS = "dt string, artist_key string, plays bigint, entries bigint"
+HOT_TRACKS = ("track_name string, artist_name string, dual_score bigint, playcount bigint, listeners bigint, "
+              "country_cnt int, dt string")
+FORMATTED_CATALOG = ("dt string, track_id string, track_name string, popularity bigint, artist_id string, "
+                     "artist_name string, cover_image string")
+
 
 def _root(spark: SparkSession, out_root: str | None, name: str) -> str:
     return out_root or lake.new_lake(spark, name)
@@ -71,8 +84,7 @@ def stream_chart_landing(spark: SparkSession, lake_dir: str, out_root: str | Non
         rebuild_dates(spark, log, log.append(batch, batch_id), chart_landing_view, landed)
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/chart")
-    return lake.read_dated(spark, landed).select(
-        "capture_id", "dt", "pos", "name", "artist_name", "playcount", "listeners")
+    return lake.read_dated(spark, landed, schema=CHART_LANDED).select(*CHART_LANDED_COLUMNS)
 
 
 # ---------------------------------------------------------------- catalog landing
@@ -103,8 +115,7 @@ def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | N
         rebuild_dates(spark, log, log.append(batch, batch_id), catalog_landing_view, landed)
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/catalog")
-    return lake.read_dated(spark, landed).select(
-        "capture_id", "dt", "page_offset", "item_index", "track_id", "track_name", "popularity")
+    return lake.read_dated(spark, landed, schema=CATALOG_LANDED).select(*CATALOG_LANDED_COLUMNS)
 
 
 # ---------------------------------------------------------------- record dedup
@@ -201,7 +212,7 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
              .option("checkpointLocation", f"{root}/checkpoints/plays")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return lake.read_dated(spark, table).select("dt", "artist_key", "plays", "entries")
+    return lake.read_dated(spark, table, schema=DAILY_PLAYS).select("dt", "artist_key", "plays", "entries")
 
 
 # ---------------------------------------------------------------- hot tracks
@@ -254,7 +265,7 @@ def stream_hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None =
         rebuild_dates(spark, log, log.append(batch, batch_id), hot_tracks_view, table)
 
     run_available(stream, process, f"{root}/checkpoints/hot")
-    return lake.read_dated(spark, table).select("dt", *metrics.HOT_TRACK_COLUMNS)
+    return lake.read_dated(spark, table, schema=HOT_TRACKS).select("dt", *metrics.HOT_TRACK_COLUMNS)
 
 
 # ---------------------------------------------------------------- formatted catalog
@@ -282,5 +293,5 @@ def stream_formatted_catalog(spark: SparkSession, lake_dir: str, out_root: str |
         rebuild_dates(spark, log, log.append(batch, batch_id), formatted_catalog_view, table)
 
     run_available(stream, process, f"{root}/checkpoints/format")
-    return lake.read_dated(spark, table).select(
+    return lake.read_dated(spark, table, schema=FORMATTED_CATALOG).select(
         "dt", "track_id", "track_name", "popularity", "artist_id", "artist_name", "cover_image")
