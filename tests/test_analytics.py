@@ -144,3 +144,33 @@ def test_model_matches_numpy(spark, sf001):
     assert fit["slope"] == pytest.approx(slope, rel=1e-9)
     assert fit["intercept"] == pytest.approx(intercept, rel=1e-9)
     assert fit["r2"] == pytest.approx(r2, rel=1e-9)
+
+
+def test_learned_matching_finds_versions_and_joint_credits(spark, tmp_path):
+    from lakes import chart_rows
+
+    # Titles and artists are made up for the test.
+    chart = chart_rows(spark, [
+        {"name": "Glass River (Live)", "artist": {"name": "Ana"}},
+        {"name": "Paper Moon", "artist": {"name": "Ana & Bo"}},
+        {"name": "Exact One", "artist": {"name": "Cy"}},
+        {"name": "Other Song", "artist": {"name": "Ana"}},
+    ])
+    catalog = catalog_rows(spark, [
+        {"id": "t1", "name": "Glass River", "artists": [{"id": "a", "name": "Ana"}]},
+        {"id": "t2", "name": "Paper Moon", "artists": [{"id": "a", "name": "Ana"}, {"id": "b", "name": "Bo"}]},
+        {"id": "t3", "name": "exact one", "artists": [{"id": "c", "name": "CY"}]},
+        {"id": "t4", "name": "Unrelated", "artists": [{"id": "a", "name": "Ana"}]},
+    ])
+    lake = write_lake(tmp_path, chart, catalog)
+    got = sorted((r["chart_track_name"], r["track_id"], r["match_type"])
+                 for r in analytics.learned_title_matching(spark, lake).collect())
+    assert got == [("Exact One", "t3", "exact"), ("Glass River (Live)", "t1", "learned"),
+                   ("Paper Moon", "t2", "learned")]
+
+
+def test_learned_matching_keeps_every_exact_pair(spark, sf001):
+    from tracklake.plans import daily
+
+    exact = analytics.learned_title_matching(spark, sf001).where("match_type = 'exact'").count()
+    assert exact == daily.cross_feed_matches(spark, sf001).count()

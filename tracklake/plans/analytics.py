@@ -64,3 +64,12 @@ def artist_collaboration_components(spark: SparkSession, lake_dir: str) -> DataF
 def popularity_from_plays_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Least-squares fit of catalog popularity on log chart plays over all matches."""
     return model.popularity_from_plays(cross_feed_matches(spark, lake_dir))
+
+
+def learned_title_matching(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Chart-catalog matches per date beyond exact keys, scored by a learned title similarity."""
+    from tracklake.operators.similarity import learned_matches
+    from tracklake.plans.daily import catalog_snapshot
+
+    return learned_matches(chart_snapshot(spark, lake_dir), catalog_snapshot(spark, lake_dir),
+                           tables.catalog_tracks(spark, lake_dir))
