@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake.operators import snapshots
 from tracklake.schemas import CATALOG_RECORD, CHART_RECORD
 from tracklake.sources import lake, responses, tables
 
 PAGE_COLUMNS = ["capture_id", "page_offset", "page_limit", "fetched_at"]
+
+# Raw landed records: capture, place in the capture, then the API record.
+RAW_CHART = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("pos", T.LongType())]
+                         + list(CHART_RECORD.fields))
+RAW_CATALOG = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("page_offset", T.LongType()),
+                            T.StructField("item_index", T.LongType())] + list(CATALOG_RECORD.fields))
 QUARANTINE_REASONS = {"malformed": "malformed", "error": "error", "empty": "no_records"}
 
 
@@ -121,10 +128,25 @@ def land_chart_capture(spark: SparkSession, lake_dir: str, out_root: str | None
     lake.write_raw(landed_chart_records(pages, limit), raw_path)
     lake.write_dated(landing_report(spark, raw_path, "top_tracks"),
                      lake.table_dir(root, lake.RAW, "landing_report"))
-    from tracklake.schemas import with_dt
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("pos", T.LongType())]
-                          + list(CHART_RECORD.fields))
-    landed = lake.read_raw(spark, raw_path, with_dt(schema), multiline=False)
+    landed = lake.read_raw(spark, raw_path, RAW_CHART, multiline=False)
     return landed.select("dt", "capture_id", "pos", *[f.name for f in CHART_RECORD.fields])
+
+
+def land_catalog_capture(spark: SparkSession, lake_dir: str, out_root: str | None = None,
+                         page_size: int = 50, divisor: int = 2) -> DataFrame:
+    """Land each date's catalog capture as raw JSON and return the landed records.
+
+    Only the pages of the collection window are landed, each from its
+    latest copy that parses; invalid pages go to the quarantine table.
+    """
+    root = out_root or lake.new_lake(spark, "land-catalog")
+    pages = tables.catalog_responses(spark, lake_dir)
+    classified = responses.classify_pages(pages, responses.CATALOG).withColumn("feed", F.lit(responses.CATALOG))
+    lake.write_dated(quarantined_pages(classified), lake.table_dir(root, lake.QUARANTINE, "catalog_responses"))
+    raw_path = lake.table_dir(root, lake.RAW, "track_lists")
+    lake.write_raw(landed_catalog_records(pages, page_size, divisor), raw_path)
+    lake.write_dated(landing_report(spark, raw_path, "track_lists"),
+                     lake.table_dir(root, lake.RAW, "landing_report"))
+    landed = lake.read_raw(spark, raw_path, RAW_CATALOG, multiline=False)
+    return landed.select("dt", "capture_id", "page_offset", "item_index",
+                         *[f.name for f in CATALOG_RECORD.fields])

@@ -20,8 +20,13 @@ from pyspark.sql import types as T
 from tracklake.operators import formats, metrics
 from tracklake.plans.daily import DEFAULT_AS_OF, usage_destinations
 from tracklake.plans.export import ARTIST_METRICS, HOT_TRACKS, export_tables, raise_on_failure
-from tracklake.plans.landing import landed_catalog_records, landed_chart_records, quarantined_pages
-from tracklake.schemas import CATALOG_RECORD, CHART_RECORD
+from tracklake.plans.landing import (
+    RAW_CATALOG,
+    RAW_CHART,
+    landed_catalog_records,
+    landed_chart_records,
+    quarantined_pages,
+)
 from tracklake.sources import lake, responses, tables
 
 STATUS_SCHEMA = T.StructType([
@@ -31,10 +36,6 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
-RAW_CHART = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("pos", T.LongType())]
-                         + list(CHART_RECORD.fields))
-RAW_CATALOG = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("page_offset", T.LongType()),
-                            T.StructField("item_index", T.LongType())] + list(CATALOG_RECORD.fields))
 
 
 def _on(df: DataFrame, dates: list[str]) -> DataFrame:
