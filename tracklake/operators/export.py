@@ -68,5 +68,5 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
 
 def write_bulk(lines: DataFrame, path: str) -> None:
     """Write bulk request text per index and date, from the executors."""
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (lines.hint("rebalance", "index_name", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("index_name", "dt").text(path))

@@ -58,8 +58,18 @@ def date_dir(path: str, dt: str) -> str:
     return f"{path.rstrip('/')}/dt={dt}"
 
 
-def write_dated(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Write *df* partitioned by ``dt``, replacing only the dates it holds."""
+def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = True, **options) -> None:
+    """Write *df* partitioned by ``dt``, replacing only the dates it holds.
+
+    With *rebalance* the rows are first redistributed by date with
+    Spark's rebalance hint: adaptive execution splits a date holding a
+    large share of the rows over several tasks and merges small ones, so
+    each date gets a few well-sized files instead of one file per input
+    task.  Sorted tables pass ``rebalance=False``: their range
+    partitioning already groups dates and must keep its order.
+    """
+    if rebalance:
+        df = df.hint("rebalance", "dt")
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .options(**options)
@@ -176,10 +186,10 @@ def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = No
     """
     spark = df.sparkSession
     first, *rest = destinations
-    write_dated(df, first)
+    write_dated(df, first, rebalance=False)
     ensure_dates(spark, df.schema, first, dates)
     if rest:
         copied = spark.read.schema(df.schema).parquet(first) if written_dates(spark, first) else df.limit(0)
         for dest in rest:
-            write_dated(copied, dest)
+            write_dated(copied, dest, rebalance=False)
             ensure_dates(spark, df.schema, dest, written_dates(spark, first))

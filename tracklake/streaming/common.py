@@ -41,12 +41,23 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def append(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Store one micro-batch; returns the run dates it holds."""
-        dates = sorted(r["dt"] for r in batch.select("dt").distinct().collect())
-        rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        """Store one micro-batch; returns the run dates it holds.
+
+        The dates are read from the folders the write created, so the
+        batch is computed only once.
+        """
+        rows = batch.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", "dt")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "batch").parquet(self.path))
-        return dates
+        return self.dates_of_batch(batch_id)
+
+    def dates_of_batch(self, batch_id: int) -> list[str]:
+        """Dates holding a folder for *batch_id* (one glob call, no data read)."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/dt=*/batch={batch_id}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        return sorted(s.getPath().getParent().getName()[3:] for s in found)
 
     def read(self, dates: list[str] | None = None) -> DataFrame | None:
         """The logged rows of *dates* (all when None); None before the first batch."""
@@ -81,9 +92,32 @@ def rebuild_dates(spark: SparkSession, log: BatchLog, dates: list[str], view: Ca
         lake.write_empty_date(spark, out.schema, target, dt)
 
 
-def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run a foreachBatch stream over everything available now, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
+def once_per_batch(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch function so the micro-batch is computed once.
+
+    The function runs several actions on the batch (its dates, the log
+    write); persisting it keeps a stateful plan from running again for
+    each of them.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append", stateful: bool = False) -> None:
+    """Run a foreachBatch stream over everything available now, then stop.
+
+    A *stateful* stream's batches are persisted for the duration of the
+    batch function, so the stateful operator runs once per batch.
+    """
+    handler = once_per_batch(process) if stateful else process
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

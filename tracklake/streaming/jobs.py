@@ -161,10 +161,7 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(process)
-             .option("checkpointLocation", f"{root}/checkpoints/artist_counts")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(counts, process, f"{root}/checkpoints/artist_counts", output_mode="update", stateful=True)
     if not lake.written_batches(spark, log):
         return spark.createDataFrame([], "artist_id string, artist_name string, track_count bigint")
     logged = spark.read.parquet(log)
@@ -208,10 +205,7 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
     def process(batch: DataFrame, batch_id: int) -> None:
         rebuild_dates(spark, log, log.append(batch.drop("run_ts"), batch_id), daily_plays_view, table)
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(process)
-             .option("checkpointLocation", f"{root}/checkpoints/plays")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(totals, process, f"{root}/checkpoints/plays", output_mode="update", stateful=True)
     return lake.read_dated(spark, table, schema=DAILY_PLAYS).select("dt", "artist_key", "plays", "entries")
 
 
