@@ -53,6 +53,15 @@ def primary_artist(artists: Column | str) -> Column:
     return F.get(_col(artists), 0)
 
 
+def first_artist(field: str, artists: str = "artists") -> Column:
+    """One field of the first credited artist; NULL for a NULL or empty array.
+
+    Taking the field's array first (``artists.name``) and then its first
+    element lets Parquet scans read only that leaf of the nested records.
+    """
+    return F.get(F.col(f"{artists}.{field}"), 0)
+
+
 def image_by_size(images: Column | str, size: str = "extralarge") -> Column:
     """``#text`` of the first image whose ``size`` equals *size*."""
     matching = F.filter(_col(images), lambda i: i["size"] == F.lit(size))

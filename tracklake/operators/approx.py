@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import lenient_long, match_key, primary_artist
+from tracklake.functions.columns import first_artist, lenient_long, match_key
 
 # Relative standard deviation asked of HyperLogLog++; five deviations
 # stay well inside a 5% error bound.
@@ -21,8 +21,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_artist_track_counts(catalog_tracks: DataFrame) -> DataFrame:
     """Estimated distinct track ids per exact first artist, over every row."""
-    first = primary_artist("artists")
-    rows = catalog_tracks.select(first["id"].alias("artist_id"), first["name"].alias("artist_name"), "id")
+    rows = catalog_tracks.select(first_artist("id").alias("artist_id"), first_artist("name").alias("artist_name"), "id")
     return rows.groupBy("artist_id", "artist_name").agg(
         F.approx_count_distinct("id", DISTINCT_RSD).alias("track_count_estimate"))
 
@@ -53,7 +52,7 @@ def top_artists_by_plays(chart_snapshot: DataFrame, share: float = 0.015) -> Dat
 
 def popularity_quantiles(catalog_tracks: DataFrame) -> DataFrame:
     """Per first-artist id: row count and approximate median and 90th percentile."""
-    rows = catalog_tracks.select(primary_artist("artists")["id"].alias("artist_id"), "popularity").where(
+    rows = catalog_tracks.select(first_artist("id").alias("artist_id"), "popularity").where(
         F.col("artist_id").isNotNull() & F.col("popularity").isNotNull())
     q = F.percentile_approx("popularity", [0.5, 0.9], QUANTILE_ACCURACY)
     out = rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import primary_artist
+from tracklake.functions.columns import first_artist
 
 DIMENSION_COLUMNS = ["track_id", "track_name", "popularity", "artist_id", "first_dt", "last_dt", "captures"]
 
@@ -26,7 +26,7 @@ def contributions(catalog_tracks: DataFrame) -> DataFrame:
         F.col("id").alias("track_id"),
         F.struct("dt", "fetched_at", "capture_id").alias("latest_key"),
         F.struct(F.col("name").alias("track_name"), "popularity",
-                 primary_artist("artists")["id"].alias("artist_id")).alias("latest_values"),
+                 first_artist("id").alias("artist_id")).alias("latest_values"),
         "dt", "capture_id")
     return rows.groupBy("track_id").agg(
         F.max("latest_key").alias("latest_key"),

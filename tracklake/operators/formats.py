@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.columns import (
     audit_time,
+    first_artist,
     image_by_height,
     image_by_size,
     lenient_long,
-    primary_artist,
 )
 
 CHART_COLUMNS = [
@@ -72,7 +72,6 @@ def catalog_columns(as_of: _dt.datetime | None = None) -> dict[str, Column | str
     Only the first credited artist is kept, and the cover is the first
     album image at least 300 pixels tall.
     """
-    first = primary_artist("artists")
     return {
         "track_name": "name",
         "track_id": "id",
@@ -88,10 +87,10 @@ def catalog_columns(as_of: _dt.datetime | None = None) -> dict[str, Column | str
         "is_playable": "is_playable",
         "is_local": "is_local",
         "available_markets": "available_markets",
-        "artist_name": first["name"],
-        "artist_id": first["id"],
-        "artist_url": first["external_urls"]["spotify"],
-        "artist_uri": first["uri"],
+        "artist_name": first_artist("name"),
+        "artist_id": first_artist("id"),
+        "artist_url": first_artist("external_urls.spotify"),
+        "artist_uri": first_artist("uri"),
         "album_name": "album.name",
         "album_id": "album.id",
         "album_type": "album.album_type",

@@ -11,6 +11,7 @@ from tracklake.functions.columns import (
     audit_time,
     dual_score,
     duration_minutes,
+    first_artist,
     market_count,
 )
 from tracklake.operators.matching import match_tracks, with_keys
@@ -117,9 +118,8 @@ def artist_track_counts(catalog: DataFrame, as_of: _dt.datetime | None = None) -
 
 def artist_track_counts_all_time(catalog_tracks: DataFrame) -> DataFrame:
     """Distinct tracks per exact first artist over every capture and date."""
-    first = F.get(F.col("artists"), 0)
     rows = catalog_tracks.select(
-        first["id"].alias("artist_id"), first["name"].alias("artist_name"),
+        first_artist("id").alias("artist_id"), first_artist("name").alias("artist_name"),
         F.col("id").alias("track_id"), "dt")
     return rows.groupBy("artist_id", "artist_name").agg(
         F.count_distinct("track_id").alias("track_count"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import match_key, primary_artist
+from tracklake.functions.columns import first_artist, match_key
 
 # Bracketed parts and " - " suffixes that mark a version of a title.
 VERSION_SUFFIX = r"\s*[\(\[][^\)\]]*[\)\]]|\s+-\s+.*$"
@@ -80,12 +80,11 @@ def learned_matches(chart: DataFrame, catalog: DataFrame, catalog_tracks: DataFr
         F.col("artist.name").alias("chart_artist"),
         match_key("name").alias("c_tk"), match_key(F.col("artist.name")).alias("c_ak"),
         title_core(F.col("name")).alias("tcore"), lead_artist(F.col("artist.name")).alias("acore"))
-    first = primary_artist("artists")
     k = catalog.select(
         "dt", F.col("id").alias("track_id"), F.col("name").alias("catalog_title"),
-        first["name"].alias("catalog_artist"),
-        match_key("name").alias("k_tk"), match_key(first["name"]).alias("k_ak"),
-        title_core(F.col("name")).alias("tcore"), lead_artist(first["name"]).alias("acore"))
+        first_artist("name").alias("catalog_artist"),
+        match_key("name").alias("k_tk"), match_key(first_artist("name")).alias("k_ak"),
+        title_core(F.col("name")).alias("tcore"), lead_artist(first_artist("name")).alias("acore"))
     candidates = c.join(k, ["dt", "tcore", "acore"]).where(
         (F.col("tcore") != "") & (F.col("acore") != ""))
     exact = (F.col("c_tk") == F.col("k_tk")) & (F.col("c_ak") == F.col("k_ak"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import match_key, primary_artist
+from tracklake.functions.columns import first_artist, match_key
 from tracklake.operators import approx, graph, model
 from tracklake.plans.daily import chart_snapshot, cross_feed_matches
 from tracklake.sources import lake, tables
@@ -36,7 +36,7 @@ def song_release_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake.shared_dir(spark)
     cat = tables.catalog_tracks(spark, lake_dir).where(F.col("id").isNotNull())
     keyed = cat.select(
-        "id", match_key("name").alias("tk"), match_key(primary_artist("artists")["name"]).alias("ak"),
+        "id", match_key("name").alias("tk"), match_key(first_artist("name")).alias("ak"),
         F.col("external_ids.isrc").alias("isrc"))
     by_key = graph.star_edges(keyed.where(F.col("tk").isNotNull() & F.col("ak").isNotNull()), ["tk", "ak"], "id")
     by_isrc = graph.star_edges(keyed.where(F.col("isrc").isNotNull()), ["isrc"], "id")
@@ -50,7 +50,7 @@ def artist_collaboration_components(spark: SparkSession, lake_dir: str) -> DataF
     """Artists connected through shared credits on catalog records, at any position."""
     lake.shared_dir(spark)
     cat = tables.catalog_tracks(spark, lake_dir)
-    ids = F.array_compact(F.transform("artists", lambda a: a["id"]))
+    ids = F.array_compact(F.col("artists.id"))
     rows = cat.select(ids.alias("ids")).where(F.size("ids") > 0)
     members = rows.select(F.array_min("ids").alias("centre"), F.explode("ids").alias("node"))
     edges = (members.where(F.col("node") != F.col("centre"))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.columns import first_artist
 from tracklake.operators import history, matching, metrics, quality
 from tracklake.operators.formats import format_catalog, format_chart
 from tracklake.plans.daily import DEFAULT_AS_OF, catalog_snapshot, chart_snapshot
@@ -28,7 +29,7 @@ def unmatched_catalog_tracks(spark: SparkSession, lake_dir: str) -> DataFrame:
     catalog = quality.catalog_keyed(catalog_snapshot(spark, lake_dir))
     out = matching.unmatched(catalog, chart)
     return out.select("dt", F.col("id").alias("track_id"), F.col("name").alias("track_name"),
-                      F.get(F.col("artists"), 0)["name"].alias("artist_name"), "reason")
+                      first_artist("name").alias("artist_name"), "reason")
 
 
 def match_rate_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:

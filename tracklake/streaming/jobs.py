@@ -16,7 +16,7 @@ from tracklake.functions.columns import (
     image_by_height,
     lenient_long,
     match_key,
-    primary_artist,
+    first_artist,
     run_day,
 )
 from tracklake.operators import metrics, snapshots
@@ -151,9 +151,9 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
     counts are logged and the newest value per artist is the table.
     """
     root = _root(spark, out_root, "stream-artist-counts")
-    first = primary_artist("artists")
     pairs = read_stream(spark, lake_dir, CATALOG_TRACKS, file_glob).select(
-        first["id"].alias("artist_id"), first["name"].alias("artist_name"), F.col("id").alias("track_id"))
+        first_artist("id").alias("artist_id"), first_artist("name").alias("artist_name"),
+        F.col("id").alias("track_id"))
     counts = (pairs.dropDuplicates(["artist_id", "artist_name", "track_id"])
               .groupBy("artist_id", "artist_name").agg(F.count("track_id").alias("track_count")))
     log = f"{root}/log/artist_counts"
@@ -228,7 +228,7 @@ def _chart_feed(stream: DataFrame) -> DataFrame:
 def _catalog_feed(stream: DataFrame) -> DataFrame:
     return stream.select(
         F.lit("catalog").alias("feed"), "dt", "capture_id", "fetched_at",
-        F.col("name").alias("track_name"), primary_artist("artists")["name"].alias("artist_name"),
+        F.col("name").alias("track_name"), first_artist("name").alias("artist_name"),
         F.lit(None).cast("long").alias("playcount"), F.lit(None).cast("long").alias("listeners"),
         "popularity", "duration_ms", F.col("album.name").alias("album_name"),
         F.col("album.id").alias("album_id"), "available_markets")
@@ -274,11 +274,10 @@ def stream_formatted_catalog(spark: SparkSession, lake_dir: str, out_root: str |
                              file_glob: str = _file(CATALOG_NAME)) -> DataFrame:
     """Format catalog captures as they land; a newer capture replaces its date."""
     root = _root(spark, out_root, "stream-format")
-    first = primary_artist("artists")
     stream = read_stream(spark, lake_dir, CATALOG_TRACKS, file_glob).select(
         "dt", "capture_id", "fetched_at",
         F.col("id").alias("track_id"), F.col("name").alias("track_name"), "popularity",
-        first["id"].alias("artist_id"), first["name"].alias("artist_name"),
+        first_artist("id").alias("artist_id"), first_artist("name").alias("artist_name"),
         image_by_height("album.images", 300).alias("cover_image"))
     log = BatchLog(spark, f"{root}/log/catalog")
     table = lake.table_dir(root, lake.FORMATTED, "track_lists_stream")
