@@ -66,7 +66,27 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select("index_name", "dt", line.alias("line"))
 
 
-def write_bulk(lines: DataFrame, path: str) -> None:
-    """Write bulk request text per index and date, from the executors."""
+def write_bulk(lines: DataFrame, path: str, dates: list[str] | None = None) -> dict[str, int]:
+    """Write bulk request text per index and date, from the executors.
+
+    Returns the documents written per date of *dates*, counted during the
+    write.
+    """
+    from pyspark.sql import Observation
+
+    exprs = [F.count_if(F.col("dt") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates or [])]
+    obs = Observation() if exprs else None
+    if obs is not None:
+        lines = lines.observe(obs, *exprs)
     (lines.hint("rebalance", "index_name", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("index_name", "dt").text(path))
+    if obs is None:
+        return {}
+    try:
+        got = obs.get
+        return {d: int(got[f"d{i}"]) for i, d in enumerate(dates)}
+    except Exception:
+        # An input the optimiser proved empty runs no observed node.
+        from tracklake.sources.lake import count_dates
+
+        return count_dates(lines.sparkSession, path, dates, fmt="text")

@@ -77,11 +77,11 @@ def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str],
     for name, path in usage.items():
         try:
             present = set(lake.written_dates(spark, path))
-            if present:
-                table = lake.read_dated(spark, path)
+            wanted = sorted(present & set(dates))
+            if wanted:
+                table = lake.read_dated(spark, path).where(F.col("dt").isin(wanted))
                 docs = export.index_documents(table, name, as_of, (id_cols or {}).get(name))
-                export.write_bulk(export.bulk_lines(docs), bulk_root)
-                counts = {r["dt"]: r["count"] for r in table.groupBy("dt").count().collect()}
+                counts = export.write_bulk(export.bulk_lines(docs), bulk_root, wanted)
             else:
                 counts = {}
             for dt in dates:

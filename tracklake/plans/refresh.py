@@ -42,15 +42,8 @@ def _on(df: DataFrame, dates: list[str]) -> DataFrame:
     return df.where(F.col("dt").isin(dates))
 
 
-def _counts(spark: SparkSession, layer: str, table: str, path: str, dates: list[str],
-            fmt: str = "parquet") -> list[tuple]:
-    """(layer, table, dt, rows) for the run's dates that the step wrote."""
-    present = [d for d in lake.written_dates(spark, path) if d in set(dates)]
-    if not present:
-        return []
-    df = spark.read.format(fmt).option("basePath", path).load([lake.date_dir(path, d) for d in present])
-    counts = {str(r["dt"]): r["count"] for r in df.groupBy("dt").count().collect()}
-    return [(layer, table, d, int(counts.get(d, 0))) for d in present]
+def _rows(layer: str, table: str, counts: dict[str, int]) -> list[tuple]:
+    return [(layer, table, d, n) for d, n in sorted(counts.items()) if n > 0]
 
 
 def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFrame, root: str,
@@ -58,51 +51,55 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
     """Take *dates* from captured pages through every layer under *root*.
 
     Returns one row per (layer, table_name, dt) written with its row
-    count; the same rows are stored under ``<root>/runs``.
+    count; the same rows are stored under ``<root>/runs``.  Row counts
+    are observed while each layer is written, so no layer is read back
+    just to be counted.
     """
     status: list[tuple] = []
     chart_pages, catalog_pages = _on(chart_pages, dates), _on(catalog_pages, dates)
 
-    # Raw layer: invalid pages to quarantine, records of each date's capture as JSON.
-    for feed, pages in [(responses.CHART, chart_pages), (responses.CATALOG, catalog_pages)]:
-        classified = responses.classify_pages(pages, feed).withColumn("feed", F.lit(feed))
-        lake.write_dated(quarantined_pages(classified), lake.table_dir(root, lake.QUARANTINE, f"{feed}_responses"))
+    # Raw layer: unusable pages of both feeds to quarantine, then each date's capture as JSON.
+    classified = [responses.classify_pages(p, feed).withColumn("feed", F.lit(feed))
+                  for feed, p in [(responses.CHART, chart_pages), (responses.CATALOG, catalog_pages)]]
+    lake.write_dated(quarantined_pages(classified[0].unionByName(classified[1])),
+                     lake.table_dir(root, lake.QUARANTINE, "responses"))
     raw_chart = lake.table_dir(root, lake.RAW, "top_tracks")
     raw_catalog = lake.table_dir(root, lake.RAW, "track_lists")
-    lake.write_raw(landed_chart_records(chart_pages), raw_chart)
-    lake.write_raw(landed_catalog_records(catalog_pages), raw_catalog)
-    status += _counts(spark, lake.RAW, "top_tracks", raw_chart, dates, "json")
-    status += _counts(spark, lake.RAW, "track_lists", raw_catalog, dates, "json")
+    chart_n = lake.write_dated_counted(landed_chart_records(chart_pages), raw_chart, dates, fmt="json",
+                                       ignoreNullFields="false", encoding="UTF-8")
+    catalog_n = lake.write_dated_counted(landed_catalog_records(catalog_pages), raw_catalog, dates, fmt="json",
+                                         ignoreNullFields="false", encoding="UTF-8")
+    status += _rows(lake.RAW, "top_tracks", chart_n) + _rows(lake.RAW, "track_lists", catalog_n)
+    chart_days = [d for d in dates if chart_n.get(d)]
+    catalog_days = [d for d in dates if catalog_n.get(d)]
 
     # Formatted layer, read from the raw layer with declared schemas.
     fmt_chart = lake.table_dir(root, lake.FORMATTED, "top_tracks")
     fmt_catalog = lake.table_dir(root, lake.FORMATTED, "track_lists")
-    chart_days = [d for d in lake.written_dates(spark, raw_chart) if d in set(dates)]
-    catalog_days = [d for d in lake.written_dates(spark, raw_catalog) if d in set(dates)]
     if chart_days:
         landed = _on(lake.read_raw(spark, raw_chart, RAW_CHART, multiline=False), chart_days)
-        lake.write_dated(formats.format_chart(landed, as_of), fmt_chart)
-        status += _counts(spark, lake.FORMATTED, "top_tracks", fmt_chart, dates)
+        n = lake.write_dated_counted(formats.format_chart(landed, as_of), fmt_chart, chart_days)
+        status += _rows(lake.FORMATTED, "top_tracks", n)
     if catalog_days:
         landed = _on(lake.read_raw(spark, raw_catalog, RAW_CATALOG, multiline=False), catalog_days)
-        lake.write_dated(formats.format_catalog(landed, as_of), fmt_catalog)
-        status += _counts(spark, lake.FORMATTED, "track_lists", fmt_catalog, dates)
+        n = lake.write_dated_counted(formats.format_catalog(landed, as_of), fmt_catalog, catalog_days)
+        status += _rows(lake.FORMATTED, "track_lists", n)
 
     # Usage layer: artist metrics need the catalog, hot tracks both feeds.
     usage = {}
     if catalog_days:
         catalog = _on(lake.read_dated(spark, fmt_catalog), catalog_days)
         dests = usage_destinations(root, ARTIST_METRICS)
-        lake.publish(metrics.artist_track_counts(catalog, as_of), dests, catalog_days)
+        n = lake.publish(metrics.artist_track_counts(catalog, as_of), dests, catalog_days)
+        status += [(lake.USAGE, ARTIST_METRICS, d, n.get(d, 0)) for d in catalog_days]
         usage[ARTIST_METRICS] = dests[0]
         both = sorted(set(chart_days) & set(catalog_days))
         if both:
             chart = _on(lake.read_dated(spark, fmt_chart), both)
             dests = usage_destinations(root, HOT_TRACKS)
-            lake.publish(metrics.hot_tracks(chart, _on(catalog, both)), dests, both)
+            n = lake.publish(metrics.hot_tracks(chart, _on(catalog, both)), dests, both)
+            status += [(lake.USAGE, HOT_TRACKS, d, n.get(d, 0)) for d in both]
             usage[HOT_TRACKS] = dests[0]
-    for name, path in usage.items():
-        status += _counts(spark, lake.USAGE, name, path, dates)
 
     # Index layer: bulk documents per usage table.
     if usage:
@@ -112,7 +109,7 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
             status.append((lake.INDEX, r["table_name"], r["dt"], int(r["docs"])))
 
     report = spark.createDataFrame(status, STATUS_SCHEMA)
-    lake.write_dated(report, f"{root}/runs")
+    lake.write_dated(report, f"{root}/runs", rebalance=False)
     return report
 
 
@@ -131,13 +128,17 @@ def run_day(spark: SparkSession, lake_dir: str, root: str, run_date: str,
 
 def daily_lake_refresh(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh every run date of the captured responses; report rows written per layer."""
+    """Refresh every run date of the captured responses, one run per date.
+
+    Each run takes one date through every layer with the same *as_of*,
+    as a daily schedule would; the per-step report of all runs is
+    returned.  (``refresh`` with several dates does a backfill in one
+    pass per step.)
+    """
     root = out_root or lake.new_lake(spark, "lake")
     chart_pages = tables.chart_responses(spark, lake_dir)
     catalog_pages = tables.catalog_responses(spark, lake_dir)
-    dates = response_dates(chart_pages, catalog_pages)
-    refresh(spark, chart_pages, catalog_pages, root, dates, as_of)
-    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).select("layer", "table_name", "dt", "row_count")
-
-
-
+    for day in response_dates(chart_pages, catalog_pages):
+        refresh(spark, chart_pages, catalog_pages, root, [day], as_of)
+    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).select(
+        "layer", "table_name", "dt", "row_count")

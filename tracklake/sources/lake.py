@@ -78,6 +78,43 @@ def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool
        .save(path))
 
 
+def write_dated_counted(df: DataFrame, path: str, dates: list[str], fmt: str = "parquet",
+                        rebalance: bool = True, **options) -> dict[str, int]:
+    """Write like :func:`write_dated` and return the rows written per date of *dates*.
+
+    The counts are gathered during the write as observed metrics (one
+    conditional count per date), so nothing is read back.  The observed
+    node sits above any sort in *df*, so each row is counted once.
+    """
+    from pyspark.sql import Observation
+
+    if not dates:
+        write_dated(df, path, fmt, rebalance, **options)
+        return {}
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    exprs = [F.count_if(F.col("dt") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)]
+    write_dated(df.observe(obs, *exprs), path, fmt, rebalance, **options)
+    try:
+        got = obs.get
+        return {d: int(got[f"d{i}"]) for i, d in enumerate(dates)}
+    except Exception:
+        # An input the optimiser proved empty runs no observed node;
+        # count what the dates' folders hold instead.
+        return count_dates(df.sparkSession, path, dates, fmt)
+
+
+def count_dates(spark: SparkSession, path: str, dates: list[str], fmt: str = "parquet") -> dict[str, int]:
+    """Rows per date of *dates* in a dated table, 0 for dates it lacks."""
+    present = [d for d in written_dates(spark, path) if d in set(dates)]
+    counts: dict[str, int] = {d: 0 for d in dates}
+    if present:
+        df = spark.read.format(fmt).schema("dt string").option("basePath", path).load(
+            [date_dir(path, d) for d in present])
+        for r in df.groupBy("dt").count().collect():
+            counts[str(r["dt"])] = int(r["count"])
+    return counts
+
+
 def write_empty_date(spark: SparkSession, schema: T.StructType, path: str, dt: str,
                      fmt: str = "parquet") -> None:
     """Rewrite one date with zero rows.
@@ -176,20 +213,22 @@ def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: li
         write_empty_date(spark, schema, path, dt)
 
 
-def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = None) -> None:
+def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = None) -> dict[str, int]:
     """Write one usage table to several destinations, computing it once.
 
     The first destination is written from the plan; the others are
     copies of those files, so the metric is never recomputed and every
     copy holds identical content.  Each date of *dates* ends up with a
-    folder in every destination, empty if it has no rows.
+    folder in every destination, empty if it has no rows.  Returns the
+    rows written per date of *dates*.
     """
     spark = df.sparkSession
     first, *rest = destinations
-    write_dated(df, first, rebalance=False)
+    counts = write_dated_counted(df, first, dates or [], rebalance=False)
     ensure_dates(spark, df.schema, first, dates)
     if rest:
         copied = spark.read.schema(df.schema).parquet(first) if written_dates(spark, first) else df.limit(0)
         for dest in rest:
             write_dated(copied, dest, rebalance=False)
             ensure_dates(spark, df.schema, dest, written_dates(spark, first))
+    return counts
