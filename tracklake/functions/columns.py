@@ -48,10 +48,6 @@ def lenient_long(c: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
-def primary_artist(artists: Column | str) -> Column:
-    """First element of an artists array; NULL for a NULL or empty array."""
-    return F.get(_col(artists), 0)
-
 
 def first_artist(field: str, artists: str = "artists") -> Column:
     """One field of the first credited artist; NULL for a NULL or empty array.
@@ -125,12 +121,6 @@ def iso_text(as_of: _dt.datetime) -> str:
     return as_of.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
-def snapshot_key(day: _dt.date | _dt.datetime | str) -> str:
-    """The ``yyyyMMdd`` key of a run date."""
-    if isinstance(day, str):
-        return day
-    return day.strftime("%Y%m%d")
-
 
 def run_day(dt: Column | str) -> Column:
     """A ``yyyyMMdd`` run date as a DATE."""

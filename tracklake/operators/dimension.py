@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.columns import first_artist
 
-DIMENSION_COLUMNS = ["track_id", "track_name", "popularity", "artist_id", "first_dt", "last_dt", "captures"]
-
-
 def contributions(catalog_tracks: DataFrame) -> DataFrame:
     """One row per non-NULL track id of a batch, in the stored layout."""
     rows = catalog_tracks.where(F.col("id").isNotNull()).select(

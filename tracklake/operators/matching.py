@@ -38,14 +38,6 @@ def known_keys(df: DataFrame) -> DataFrame:
         F.col("track_key").isNotNull() & F.col("artist_key").isNotNull()).distinct()
 
 
-def matched_keys(chart: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Key triples present in both feeds, once each.
-
-    A left-semi join of either side to this tells which rows found a
-    partner without producing the many-to-many pairs.
-    """
-    return known_keys(chart).join(known_keys(catalog), KEYS, "left_semi")
-
 
 def unmatched(side: DataFrame, other: DataFrame) -> DataFrame:
     """Rows of *side* (with keys) whose (dt, keys) no row of *other* has.

@@ -115,8 +115,3 @@ def ddl(data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         return f"array<{ddl(data_type.elementType)}>"
     return data_type.simpleString()
-
-
-def with_dt(schema: T.StructType) -> T.StructType:
-    """*schema* plus the STRING run-date column ``dt``."""
-    return T.StructType(list(schema.fields) + [T.StructField("dt", S)])
