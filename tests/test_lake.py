@@ -109,3 +109,38 @@ def test_track_dimension_merges_in_any_order(spark, tmp_path):
     assert sorted(map(tuple, out.collect()), key=repr) == all_at_once
     t1 = [r for r in all_at_once if r[0] == "t1"][0]
     assert t1[2] == 99 and t1[4:] == ("20250303", "20250310", 2)
+
+
+def test_send_bulk_batches_whole_pairs(spark, tmp_path):
+    df = spark.createDataFrame([(f"a{i}", i, "20250303") for i in range(23)],
+                               "artist_id string, track_count bigint, dt string").repartition(3)
+    lines = export_ops.bulk_lines(export_ops.index_documents(df, "artist_track_count_metrics", AS_OF))
+    folder = tmp_path / "sent"
+    folder.mkdir()
+    target = str(folder)
+
+    def transport():
+        # A stand-in for a search server: each batch becomes one file (made up for the test).
+        import os
+        import uuid
+
+        def send(batch):
+            with open(os.path.join(target, f"{uuid.uuid4().hex}.ndjson"), "w") as fh:
+                fh.write("\n".join(batch) + "\n")
+
+        return send
+
+    assert export_ops.send_bulk(lines, transport, batch_size=5) == 23
+    files = list(folder.glob("*.ndjson"))
+    assert all(len(f.read_text().splitlines()) <= 10 for f in files)
+    sent = [ln for f in files for ln in f.read_text().splitlines()]
+    assert len(sent) == 46
+    assert all(ln == '{"index":{"_index":"artist_track_count_metrics"}}'
+               for f in files for ln in f.read_text().splitlines()[0::2])
+
+
+def test_snapshot_key(spark):
+    from tracklake.functions.columns import run_day, snapshot_key
+
+    row = spark.createDataFrame([("20250303",)], "dt string").select(snapshot_key(run_day("dt")).alias("k")).first()
+    assert row["k"] == "20250303"

@@ -122,6 +122,11 @@ def iso_text(as_of: _dt.datetime) -> str:
 
 
 
+def snapshot_key(day: Column | str) -> Column:
+    """The ``yyyyMMdd`` key of a run date (a DATE or TIMESTAMP column)."""
+    return F.date_format(_col(day), SNAPSHOT_KEY_FORMAT)
+
+
 def run_day(dt: Column | str) -> Column:
     """A ``yyyyMMdd`` run date as a DATE."""
     return F.to_date(_col(dt), SNAPSHOT_KEY_FORMAT)

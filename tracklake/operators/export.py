@@ -8,6 +8,7 @@ no file boundary can separate them.  Nothing is collected on the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,3 +91,31 @@ def write_bulk(lines: DataFrame, path: str, dates: list[str] | None = None) -> d
         from tracklake.sources.lake import count_dates
 
         return count_dates(lines.sparkSession, path, dates, fmt="text")
+
+
+def send_bulk(lines: DataFrame, transport_factory: Callable[[], Callable[[list[str]], None]],
+              batch_size: int = 500) -> int:
+    """Send bulk request text from the executors through a caller's transport.
+
+    Each partition builds its own transport with *transport_factory* and
+    sends its lines in batches of *batch_size* documents; an action and
+    its source travel in one line, so no batch splits a pair.  Returns
+    the number of documents sent (counted once per successful task).
+    """
+    sent = lines.sparkSession.sparkContext.accumulator(0)
+
+    def send_partition(rows) -> None:
+        send = transport_factory()
+        batch: list[str] = []
+        for row in rows:
+            batch.append(row["line"])
+            if len(batch) >= batch_size:
+                send(batch)
+                sent.add(len(batch))
+                batch = []
+        if batch:
+            send(batch)
+            sent.add(len(batch))
+
+    lines.select("line").foreachPartition(send_partition)
+    return sent.value
