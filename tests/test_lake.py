@@ -144,3 +144,19 @@ def test_snapshot_key(spark):
 
     row = spark.createDataFrame([("20250303",)], "dt string").select(snapshot_key(run_day("dt")).alias("k")).first()
     assert row["k"] == "20250303"
+
+
+def test_raw_reader_array_files(spark, tmp_path):
+    from tracklake.schemas import CHART_RECORD
+
+    day = tmp_path / "arrays" / "dt=20250101"
+    day.mkdir(parents=True)
+    # Made-up chart records in one indented JSON array, as older landings wrote them.
+    (day / "a.json").write_text('[\n  {"name": "A", "playcount": 5},\n  {"name": "B", "artist": {"name": "X"}}\n]\n')
+    (day / "b.json").write_text("[]\n")
+    out = lake.read_raw(spark, str(tmp_path / "arrays"), CHART_RECORD, multiline=True).collect()
+    assert sorted((r["name"], r["playcount"], r["dt"]) for r in out) == [("A", "5", "20250101"),
+                                                                           ("B", None, "20250101")]
+    (day / "c.json").write_text('[\n  {"name": "C", "playc')
+    with pytest.raises(Exception):
+        lake.read_raw(spark, str(tmp_path / "arrays"), CHART_RECORD, multiline=True).collect()
