@@ -110,3 +110,33 @@ def test_formatted_catalog_replaced_by_newer_capture(spark, tmp_path):
          "catalog_tracks-2.parquet")
     result = jobs.stream_formatted_catalog(spark, str(landing), out, "catalog_tracks-*.parquet")
     assert [r["track_id"] for r in result.collect()] == ["t1", "t1"]
+
+
+def test_landing_results_survive_log_compaction(spark, tmp_path, monkeypatch):
+    import json
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    # Made-up pages: a data page first with records, then a later copy without them.
+    body = json.dumps({"tracks": {"total": 250, "items": [{"id": "t1", "name": "x", "popularity": 5}]}})
+    drop(pages(spark, [(7, 0, 50, T0, "20250303", body), (7, 50, 50, T0, "20250303", body)]),
+         landing, "catalog_responses-1.parquet")
+    jobs.stream_catalog_landing(spark, str(landing), out, "catalog_responses-*.parquet")
+    later = [(7, 0, 50, T0 + dt.timedelta(minutes=3), "20250303", '{"tracks": {}}'),
+             (7, 0, 1, T0 + dt.timedelta(minutes=4), "20250303", body)]
+    drop(pages(spark, later), landing, "catalog_responses-2.parquet")
+    result = jobs.stream_catalog_landing(spark, str(landing), out, "catalog_responses-*.parquet")
+    assert sorted((r["page_offset"], r["track_id"]) for r in result.collect()) == [(0, "t1"), (50, "t1")]
+    logged = spark.read.parquet(f"{out}/log/catalog_pages")
+    assert logged.count() == 3  # page 0 keeps its copy with records, page 50 and the count request
+
+    chart_landing, chart_out = tmp_path / "chart", str(tmp_path / "chart-out")
+    first = [(10, 0, 500, T0, "20250303", chart_body([{"name": "A"}, {"name": "B"}]))]
+    drop(pages(spark, first), chart_landing, "chart_responses-1.parquet")
+    jobs.stream_chart_landing(spark, str(chart_landing), chart_out, "chart_responses-*.parquet")
+    retry = [(10, 0, 500, T0 + dt.timedelta(minutes=5), "20250303", chart_body([{"name": "A2"}]))]
+    drop(pages(spark, retry), chart_landing, "chart_responses-2.parquet")
+    older = [(10, 0, 500, T0 - dt.timedelta(minutes=5), "20250303", chart_body([{"name": "old"}]))]
+    drop(pages(spark, older), chart_landing, "chart_responses-3.parquet")
+    result = jobs.stream_chart_landing(spark, str(chart_landing), chart_out, "chart_responses-*.parquet")
+    assert [(r["pos"], r["name"]) for r in result.collect()] == [(0, "A2")]

@@ -71,6 +71,27 @@ class BatchLog:
         return df.withColumn("dt", F.col("dt").cast("string"))
 
 
+def compact_dates(spark: SparkSession, log: BatchLog, dates: list[str],
+                  keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Reduce the log of *dates* to the rows *keep* retains.
+
+    *keep* must return a subset of its input's rows (all columns, the
+    ``batch`` column included) that gives every view the same result, such
+    as the rows of the capture that counts.  The reduced rows are
+    checkpointed first, then written over each date's log folder, so the
+    log stops growing with superseded captures and retried pages.
+    Compaction is a function of the log alone, hence safe to repeat.
+    """
+    logged = log.read(dates)
+    if logged is None:
+        return
+    lake.shared_dir(spark)
+    kept = keep(logged).select(*logged.columns).checkpoint()
+    for dt in dates:
+        part = kept.where(F.col("dt") == dt).drop("dt")
+        part.write.mode("overwrite").partitionBy("batch").parquet(lake.date_dir(log.path, dt))
+
+
 def rebuild_dates(spark: SparkSession, log: BatchLog, dates: list[str], view: Callable[[DataFrame], DataFrame],
                   target: str) -> None:
     """Recompute *view* over the log for *dates* and replace those dates in *target*.

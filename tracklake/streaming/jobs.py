@@ -24,7 +24,7 @@ from tracklake.schemas import CATALOG_TRACKS, CHART_TRACKS, RESPONSES
 from tracklake.sources import lake, responses
 from tracklake.sources.tables import CATALOG_RESPONSES, CATALOG_TRACKS as CATALOG_NAME
 from tracklake.sources.tables import CHART_RESPONSES, CHART_TRACKS as CHART_NAME
-from tracklake.streaming.common import BatchLog, read_stream, rebuild_dates, run_available
+from tracklake.streaming.common import BatchLog, compact_dates, read_stream, rebuild_dates, run_available
 
 # Captures may land this long after their run date and still count.
 LATE_CAPTURE_ALLOWANCE = "16 days"
@@ -32,6 +32,9 @@ LATE_CAPTURE_ALLOWANCE = "16 days"
 DEDUP_STATE_RETENTION = "1 day"
 
 PAGE_KEY = ["capture_id", "page_offset", "page_limit"]
+# Every this many micro-batches, the page logs of the dates a batch touched
+# are compacted to the page copies their results still depend on.
+COMPACT_EVERY = 10
 
 # Result tables of the jobs, so an empty stream still reads as empty.
 CHART_LANDED = ("capture_id bigint, dt string, pos bigint, name string, artist_name string, "
@@ -81,7 +84,11 @@ def stream_chart_landing(spark: SparkSession, lake_dir: str, out_root: str | Non
     def process(batch: DataFrame, batch_id: int) -> None:
         bad = responses.classify_pages(batch, responses.CHART).where(F.col("status") != "ok")
         lake.write_dated(bad.withColumn("batch", F.lit(batch_id)), quarantine)
-        rebuild_dates(spark, log, log.append(batch, batch_id), chart_landing_view, landed)
+        dates = log.append(batch, batch_id)
+        rebuild_dates(spark, log, dates, chart_landing_view, landed)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_dates(spark, log, dates, lambda pages: responses.latest_valid_copies(
+                pages, PAGE_KEY, require_records=responses.CHART))
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/chart")
     return lake.read_dated(spark, landed, schema=CHART_LANDED).select(*CHART_LANDED_COLUMNS)
@@ -100,6 +107,21 @@ def catalog_landing_view(pages: DataFrame, page_size: int = 50, divisor: int = 2
                        F.col("record.popularity").alias("popularity"))
 
 
+def latest_catalog_copies(pages: DataFrame) -> DataFrame:
+    """The page copies the catalog view can still pick.
+
+    Count requests keep their latest parsing copy, data pages their latest
+    copy holding records; any copy arriving later either replaces these
+    or loses to them, exactly as it would against the full log.  Every
+    data page keeps at least its latest copy, so the set of offsets the
+    page window sees only loses pages that could never yield records.
+    """
+    counts = responses.latest_valid_copies(pages.where(F.col("page_limit") == 1), PAGE_KEY)
+    data = responses.latest_valid_copies(pages.where(F.col("page_limit") != 1), PAGE_KEY,
+                                         require_records=responses.CATALOG)
+    return counts.unionByName(data)
+
+
 def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                            file_glob: str = _file(CATALOG_RESPONSES)) -> DataFrame:
     """Land catalog pages as they arrive, keeping each capture's first-half pages.
@@ -112,7 +134,10 @@ def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | N
     landed = lake.table_dir(root, lake.RAW, "track_lists_stream")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rebuild_dates(spark, log, log.append(batch, batch_id), catalog_landing_view, landed)
+        dates = log.append(batch, batch_id)
+        rebuild_dates(spark, log, dates, catalog_landing_view, landed)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_dates(spark, log, dates, latest_catalog_copies)
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/catalog")
     return lake.read_dated(spark, landed, schema=CATALOG_LANDED).select(*CATALOG_LANDED_COLUMNS)
