@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Layers of the lake and the tables each one holds.
+# Layers of the lake, and the feed group each table is filed under.
 RAW, FORMATTED, USAGE, INDEX, QUARANTINE = "raw", "formatted", "usage", "index", "quarantine"
 TABLE_GROUPS = {
-    "top_tracks": "lastfm",
-    "track_lists": "spotify",
+    "top_tracks": "chart",
+    "track_lists": "catalog",
     "hot_tracks": "combined",
     "artist_track_count_metrics": "combined",
 }
