@@ -140,3 +140,23 @@ def test_landing_results_survive_log_compaction(spark, tmp_path, monkeypatch):
     drop(pages(spark, older), chart_landing, "chart_responses-3.parquet")
     result = jobs.stream_chart_landing(spark, str(chart_landing), chart_out, "chart_responses-*.parquet")
     assert [(r["pos"], r["name"]) for r in result.collect()] == [(0, "A2")]
+
+
+def test_closed_dates_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    # Made-up captures: a stopped run and its rerun on one date, then a date 20 days later.
+    drop(catalog_rows(spark, CATALOG[:3], capture_id=1, at=T0), landing, "catalog_tracks-1.parquet")
+    drop(catalog_rows(spark, CATALOG[:2], capture_id=2, at=T0 + dt.timedelta(hours=1)), landing,
+         "catalog_tracks-2.parquet")
+    jobs.stream_formatted_catalog(spark, str(landing), out, "catalog_tracks-*.parquet")
+    logged = spark.read.parquet(f"{out}/log/catalog")
+    assert logged.count() == 5
+    later = T0 + dt.timedelta(days=20)
+    drop(catalog_rows(spark, CATALOG[:1], capture_id=3, day="20250323", at=later), landing,
+         "catalog_tracks-3.parquet")
+    result = jobs.stream_formatted_catalog(spark, str(landing), out, "catalog_tracks-*.parquet")
+    assert sorted((r["dt"], r["track_id"]) for r in result.collect()) == [
+        ("20250303", "t1"), ("20250303", "t1"), ("20250323", "t1")]
+    logged = spark.read.parquet(f"{out}/log/catalog")
+    assert logged.where("dt = '20250303'").count() == 2

@@ -92,6 +92,51 @@ def compact_dates(spark: SparkSession, log: BatchLog, dates: list[str],
         part.write.mode("overwrite").partitionBy("batch").parquet(lake.date_dir(log.path, dt))
 
 
+def compact_closed_dates(spark: SparkSession, log: BatchLog, keep: Callable[[DataFrame], DataFrame],
+                         allowance_days: int) -> list[str]:
+    """Compact the log of every date that can no longer receive rows.
+
+    Captures land at most *allowance_days* after their run date, and no
+    run date lies ahead of the stream, so once the newest logged date is
+    more than the allowance past a date, that date is closed: its log can
+    be reduced to the rows of the captures that count.  A marker file
+    records the compaction so a date is reduced once.
+    """
+    import datetime as _dt
+
+    dates = lake.written_dates(spark, log.path)
+    if not dates:
+        return []
+    newest = _dt.datetime.strptime(dates[-1], "%Y%m%d")
+    closed = [d for d in dates
+              if (newest - _dt.datetime.strptime(d, "%Y%m%d")).days > allowance_days
+              and not _has_marker(spark, lake.date_dir(log.path, d))]
+    if closed:
+        compact_dates(spark, log, closed, keep)
+        for d in closed:
+            _touch_marker(spark, lake.date_dir(log.path, d))
+    return closed
+
+
+COMPACTED_MARKER = "_COMPACTED"
+
+
+def _marker_path(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPACTED_MARKER}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _has_marker(spark: SparkSession, folder: str) -> bool:
+    fs, path = _marker_path(spark, folder)
+    return bool(fs.exists(path))
+
+
+def _touch_marker(spark: SparkSession, folder: str) -> None:
+    fs, path = _marker_path(spark, folder)
+    fs.create(path, True).close()
+
+
 def rebuild_dates(spark: SparkSession, log: BatchLog, dates: list[str], view: Callable[[DataFrame], DataFrame],
                   target: str) -> None:
     """Recompute *view* over the log for *dates* and replace those dates in *target*.

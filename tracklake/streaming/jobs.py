@@ -24,16 +24,25 @@ from tracklake.schemas import CATALOG_TRACKS, CHART_TRACKS, RESPONSES
 from tracklake.sources import lake, responses
 from tracklake.sources.tables import CATALOG_RESPONSES, CATALOG_TRACKS as CATALOG_NAME
 from tracklake.sources.tables import CHART_RESPONSES, CHART_TRACKS as CHART_NAME
-from tracklake.streaming.common import BatchLog, compact_dates, read_stream, rebuild_dates, run_available
+from tracklake.streaming.common import (
+    BatchLog,
+    compact_closed_dates,
+    compact_dates,
+    read_stream,
+    rebuild_dates,
+    run_available,
+)
 
 # Captures may land this long after their run date and still count.
-LATE_CAPTURE_ALLOWANCE = "16 days"
+LATE_CAPTURE_DAYS = 16
+LATE_CAPTURE_ALLOWANCE = f"{LATE_CAPTURE_DAYS} days"
 # Repeated records arrive within one capture; older dedup state may go.
 DEDUP_STATE_RETENTION = "1 day"
 
 PAGE_KEY = ["capture_id", "page_offset", "page_limit"]
-# Every this many micro-batches, the page logs of the dates a batch touched
-# are compacted to the page copies their results still depend on.
+# Every this many micro-batches, logs are compacted: page logs of the dates a
+# batch touched keep the page copies their results still depend on, capture
+# logs of closed dates keep the captures that count.
 COMPACT_EVERY = 10
 
 # Result tables of the jobs, so an empty stream still reads as empty.
@@ -259,6 +268,13 @@ def _catalog_feed(stream: DataFrame) -> DataFrame:
         F.col("album.id").alias("album_id"), "available_markets")
 
 
+def latest_feed_captures(logged: DataFrame) -> DataFrame:
+    """Logged rows of each feed's capture that counts, per date."""
+    chart = snapshots.daily_snapshot(logged.where(F.col("feed") == "chart"))
+    catalog = snapshots.daily_snapshot(logged.where(F.col("feed") == "catalog"))
+    return chart.unionByName(catalog)
+
+
 def hot_tracks_view(logged: DataFrame) -> DataFrame:
     """Hot tracks of the logged dates from each feed's capture that counts."""
     chart = snapshots.daily_snapshot(logged.where(F.col("feed") == "chart"))
@@ -282,6 +298,8 @@ def stream_hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rebuild_dates(spark, log, log.append(batch, batch_id), hot_tracks_view, table)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_closed_dates(spark, log, latest_feed_captures, LATE_CAPTURE_DAYS)
 
     run_available(stream, process, f"{root}/checkpoints/hot")
     return lake.read_dated(spark, table, schema=HOT_TRACKS).select("dt", *metrics.HOT_TRACK_COLUMNS)
@@ -309,6 +327,8 @@ def stream_formatted_catalog(spark: SparkSession, lake_dir: str, out_root: str |
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rebuild_dates(spark, log, log.append(batch, batch_id), formatted_catalog_view, table)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_closed_dates(spark, log, snapshots.daily_snapshot, LATE_CAPTURE_DAYS)
 
     run_available(stream, process, f"{root}/checkpoints/format")
     return lake.read_dated(spark, table, schema=FORMATTED_CATALOG).select(
