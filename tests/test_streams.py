@@ -160,3 +160,17 @@ def test_closed_dates_are_compacted(spark, tmp_path, monkeypatch):
         ("20250303", "t1"), ("20250303", "t1"), ("20250323", "t1")]
     logged = spark.read.parquet(f"{out}/log/catalog")
     assert logged.where("dt = '20250303'").count() == 2
+
+
+def test_daily_plays_compaction_keeps_null_artist_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    # Made-up chart rows, one without an artist.
+    rows = CHART[:2] + [{"name": "Nobody", "playcount": "3"}]
+    drop(chart_rows(spark, rows, capture_id=1, at=T0), landing, "chart_tracks-1.parquet")
+    jobs.stream_daily_artist_plays(spark, str(landing), out, "chart_tracks-*.parquet")
+    drop(chart_rows(spark, rows[2:], capture_id=1, at=T0), landing, "chart_tracks-2.parquet")
+    result = sorted(map(tuple, jobs.stream_daily_artist_plays(
+        spark, str(landing), out, "chart_tracks-*.parquet").collect()), key=repr)
+    assert result == sorted([("20250303", "ana", 1000, 1), ("20250303", "bo", 500, 1),
+                             ("20250303", None, 6, 2)], key=repr)

@@ -205,6 +205,15 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
 
 # ---------------------------------------------------------------- daily artist plays
 
+def latest_group_updates(updates: DataFrame) -> DataFrame:
+    """Each (date, capture, artist) group's newest logged update."""
+    newest = updates.groupBy("dt", "capture_id", "artist_key").agg(F.max("batch").alias("newest")).alias("n")
+    u = updates.alias("u")
+    same = ((F.col("u.dt") == F.col("n.dt")) & (F.col("u.capture_id") == F.col("n.capture_id"))
+            & F.col("u.artist_key").eqNullSafe(F.col("n.artist_key")) & (F.col("u.batch") == F.col("n.newest")))
+    return u.join(newest, same, "left_semi")
+
+
 def daily_plays_view(updates: DataFrame) -> DataFrame:
     """Per date, the totals of the latest capture, from logged group updates."""
     current = updates.groupBy("dt", "capture_id", "artist_key").agg(
@@ -237,7 +246,10 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
     table = lake.table_dir(root, lake.USAGE, "daily_artist_plays")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rebuild_dates(spark, log, log.append(batch.drop("run_ts"), batch_id), daily_plays_view, table)
+        dates = log.append(batch.drop("run_ts"), batch_id)
+        rebuild_dates(spark, log, dates, daily_plays_view, table)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_dates(spark, log, dates, latest_group_updates)
 
     run_available(totals, process, f"{root}/checkpoints/plays", output_mode="update", stateful=True)
     return lake.read_dated(spark, table, schema=DAILY_PLAYS).select("dt", "artist_key", "plays", "entries")
