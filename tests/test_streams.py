@@ -174,3 +174,14 @@ def test_daily_plays_compaction_keeps_null_artist_group(spark, tmp_path, monkeyp
         spark, str(landing), out, "chart_tracks-*.parquet").collect()), key=repr)
     assert result == sorted([("20250303", "ana", 1000, 1), ("20250303", "bo", 500, 1),
                              ("20250303", None, 6, 2)], key=repr)
+
+
+def test_artist_counts_survive_log_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    drop(catalog_rows(spark, CATALOG[:4], capture_id=2, at=T0), landing, "catalog_tracks-1.parquet")
+    jobs.stream_artist_track_counts(spark, str(landing), out, "catalog_tracks-*.parquet")
+    drop(catalog_rows(spark, CATALOG, capture_id=3, at=T0), landing, "catalog_tracks-2.parquet")
+    result = rows(jobs.stream_artist_track_counts(spark, str(landing), out, "catalog_tracks-*.parquet"))
+    assert result == sorted([("a1", "Ana", 3), ("a2", "Bo", 2), ("a2", "BO", 1), ("a3", "ZOË", 1),
+                             ("a4", "Cy", 1), (None, None, 0)], key=repr)

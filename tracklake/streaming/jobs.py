@@ -176,6 +176,24 @@ def stream_catalog_dedup(spark: SparkSession, lake_dir: str, out_root: str | Non
 
 # ---------------------------------------------------------------- artist track counts
 
+def compact_updates(spark: SparkSession, log: str, key: list[str]) -> None:
+    """Reduce an update log partitioned by batch to each key's newest row.
+
+    Keys compare null-safely (a NULL artist is a group of its own).  The
+    reduced rows are checkpointed, then written over the log; each keeps
+    its batch number, so the newest-per-key reading is unchanged.
+    """
+    lake.shared_dir(spark)
+    logged = spark.read.parquet(log)
+    newest = logged.groupBy(*key).agg(F.max("batch").alias("newest")).alias("n")
+    u = logged.alias("u")
+    same = F.col("u.batch") == F.col("n.newest")
+    for k in key:
+        same = same & F.col(f"u.{k}").eqNullSafe(F.col(f"n.{k}"))
+    kept = u.join(newest, same, "left_semi").checkpoint()
+    kept.write.mode("overwrite").partitionBy("batch").parquet(log)
+
+
 def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                                file_glob: str = _file(CATALOG_NAME)) -> DataFrame:
     """Exact distinct track counts per first artist, updated every batch.
@@ -194,6 +212,8 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_updates(spark, log, ["artist_id", "artist_name"])
 
     run_available(counts, process, f"{root}/checkpoints/artist_counts", output_mode="update", stateful=True)
     if not lake.written_batches(spark, log):
