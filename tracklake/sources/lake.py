@@ -227,8 +227,14 @@ def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = No
     counts = write_dated_counted(df, first, dates or [], rebalance=False)
     ensure_dates(spark, df.schema, first, dates)
     if rest:
-        copied = spark.read.schema(df.schema).parquet(first) if written_dates(spark, first) else df.limit(0)
+        present = written_dates(spark, first)
+        days = [d for d in present if dates is None or d in set(dates)]
+        if days:
+            copied = spark.read.schema(df.schema).option("basePath", first).parquet(
+                *[date_dir(first, d) for d in days]).withColumn("dt", F.col("dt").cast("string"))
+        else:
+            copied = df.limit(0)
         for dest in rest:
             write_dated(copied, dest, rebalance=False)
-            ensure_dates(spark, df.schema, dest, written_dates(spark, first))
+            ensure_dates(spark, df.schema, dest, days)
     return counts
