@@ -185,3 +185,16 @@ def test_artist_counts_survive_log_compaction(spark, tmp_path, monkeypatch):
     result = rows(jobs.stream_artist_track_counts(spark, str(landing), out, "catalog_tracks-*.parquet"))
     assert result == sorted([("a1", "Ana", 3), ("a2", "Bo", 2), ("a2", "BO", 1), ("a3", "ZOË", 1),
                              ("a4", "Cy", 1), (None, None, 0)], key=repr)
+
+
+def test_chart_landing_quarantine_keeps_every_batch(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    # Deliberately broken made-up pages, one per arrival, on the same date.
+    drop(pages(spark, [(10, 0, 500, T0, "20250303", '{"tracks": {"track": [')]), landing,
+         "chart_responses-1.parquet")
+    jobs.stream_chart_landing(spark, str(landing), out, "chart_responses-*.parquet")
+    drop(pages(spark, [(10, 0, 500, T0 + dt.timedelta(minutes=1), "20250303", '{"error": 8}')]), landing,
+         "chart_responses-2.parquet")
+    jobs.stream_chart_landing(spark, str(landing), out, "chart_responses-*.parquet")
+    held = spark.read.parquet(f"{out}/quarantine/misc/chart_pages_stream").select("status").collect()
+    assert sorted(r["status"] for r in held) == ["error", "malformed"]

@@ -88,11 +88,10 @@ def stream_chart_landing(spark: SparkSession, lake_dir: str, out_root: str | Non
     root = _root(spark, out_root, "stream-chart")
     log = BatchLog(spark, f"{root}/log/chart_pages")
     landed = lake.table_dir(root, lake.RAW, "top_tracks_stream")
-    quarantine = lake.table_dir(root, lake.QUARANTINE, "chart_pages_stream")
+    quarantine = BatchLog(spark, lake.table_dir(root, lake.QUARANTINE, "chart_pages_stream"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bad = responses.classify_pages(batch, responses.CHART).where(F.col("status") != "ok")
-        lake.write_dated(bad.withColumn("batch", F.lit(batch_id)), quarantine)
+        quarantine.append(responses.classify_pages(batch, responses.CHART).where(F.col("status") != "ok"), batch_id)
         dates = log.append(batch, batch_id)
         rebuild_dates(spark, log, dates, chart_landing_view, landed)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
