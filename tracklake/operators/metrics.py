@@ -149,3 +149,15 @@ def artist_track_count_changes(counts: DataFrame) -> DataFrame:
         ["artist_id", "artist_name"], "track_count", "prev_track_count", "change")
     return out.select("artist_id", "artist_name", "dt", "track_count",
                       "prev_dt", "prev_track_count", "change")
+
+
+def hot_artists(hot: DataFrame) -> DataFrame:
+    """Per date and chart artist name: summed score, matched rows, distinct titles.
+
+    A roll-up of hot-track rows for artist dashboards; names are the
+    chart's own spelling, and a NULL score adds nothing to the sum.
+    """
+    return hot.groupBy("dt", "artist_name").agg(
+        F.sum("dual_score").alias("total_score"),
+        F.count(F.lit(1)).alias("matched_rows"),
+        F.count_distinct("track_name").alias("distinct_titles"))

@@ -90,6 +90,12 @@ def hot_tracks_top_k_by_day(spark: SparkSession, lake_dir: str, k: int = 100) ->
     return metrics.hot_tracks_top_k(hot, k)
 
 
+def hot_artists_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hot-track matches of each date rolled up to the chart artist."""
+    hot = metrics.hot_track_rows(formatted_chart(spark, lake_dir), formatted_catalog(spark, lake_dir))
+    return metrics.hot_artists(hot)
+
+
 def cross_feed_matches(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every chart-catalog match per date with both feeds' measures."""
     chart = formatted_chart(spark, lake_dir, keep=("dt", "pos"))
