@@ -106,10 +106,21 @@ def landed_catalog_records(pages: DataFrame, page_size: int = 50, divisor: int =
         *[F.col(f"record.`{f.name}`").alias(f.name) for f in CATALOG_RECORD.fields])
 
 
-def landing_report(spark: SparkSession, raw_path: str, table: str) -> DataFrame:
-    """Landed record count per date, read from what was written."""
-    return (lake.read_dated(spark, raw_path, fmt="json", schema="dt string").groupBy("dt").count()
-            .select(F.lit(table).alias("table_name"), "dt", F.col("count").alias("records")))
+REPORT_SCHEMA = "table_name string, records bigint, dt string"
+
+
+def land_records(spark: SparkSession, records: DataFrame, pages: DataFrame, raw_path: str, table: str,
+                 report_path: str) -> None:
+    """Write landed records as raw JSON and a per-date record count next to them.
+
+    The counts are observed while the JSON is written (the run dates come
+    from the pages, one value per day), so the raw layer is not read back.
+    """
+    days = sorted(r["dt"] for r in pages.select("dt").distinct().collect())
+    counts = lake.write_dated_counted(records, raw_path, days, fmt="json",
+                                      ignoreNullFields="false", encoding="UTF-8")
+    report = spark.createDataFrame([(table, n, d) for d, n in counts.items() if n > 0], REPORT_SCHEMA)
+    lake.write_dated(report, report_path, rebalance=False)
 
 
 def land_chart_capture(spark: SparkSession, lake_dir: str, out_root: str | None = None,
@@ -125,9 +136,8 @@ def land_chart_capture(spark: SparkSession, lake_dir: str, out_root: str | None
     classified = responses.classify_pages(pages, responses.CHART).withColumn("feed", F.lit(responses.CHART))
     lake.write_dated(quarantined_pages(classified), lake.table_dir(root, lake.QUARANTINE, "chart_responses"))
     raw_path = lake.table_dir(root, lake.RAW, "top_tracks")
-    lake.write_raw(landed_chart_records(pages, limit), raw_path)
-    lake.write_dated(landing_report(spark, raw_path, "top_tracks"),
-                     lake.table_dir(root, lake.RAW, "landing_report"))
+    land_records(spark, landed_chart_records(pages, limit), pages, raw_path, "top_tracks",
+                 lake.table_dir(root, lake.RAW, "top_tracks_landing_report"))
     landed = lake.read_raw(spark, raw_path, RAW_CHART, multiline=False)
     return landed.select("dt", "capture_id", "pos", *[f.name for f in CHART_RECORD.fields])
 
@@ -144,9 +154,8 @@ def land_catalog_capture(spark: SparkSession, lake_dir: str, out_root: str | Non
     classified = responses.classify_pages(pages, responses.CATALOG).withColumn("feed", F.lit(responses.CATALOG))
     lake.write_dated(quarantined_pages(classified), lake.table_dir(root, lake.QUARANTINE, "catalog_responses"))
     raw_path = lake.table_dir(root, lake.RAW, "track_lists")
-    lake.write_raw(landed_catalog_records(pages, page_size, divisor), raw_path)
-    lake.write_dated(landing_report(spark, raw_path, "track_lists"),
-                     lake.table_dir(root, lake.RAW, "landing_report"))
+    land_records(spark, landed_catalog_records(pages, page_size, divisor), pages, raw_path, "track_lists",
+                 lake.table_dir(root, lake.RAW, "track_lists_landing_report"))
     landed = lake.read_raw(spark, raw_path, RAW_CATALOG, multiline=False)
     return landed.select("dt", "capture_id", "page_offset", "item_index",
                          *[f.name for f in CATALOG_RECORD.fields])
