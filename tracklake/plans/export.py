@@ -42,12 +42,14 @@ def dates_of(df: DataFrame) -> list[str]:
 
 
 def build_usage(spark: SparkSession, lake_dir: str, root: str,
-                as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
-    """Publish both usage tables for every date their inputs allow.
+                as_of: _dt.datetime = DEFAULT_AS_OF, destinations: int = 1) -> dict[str, str]:
+    """Write both usage tables for every date their inputs allow.
 
     Artist metrics exist for every date with a catalog snapshot, hot
     tracks for every date with both; a date without rows still gets an
-    (empty) snapshot.  Returns the first destination of each table.
+    (empty) snapshot.  Exporting needs one copy, so one destination is
+    written unless *destinations* asks for the full two-copy publish.
+    Returns the first destination of each table.
     """
     chart = formatted_chart(spark, lake_dir, as_of)
     catalog = formatted_catalog(spark, lake_dir, as_of)
@@ -58,7 +60,7 @@ def build_usage(spark: SparkSession, lake_dir: str, root: str,
         (ARTIST_METRICS, metrics.artist_track_counts(catalog, as_of), catalog_days),
         (HOT_TRACKS, metrics.hot_tracks(chart, catalog), sorted(set(chart_days) & set(catalog_days))),
     ]:
-        dests = usage_destinations(root, name)
+        dests = usage_destinations(root, name)[:destinations]
         lake.publish(table, dests, days)
         paths[name] = dests[0]
     return paths
