@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file computes, over views named after the lake
 tables, what the job of the same name returns.  The text is written
 independently of the Spark code, so comparing the two checks the job.
-``{snapshots}`` in a file stands for the shared CTEs of ``_snapshots.sql``.
+``{snapshots}`` in a file stands for the shared CTEs of ``_snapshots.sql``
+and ``{usage}`` for the usage tables and documents of ``_usage.sql``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 SNAPSHOTS_MARKER = "{snapshots}"
+USAGE_MARKER = "{usage}"
 
 
 def reference_names() -> list[str]:
@@ -23,6 +25,7 @@ def reference_sql(name: str) -> str:
     """The complete DuckDB query for job *name*."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     if SNAPSHOTS_MARKER in text:
-        shared = (SQL_DIR / "_snapshots.sql").read_text()
-        text = text.replace(SNAPSHOTS_MARKER, shared)
+        text = text.replace(SNAPSHOTS_MARKER, (SQL_DIR / "_snapshots.sql").read_text())
+    if USAGE_MARKER in text:
+        text = text.replace(USAGE_MARKER, (SQL_DIR / "_usage.sql").read_text())
     return text
