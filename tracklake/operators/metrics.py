@@ -64,10 +64,10 @@ def hot_tracks(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 def hot_tracks_top_k(hot: DataFrame, k: int = 100) -> DataFrame:
     """The *k* best hot-track rows of each date, with a 1-based rank.
 
-    Each date keeps only its head, so a partial top-k per partition is
-    cheap; the window ranks within the date and identical rows take
-    consecutive ranks.  The per-date sort is bounded by the date's
-    match count.
+    Spark plans the ranked window with a group limit inside every map
+    task, before the shuffle, so a date's final ranking sees at most *k*
+    rows per map task however many matches the date has.  Identical rows
+    take consecutive ranks.
     """
     w = Window.partitionBy("dt").orderBy(*hot_order())
     ranked = hot.withColumn("rank", F.row_number().over(w))
