@@ -58,15 +58,17 @@ def date_dir(path: str, dt: str) -> str:
     return f"{path.rstrip('/')}/dt={dt}"
 
 
-def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = True, **options) -> None:
+def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = False, **options) -> None:
     """Write *df* partitioned by ``dt``, replacing only the dates it holds.
 
-    With *rebalance* the rows are first redistributed by date with
-    Spark's rebalance hint: adaptive execution splits a date holding a
-    large share of the rows over several tasks and merges small ones, so
-    each date gets a few well-sized files instead of one file per input
-    task.  Sorted tables pass ``rebalance=False``: their range
-    partitioning already groups dates and must keep its order.
+    By default each task writes the dates it holds, with no extra
+    shuffle: landed captures arrive date by date, so scan tasks of a
+    projection see few dates each, and aggregated or sorted outputs are
+    already grouped by their shuffle.  With *rebalance* the rows are
+    first redistributed by date with Spark's rebalance hint (adaptive
+    execution splits a large date over several tasks and merges small
+    ones), for small inputs that mix many dates, such as stream
+    micro-batches.
     """
     if rebalance:
         df = df.hint("rebalance", "dt")
@@ -79,7 +81,7 @@ def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool
 
 
 def write_dated_counted(df: DataFrame, path: str, dates: list[str], fmt: str = "parquet",
-                        rebalance: bool = True, **options) -> dict[str, int]:
+                        rebalance: bool = False, **options) -> dict[str, int]:
     """Write like :func:`write_dated` and return the rows written per date of *dates*.
 
     The counts are gathered during the write as observed metrics (one
