@@ -160,3 +160,29 @@ def test_raw_reader_array_files(spark, tmp_path):
     (day / "c.json").write_text('[\n  {"name": "C", "playc')
     with pytest.raises(Exception):
         lake.read_raw(spark, str(tmp_path / "arrays"), CHART_RECORD, multiline=True).collect()
+
+
+def test_failing_transport_fails_only_its_table(spark, small_lake, tmp_path):
+    usage = export.build_usage(spark, small_lake, str(tmp_path), AS_OF)
+    sent_dir = str(tmp_path / "sent")
+    (tmp_path / "sent").mkdir()
+
+    def transport():
+        # A stand-in search server, made up for the test, that rejects hot-track documents.
+        import os
+        import uuid
+
+        def send(batch):
+            if any('"_index":"hot_tracks"' in line for line in batch):
+                raise ConnectionError("index rejected the batch")
+            with open(os.path.join(sent_dir, f"{uuid.uuid4().hex}.ndjson"), "w") as fh:
+                fh.write("\n".join(batch) + "\n")
+
+        return send
+
+    status = {(r["dt"], r["table_name"]): r["status"] for r in export.export_tables(
+        spark, usage, ["20250303"], str(tmp_path / "bulk"), AS_OF, transport_factory=transport).collect()}
+    assert status == {("20250303", "artist_track_count_metrics"): "ok", ("20250303", "hot_tracks"): "failed"}
+    with pytest.raises(export.ExportError):
+        export.raise_on_failure(export.export_tables(
+            spark, usage, ["20250303"], str(tmp_path / "bulk"), AS_OF, transport_factory=transport))

@@ -101,6 +101,8 @@ def send_bulk(lines: DataFrame, transport_factory: Callable[[], Callable[[list[s
     sends its lines in batches of *batch_size* documents; an action and
     its source travel in one line, so no batch splits a pair.  Returns
     the number of documents sent (counted once per successful task).
+    A retried task sends its partition again, so delivery is at least
+    once: give documents ids when the index must not hold repeats.
     """
     sent = lines.sparkSession.sparkContext.accumulator(0)
 

@@ -68,12 +68,15 @@ def build_usage(spark: SparkSession, lake_dir: str, root: str,
 
 def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str], bulk_root: str,
                   as_of: _dt.datetime = DEFAULT_AS_OF,
-                  id_cols: dict[str, list[str]] | None = None) -> DataFrame:
-    """Export every usage table's dates as bulk files; one status row per date and table.
-
-    status is ``ok`` (with the document count, possibly 0) when the
-    date's snapshot exists, ``missing`` when it does not and ``failed``
-    when the table could not be read or written.
+                  id_cols: dict[str, list[str]] | None = None,
+                  transport_factory=None, batch_size: int = 500) -> DataFrame:
+    """Export every usage table's dates; one status row per date and table.
+
+    Documents go to bulk files under *bulk_root*, or, with a
+    *transport_factory*, are sent from the executors in batches through
+    the caller's transport.  status is ``ok`` (with the document count,
+    possibly 0) when the date's snapshot exists, ``missing`` when it does
+    not and ``failed`` when the table could not be read, written or sent.
     """
     rows = []
     for name, path in usage.items():
@@ -83,7 +86,11 @@ def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str],
             if wanted:
                 table = lake.read_dated(spark, path).where(F.col("dt").isin(wanted))
                 docs = export.index_documents(table, name, as_of, (id_cols or {}).get(name))
-                counts = export.write_bulk(export.bulk_lines(docs), bulk_root, wanted)
+                if transport_factory is None:
+                    counts = export.write_bulk(export.bulk_lines(docs), bulk_root, wanted)
+                else:
+                    export.send_bulk(export.bulk_lines(docs), transport_factory, batch_size)
+                    counts = {r["dt"]: r["count"] for r in table.groupBy("dt").count().collect()}
             else:
                 counts = {}
             for dt in dates:
