@@ -17,6 +17,8 @@ import numpy as np
 
 #: Bytes of text that one vectorised pass handles; a longer text is a pass of its own.
 SLICE_BYTES = 2 << 20
+#: Texts in a slice at most.
+SLICE_TEXTS = 20_000
 #: Words hashed at a time, so that memory follows this number and not the text's length.
 HASH_BLOCK = 200_000
 
@@ -63,9 +65,11 @@ class _PowerTable:
         return cls.up, cls.down
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``data[start:end]`` for each of the ordered, non-overlapping spans."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, limit: int | None = None) -> np.ndarray:
+    """A 64-bit hash of ``data[start:end]`` for each of the ordered, non-overlapping spans, or of its first *limit* bytes."""
     out = np.empty(len(start), dtype=np.uint64)
+    if limit:
+        end = np.minimum(end, start + limit)
     for lo in range(0, len(start), HASH_BLOCK):
         s, e = start[lo:lo + HASH_BLOCK], end[lo:lo + HASH_BLOCK]
         base = int(s[0])
@@ -82,7 +86,7 @@ def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[tu
     lo = size = 0
     for i, t in enumerate(texts):
         n = len(t) if t else 0
-        if i > lo and size + n > limit:
+        if i > lo and (size + n > limit or i - lo == SLICE_TEXTS):
             yield lo, i
             lo, size = i, 0
         size += n + 1
@@ -141,6 +145,17 @@ class Texts:
         """A hash of the *length* words from each index of *at*; the length is part of it."""
         return combine([self.hashes[at + j] for j in range(length)])
 
+    def seen_before(self, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For runs of words from the indices *at*: is it a repeat within its text, and does its text repeat it at all?"""
+        key = mix(hashes + (self.row[at].astype(np.uint64) + np.uint64(1)) * np.uint64(_STEP))
+        order = np.argsort(key, kind="stable")
+        same = key[order][1:] == key[order][:-1]
+        repeat, repeated = np.zeros(len(at), dtype=bool), np.zeros(len(at), dtype=bool)
+        repeat[order[1:]] = same
+        repeated[order[1:]] |= same
+        repeated[order[:-1]] |= same
+        return repeat, repeated
+
     def per_text(self, of_bytes: np.ndarray) -> np.ndarray:
         """How many bytes of each text satisfy a mask over :attr:`data`."""
         total = np.concatenate([[0], np.cumsum(of_bytes, dtype=np.int64)])
