@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import bpe, decontamination, secrets, simhash
+from tracklake.llm import bpe, decontamination, quality_model, quality_rules, secrets, simhash, toxicity
+from tracklake.llm.labelled import fold
 from tracklake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -63,3 +64,36 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
     docs = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.col("ids")).alias("ids_sha256"),
                        F.sha2(bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return docs.select("doc_id", (fold("doc_id") == 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train(docs, read_table(spark, folder, "labels"))
+    return _scored(docs, toxicity.toxicity("text", model)["score"], 0.5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labelled documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model.train(docs, read_table(spark, folder, "labels"))
+    return _scored(docs, quality_model.quality_score("text", model), 0.3)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in each document and whether it passes them.
+
+    A document of fewer than ten words, or with over a fifth of its words in
+    repeated runs, is rejected first; the others go through the cascade.
+    """
+    docs = read_table(spark, folder, "documents")
+    order = quality_rules.cheapest_order(docs)
+    counted = docs.select("doc_id", "text", quality_rules.counts("text").alias("c")).select("doc_id", "text", "c.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return counted.select("doc_id", *quality_rules.COUNTS, failed.alias("base_failed"),
+                          (~failed & quality_rules.passes(F.when(~failed, F.col("text")), order)).alias("kept"))
