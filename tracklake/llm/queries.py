@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import bpe, decontamination, quality_model, quality_rules, secrets, simhash, toxicity
+from tracklake.llm import (
+    bpe,
+    decontamination,
+    html_layout,
+    language_model,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    toxicity,
+)
 from tracklake.llm.labelled import fold
 from tracklake.sources.tables import read_table
 
@@ -97,3 +107,17 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return counted.select("doc_id", *quality_rules.COUNTS, failed.alias("base_failed"),
                           (~failed & quality_rules.passes(F.when(~failed, F.col("text")), order)).alias("kept"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is, learned from all documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 7) == 2)
+    model = language_model.train(docs.where(~F.coalesce("held_out", F.lit(False))).select("text"))
+    scored = language_model.score_documents(docs, model, keep=("doc_id", "held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         F.col("unigram_score").alias("base_score"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each web page."""
+    return read_table(spark, folder, "pages").select("page_id", "url", html_layout.page_text("html").alias("text"))
