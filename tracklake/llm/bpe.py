@@ -17,6 +17,7 @@ import base64
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -24,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.llm.text import slices
+
 #: Contractions, letters, digits and other signs, each with one leading space, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, and of the next chunk that it also reads.
@@ -45,13 +48,24 @@ def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=merges, special_tokens={})
 
 
+def _decode(encoding: tiktoken.Encoding, ids: np.ndarray | None) -> bytes:
+    return encoding.decode_bytes(ids.tolist()) if ids is not None and len(ids) else b""
+
+
 def encode_texts(text: Column | str, vocabulary: Broadcast, split: str = SPLIT) -> Column:
-    """Column expression: token ids of each text, none for NULL; strings of special tokens are ordinary text."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Column expression: (ids, decoded) of each text, its token ids and the bytes that these decode to.
+
+    NULL has no ids; strings of special tokens are ordinary text.
+    """
+    @F.pandas_udf("struct<ids:array<int>,decoded:binary>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = _encoding(vocabulary.value, split)
         for batch in batches:
-            yield pd.Series([encoding.encode_ordinary(t) if t else [] for t in batch], dtype=object)
+            texts = batch.tolist()
+            for a, b in slices(texts):  # ids as Python objects take many times the text's size
+                ids = [np.array(encoding.encode_ordinary(t) if t else [], dtype=np.int32) for t in texts[a:b]]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([_decode(encoding, i) for i in ids], dtype=object)})
 
     return encode(text)
 
@@ -62,8 +76,7 @@ def decode_ids(ids: Column | str, vocabulary: Broadcast, split: str = SPLIT) ->
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(vocabulary.value, split)
         for batch in batches:
-            yield pd.Series([encoding.decode_bytes(i.tolist()) if i is not None and len(i) else b"" for i in batch],
-                            dtype=object)
+            yield pd.Series([_decode(encoding, i) for i in batch], dtype=object)
 
     return decode(ids)
 
@@ -111,22 +124,25 @@ def _encode_long(texts: DataFrame, vocabulary: Broadcast, split: str, chunk: int
                   F.expr("substring(body, coalesce(take_over, 0) + 1)"),
                   F.expr("substring(ahead, 1, coalesce(hand_over, 0))")).alias("piece")))
     endless = texts.join(whole, "text_key").select("text_key", F.lit(0).alias("n"), F.col("text").alias("piece"))
-    encoded = pieces.unionByName(endless).select("text_key", "n", encode_texts("piece", vocabulary, split).alias("ids"))
+    encoded = pieces.unionByName(endless).select("text_key", "n", encode_texts("piece", vocabulary, split)["ids"].alias("ids"))
     ordered = F.array_sort(F.collect_list(F.struct("n", "ids")))
     return encoded.groupBy("text_key").agg(F.flatten(ordered["ids"]).alias("ids"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "ids",
+def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text",
                      split: str = SPLIT, chunk: int = CHUNK) -> DataFrame:
-    """*docs* with a column of token ids; it replaces a column of that name.
+    """*docs* with ``ids``, the token ids of a text, and ``decoded``, the bytes that these decode to.
 
-    NULL and empty texts have no ids.  Copies of a long text are encoded once.
+    They replace columns of these names.  NULL and empty texts have no ids.
+    Copies of a long text are encoded once.
     """
-    long_text = F.coalesce(F.length(text) > chunk, F.lit(False))
-    short = docs.where(~long_text).withColumn(ids, encode_texts(F.col(text), vocabulary, split))
-    long = docs.where(long_text).withColumn("_text_key", F.sha2(text, 256))
+    docs = docs.drop(*({"ids", "decoded"} - {text}))
+    is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
+    short = docs.where(~is_long).withColumn("_encoded", encode_texts(F.col(text), vocabulary, split))
+    long = docs.where(is_long).withColumn("_text_key", F.sha2(text, 256))
     texts = long.select(F.col("_text_key").alias("text_key"), F.col(text).alias("text")).dropDuplicates(["text_key"])
     encoded = _encode_long(texts, vocabulary, split, chunk).select(
-        F.col("text_key").alias("_text_key"), F.col("ids").alias("_ids"))
-    found = long.join(encoded, "_text_key").withColumn(ids, F.col("_ids")).drop("_text_key", "_ids")
-    return short.unionByName(found)
+        F.col("text_key").alias("_text_key"),
+        F.struct("ids", decode_ids("ids", vocabulary, split).alias("decoded")).alias("_encoded"))
+    both = short.unionByName(long.join(encoded, "_text_key").drop("_text_key"))
+    return both.select("*", "_encoded.*").drop("_encoded")

@@ -73,7 +73,7 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
     ranks = bpe.load_vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     docs = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.col("ids")).alias("ids_sha256"),
-                       F.sha2(bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
