@@ -29,16 +29,16 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.text import Texts, combine, slices
+from tracklake.llm.text import Texts, mix, slices
 from tracklake.sources import lake
 
 #: Words that are classes of their own, classes of beginnings, and the end of a text.
-FREQUENT, SPELLED, CLASSES = 32, 31, 64
+FREQUENT, SPELLED, CLASSES = 16, 15, 32
 END = CLASSES - 1
 #: Rows of weights, shared by the hashed features.
 BUCKETS = 1 << 13
 #: Words whose counts are broadcast, at most (12 bytes each).
-LISTED = 1 << 20
+LISTED = 1 << 18
 #: Distinct words that a counting task holds before it passes them on.
 HELD = 1 << 21
 ROUNDS, BATCH, RATE = 3, 4096, 0.5
@@ -47,6 +47,9 @@ BLOCKS, TASKS = 64, 32
 
 RESULT = "struct<n_tokens:long,n_listed:long,log_counts:double,log_classes:double,rest:array<long>>"
 _START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
+#: Odd factors that deal each kind of feature over the rows in its own way; the weights' bound keeps exponentials finite.
+_FACTORS = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
+_BOUND = 15.0
 
 
 def _beginnings(t: Texts) -> np.ndarray:
@@ -86,16 +89,17 @@ def _sequences(t: Texts, classes: WordClasses) -> tuple[np.ndarray, np.ndarray,
         out[steps:] = np.where(place[steps:] >= steps, values[:n - steps], start)
         return out
 
-    history = [combine([np.full(n, s, dtype=np.uint64), back(hashes, s, _START_HASH)]) for s in (1, 2, 3)]
-    history.append(combine([back(kind, s, CLASSES).astype(np.uint64) for s in (1, 2)]))
-    return kind, np.array([h & np.uint64(BUCKETS - 1) for h in history], dtype=np.int64), text
+    history = [back(hashes, s, _START_HASH) for s in (1, 2, 3)]
+    history.append(mix((back(kind, 1, CLASSES) * (CLASSES + 1) + back(kind, 2, CLASSES)).astype(np.uint64)))
+    shift = np.uint64(64 - (BUCKETS - 1).bit_length())
+    return kind, np.array([(h * f) >> shift for h, f in zip(history, _FACTORS)], dtype=np.int16), text
 
 
 def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     out = weights[features[0]]
     for f in features[1:]:
         out += weights[f]
-    return out - out.max(axis=1, keepdims=True)
+    return out
 
 
 def _follow_gradient(weights: np.ndarray, squares: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
@@ -104,13 +108,14 @@ def _follow_gradient(weights: np.ndarray, squares: np.ndarray, kind: np.ndarray,
     p /= p.sum(axis=1, keepdims=True)
     p[np.arange(len(kind)), kind] -= 1
     for f in features:
-        order = np.argsort(f)
+        order = np.argsort(f, kind="stable")
         ordered = f[order]
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         slope = np.add.reduceat(p[order], first, axis=0)
         rows = ordered[first]
-        squares[rows] += (slope ** 2).mean(axis=1)
-        weights[rows] -= RATE / len(features) * slope / np.sqrt(squares[rows] + 1.0)[:, None]
+        squares[rows] += np.einsum("ij,ij->i", slope, slope) / CLASSES
+        step = (RATE / len(features) / np.sqrt(squares[rows] + 1.0))[:, None]
+        weights[rows] = np.clip(weights[rows] - step * slope, -_BOUND, _BOUND)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -169,11 +174,11 @@ def _learn(texts: DataFrame, classes: WordClasses, weights: np.ndarray) -> np.nd
 
     schema = "tasks int, block int, weights binary, met binary"
     blocks = (texts.mapInPandas(train, schema).groupBy("tasks", "block").applyInPandas(average, schema)
-              .groupBy("block").applyInPandas(average, schema).toPandas())
+              .groupBy("block").applyInPandas(average, schema).toArrow().to_pylist())
     out = weights.copy().reshape(BLOCKS, -1, CLASSES)
-    for block, w, m in zip(blocks["block"], blocks["weights"], blocks["met"]):
-        seen = np.frombuffer(m) > 0
-        out[block][seen] = np.frombuffer(w, dtype=np.float32).reshape(-1, CLASSES)[seen]
+    for b in blocks:
+        seen = np.frombuffer(b["met"]) > 0
+        out[b["block"]][seen] = np.frombuffer(b["weights"], dtype=np.float32).reshape(-1, CLASSES)[seen]
     return out.reshape(BUCKETS, CLASSES)
 
 
@@ -224,8 +229,9 @@ def train(texts: DataFrame) -> LanguageModel:
     levels = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
     fits = levels["level"][levels["count"].cumsum() <= LISTED]
     least = 1 << int(fits.min()) if len(fits) else 1 << 62
-    listed = words.where(F.col("count") >= least).select("word", "count").toPandas()
-    by_word = np.argsort(listed["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    listed = words.where(F.col("count") >= least).select("word", "count").toArrow()
+    word, counts = (listed[c].to_numpy() for c in ("word", "count"))
+    by_word = np.argsort(word.view(np.uint64))
     send = spark.sparkContext.broadcast
 
     weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
@@ -234,8 +240,7 @@ def train(texts: DataFrame) -> LanguageModel:
         weights = _learn(texts.where(part == i), classes, weights)
     return LanguageModel(
         int(sizes.sum()), int(kinds.sum()), n_texts,
-        send((listed["word"].to_numpy(dtype=np.int64).view(np.uint64)[by_word],
-              np.log10(listed["count"].to_numpy(dtype=float)[by_word] + 1))),
+        send((word.view(np.uint64)[by_word], np.log10(counts[by_word] + 1.0))),
         words.where(F.col("count") < least).select("word", "count"), classes,
         np.log10(sizes + kinds + 1), send(weights))
 
