@@ -112,10 +112,9 @@ def test_formatted_catalog_replaced_by_newer_capture(spark, tmp_path):
     assert [r["track_id"] for r in result.collect()] == ["t1", "t1"]
 
 
-def test_landing_results_survive_log_compaction(spark, tmp_path, monkeypatch):
+def test_landing_results_hold_over_many_batches(spark, tmp_path):
     import json
 
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     # Made-up pages: a data page first with records, then a later copy without them.
     body = json.dumps({"tracks": {"total": 250, "items": [{"id": "t1", "name": "x", "popularity": 5}]}})
@@ -127,8 +126,6 @@ def test_landing_results_survive_log_compaction(spark, tmp_path, monkeypatch):
     drop(pages(spark, later), landing, "catalog_responses-2.parquet")
     result = jobs.stream_catalog_landing(spark, str(landing), out, "catalog_responses-*.parquet")
     assert sorted((r["page_offset"], r["track_id"]) for r in result.collect()) == [(0, "t1"), (50, "t1")]
-    logged = spark.read.parquet(f"{out}/log/catalog_pages")
-    assert logged.count() == 3  # page 0 keeps its copy with records, page 50 and the count request
 
     chart_landing, chart_out = tmp_path / "chart", str(tmp_path / "chart-out")
     first = [(10, 0, 500, T0, "20250303", chart_body([{"name": "A"}, {"name": "B"}]))]
@@ -142,28 +139,7 @@ def test_landing_results_survive_log_compaction(spark, tmp_path, monkeypatch):
     assert [(r["pos"], r["name"]) for r in result.collect()] == [(0, "A2")]
 
 
-def test_closed_dates_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
-    landing, out = tmp_path / "landing", str(tmp_path / "out")
-    # Made-up captures: a stopped run and its rerun on one date, then a date 20 days later.
-    drop(catalog_rows(spark, CATALOG[:3], capture_id=1, at=T0), landing, "catalog_tracks-1.parquet")
-    drop(catalog_rows(spark, CATALOG[:2], capture_id=2, at=T0 + dt.timedelta(hours=1)), landing,
-         "catalog_tracks-2.parquet")
-    jobs.stream_formatted_catalog(spark, str(landing), out, "catalog_tracks-*.parquet")
-    logged = spark.read.parquet(f"{out}/log/catalog")
-    assert logged.count() == 5
-    later = T0 + dt.timedelta(days=20)
-    drop(catalog_rows(spark, CATALOG[:1], capture_id=3, day="20250323", at=later), landing,
-         "catalog_tracks-3.parquet")
-    result = jobs.stream_formatted_catalog(spark, str(landing), out, "catalog_tracks-*.parquet")
-    assert sorted((r["dt"], r["track_id"]) for r in result.collect()) == [
-        ("20250303", "t1"), ("20250303", "t1"), ("20250323", "t1")]
-    logged = spark.read.parquet(f"{out}/log/catalog")
-    assert logged.where("dt = '20250303'").count() == 2
-
-
-def test_daily_plays_compaction_keeps_null_artist_group(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+def test_daily_plays_keep_null_artist_group(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     # Made-up chart rows, one without an artist.
     rows = CHART[:2] + [{"name": "Nobody", "playcount": "3"}]
@@ -176,8 +152,7 @@ def test_daily_plays_compaction_keeps_null_artist_group(spark, tmp_path, monkeyp
                              ("20250303", None, 6, 2)], key=repr)
 
 
-def test_artist_counts_survive_log_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+def test_artist_counts_hold_over_many_batches(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     drop(catalog_rows(spark, CATALOG[:4], capture_id=2, at=T0), landing, "catalog_tracks-1.parquet")
     jobs.stream_artist_track_counts(spark, str(landing), out, "catalog_tracks-*.parquet")

@@ -11,6 +11,7 @@ exactly its own partitions, so nothing is lost or doubled.  Derived
 tables are then rebuilt for the dates the batch touched, from the log,
 with the same operators the batch jobs use; rebuilding replaces a date
 whole, which is how a newer capture retracts what an older one produced.
+Logs are only ever added to, so a stop at any point loses nothing.
 """
 
 from __future__ import annotations
@@ -24,13 +25,18 @@ from pyspark.sql import types as T
 from tracklake.sources import lake
 
 
+# Files of one micro-batch, at most.
+MAX_FILES = 1000
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of *folder* matching *file_glob*, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+                max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Parquet files of *folder* matching *file_glob*, as a stream.
+
+    A backlog is worked off in batches of *max_files_per_trigger* files.
+    """
+    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
 class BatchLog:
@@ -71,72 +77,6 @@ class BatchLog:
         return df.withColumn("dt", F.col("dt").cast("string"))
 
 
-def compact_dates(spark: SparkSession, log: BatchLog, dates: list[str],
-                  keep: Callable[[DataFrame], DataFrame]) -> None:
-    """Reduce the log of *dates* to the rows *keep* retains.
-
-    *keep* must return a subset of its input's rows (all columns, the
-    ``batch`` column included) that gives every view the same result, such
-    as the rows of the capture that counts.  The reduced rows are
-    checkpointed first, then written over each date's log folder, so the
-    log stops growing with superseded captures and retried pages.
-    Compaction is a function of the log alone, hence safe to repeat.
-    """
-    logged = log.read(dates)
-    if logged is None:
-        return
-    lake.shared_dir(spark)
-    kept = keep(logged).select(*logged.columns).checkpoint()
-    for dt in dates:
-        part = kept.where(F.col("dt") == dt).drop("dt")
-        part.write.mode("overwrite").partitionBy("batch").parquet(lake.date_dir(log.path, dt))
-
-
-def compact_closed_dates(spark: SparkSession, log: BatchLog, keep: Callable[[DataFrame], DataFrame],
-                         allowance_days: int) -> list[str]:
-    """Compact the log of every date that can no longer receive rows.
-
-    Captures land at most *allowance_days* after their run date, and no
-    run date lies ahead of the stream, so once the newest logged date is
-    more than the allowance past a date, that date is closed: its log can
-    be reduced to the rows of the captures that count.  A marker file
-    records the compaction so a date is reduced once.
-    """
-    import datetime as _dt
-
-    dates = lake.written_dates(spark, log.path)
-    if not dates:
-        return []
-    newest = _dt.datetime.strptime(dates[-1], "%Y%m%d")
-    closed = [d for d in dates
-              if (newest - _dt.datetime.strptime(d, "%Y%m%d")).days > allowance_days
-              and not _has_marker(spark, lake.date_dir(log.path, d))]
-    if closed:
-        compact_dates(spark, log, closed, keep)
-        for d in closed:
-            _touch_marker(spark, lake.date_dir(log.path, d))
-    return closed
-
-
-COMPACTED_MARKER = "_COMPACTED"
-
-
-def _marker_path(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPACTED_MARKER}")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _has_marker(spark: SparkSession, folder: str) -> bool:
-    fs, path = _marker_path(spark, folder)
-    return bool(fs.exists(path))
-
-
-def _touch_marker(spark: SparkSession, folder: str) -> None:
-    fs, path = _marker_path(spark, folder)
-    fs.create(path, True).close()
-
-
 def rebuild_dates(spark: SparkSession, log: BatchLog, dates: list[str], view: Callable[[DataFrame], DataFrame],
                   target: str) -> None:
     """Recompute *view* over the log for *dates* and replace those dates in *target*.

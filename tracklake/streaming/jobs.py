@@ -26,8 +26,6 @@ from tracklake.sources.tables import CATALOG_RESPONSES, CATALOG_TRACKS as CATALO
 from tracklake.sources.tables import CHART_RESPONSES, CHART_TRACKS as CHART_NAME
 from tracklake.streaming.common import (
     BatchLog,
-    compact_closed_dates,
-    compact_dates,
     read_stream,
     rebuild_dates,
     run_available,
@@ -36,14 +34,11 @@ from tracklake.streaming.common import (
 # Captures may land this long after their run date and still count.
 LATE_CAPTURE_DAYS = 16
 LATE_CAPTURE_ALLOWANCE = f"{LATE_CAPTURE_DAYS} days"
-# Repeated records arrive within one capture; older dedup state may go.
-DEDUP_STATE_RETENTION = "1 day"
+# Repeated records arrive within one capture.  State is kept for as long as a capture
+# may be late, so files that arrive out of order lose no record.
+DEDUP_STATE_RETENTION = LATE_CAPTURE_ALLOWANCE
 
 PAGE_KEY = ["capture_id", "page_offset", "page_limit"]
-# Every this many micro-batches, logs are compacted: page logs of the dates a
-# batch touched keep the page copies their results still depend on, capture
-# logs of closed dates keep the captures that count.
-COMPACT_EVERY = 10
 
 # Result tables of the jobs, so an empty stream still reads as empty.
 CHART_LANDED = ("capture_id bigint, dt string, pos bigint, name string, artist_name string, "
@@ -94,9 +89,6 @@ def stream_chart_landing(spark: SparkSession, lake_dir: str, out_root: str | Non
         quarantine.append(responses.classify_pages(batch, responses.CHART).where(F.col("status") != "ok"), batch_id)
         dates = log.append(batch, batch_id)
         rebuild_dates(spark, log, dates, chart_landing_view, landed)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_dates(spark, log, dates, lambda pages: responses.latest_valid_copies(
-                pages, PAGE_KEY, require_records=responses.CHART))
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/chart")
     return lake.read_dated(spark, landed, schema=CHART_LANDED).select(*CHART_LANDED_COLUMNS)
@@ -115,21 +107,6 @@ def catalog_landing_view(pages: DataFrame, page_size: int = 50, divisor: int = 2
                        F.col("record.popularity").alias("popularity"))
 
 
-def latest_catalog_copies(pages: DataFrame) -> DataFrame:
-    """The page copies the catalog view can still pick.
-
-    Count requests keep their latest parsing copy, data pages their latest
-    copy holding records; any copy arriving later either replaces these
-    or loses to them, exactly as it would against the full log.  Every
-    data page keeps at least its latest copy, so the set of offsets the
-    page window sees only loses pages that could never yield records.
-    """
-    counts = responses.latest_valid_copies(pages.where(F.col("page_limit") == 1), PAGE_KEY)
-    data = responses.latest_valid_copies(pages.where(F.col("page_limit") != 1), PAGE_KEY,
-                                         require_records=responses.CATALOG)
-    return counts.unionByName(data)
-
-
 def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                            file_glob: str = _file(CATALOG_RESPONSES)) -> DataFrame:
     """Land catalog pages as they arrive, keeping each capture's first-half pages.
@@ -144,8 +121,6 @@ def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | N
     def process(batch: DataFrame, batch_id: int) -> None:
         dates = log.append(batch, batch_id)
         rebuild_dates(spark, log, dates, catalog_landing_view, landed)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_dates(spark, log, dates, latest_catalog_copies)
 
     run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/catalog")
     return lake.read_dated(spark, landed, schema=CATALOG_LANDED).select(*CATALOG_LANDED_COLUMNS)
@@ -157,13 +132,15 @@ def stream_catalog_dedup(spark: SparkSession, lake_dir: str, out_root: str | Non
                          file_glob: str = _file(CATALOG_NAME)) -> DataFrame:
     """Append each distinct landed catalog record once, with bounded state.
 
-    The dedup key is the whole row, which includes its capture's write
+    The dedup key is a SHA-256 of the whole row beside its capture's write
     time; with a watermark on that time, state for finished captures is
     dropped.  The file sink commits each batch exactly once.
     """
     root = _root(spark, out_root, "stream-dedup")
     stream = read_stream(spark, lake_dir, CATALOG_TRACKS, file_glob)
-    distinct = stream.withWatermark("fetched_at", DEDUP_STATE_RETENTION).dropDuplicates(stream.columns)
+    row = F.sha2(F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"}), 256)
+    distinct = (stream.withColumn("row_hash", row).withWatermark("fetched_at", DEDUP_STATE_RETENTION)
+                .dropDuplicates(["fetched_at", "row_hash"]).drop("row_hash"))
     out = f"{root}/dedup/catalog_tracks"
     query = (distinct.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{root}/checkpoints/dedup")
@@ -175,24 +152,6 @@ def stream_catalog_dedup(spark: SparkSession, lake_dir: str, out_root: str | Non
 
 # ---------------------------------------------------------------- artist track counts
 
-def compact_updates(spark: SparkSession, log: str, key: list[str]) -> None:
-    """Reduce an update log partitioned by batch to each key's newest row.
-
-    Keys compare null-safely (a NULL artist is a group of its own).  The
-    reduced rows are checkpointed, then written over the log; each keeps
-    its batch number, so the newest-per-key reading is unchanged.
-    """
-    lake.shared_dir(spark)
-    logged = spark.read.parquet(log)
-    newest = logged.groupBy(*key).agg(F.max("batch").alias("newest")).alias("n")
-    u = logged.alias("u")
-    same = F.col("u.batch") == F.col("n.newest")
-    for k in key:
-        same = same & F.col(f"u.{k}").eqNullSafe(F.col(f"n.{k}"))
-    kept = u.join(newest, same, "left_semi").checkpoint()
-    kept.write.mode("overwrite").partitionBy("batch").parquet(log)
-
-
 def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                                file_glob: str = _file(CATALOG_NAME)) -> DataFrame:
     """Exact distinct track counts per first artist, updated every batch.
@@ -211,8 +170,6 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_updates(spark, log, ["artist_id", "artist_name"])
 
     run_available(counts, process, f"{root}/checkpoints/artist_counts", output_mode="update", stateful=True)
     if not lake.written_batches(spark, log):
@@ -224,15 +181,6 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
 
 # ---------------------------------------------------------------- daily artist plays
 
-def latest_group_updates(updates: DataFrame) -> DataFrame:
-    """Each (date, capture, artist) group's newest logged update."""
-    newest = updates.groupBy("dt", "capture_id", "artist_key").agg(F.max("batch").alias("newest")).alias("n")
-    u = updates.alias("u")
-    same = ((F.col("u.dt") == F.col("n.dt")) & (F.col("u.capture_id") == F.col("n.capture_id"))
-            & F.col("u.artist_key").eqNullSafe(F.col("n.artist_key")) & (F.col("u.batch") == F.col("n.newest")))
-    return u.join(newest, same, "left_semi")
-
-
 def daily_plays_view(updates: DataFrame) -> DataFrame:
     """Per date, the totals of the latest capture, from logged group updates."""
     current = updates.groupBy("dt", "capture_id", "artist_key").agg(
@@ -259,7 +207,7 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
         lenient_long("playcount").alias("plays"))
     totals = (rows.withWatermark("run_ts", LATE_CAPTURE_ALLOWANCE)
               .groupBy("run_ts", "dt", "capture_id", "artist_key")
-              .agg(F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("entries"),
+              .agg(F.try_sum("plays").alias("plays"), F.count(F.lit(1)).alias("entries"),
                    F.max("fetched_at").alias("last_fetched")))
     log = BatchLog(spark, f"{root}/log/plays")
     table = lake.table_dir(root, lake.USAGE, "daily_artist_plays")
@@ -267,8 +215,6 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
     def process(batch: DataFrame, batch_id: int) -> None:
         dates = log.append(batch.drop("run_ts"), batch_id)
         rebuild_dates(spark, log, dates, daily_plays_view, table)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_dates(spark, log, dates, latest_group_updates)
 
     run_available(totals, process, f"{root}/checkpoints/plays", output_mode="update", stateful=True)
     return lake.read_dated(spark, table, schema=DAILY_PLAYS).select("dt", "artist_key", "plays", "entries")
@@ -299,13 +245,6 @@ def _catalog_feed(stream: DataFrame) -> DataFrame:
         F.col("album.id").alias("album_id"), "available_markets")
 
 
-def latest_feed_captures(logged: DataFrame) -> DataFrame:
-    """Logged rows of each feed's capture that counts, per date."""
-    chart = snapshots.daily_snapshot(logged.where(F.col("feed") == "chart"))
-    catalog = snapshots.daily_snapshot(logged.where(F.col("feed") == "catalog"))
-    return chart.unionByName(catalog)
-
-
 def hot_tracks_view(logged: DataFrame) -> DataFrame:
     """Hot tracks of the logged dates from each feed's capture that counts."""
     chart = snapshots.daily_snapshot(logged.where(F.col("feed") == "chart"))
@@ -329,8 +268,6 @@ def stream_hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rebuild_dates(spark, log, log.append(batch, batch_id), hot_tracks_view, table)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_closed_dates(spark, log, latest_feed_captures, LATE_CAPTURE_DAYS)
 
     run_available(stream, process, f"{root}/checkpoints/hot")
     return lake.read_dated(spark, table, schema=HOT_TRACKS).select("dt", *metrics.HOT_TRACK_COLUMNS)
@@ -358,8 +295,6 @@ def stream_formatted_catalog(spark: SparkSession, lake_dir: str, out_root: str |
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rebuild_dates(spark, log, log.append(batch, batch_id), formatted_catalog_view, table)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_closed_dates(spark, log, snapshots.daily_snapshot, LATE_CAPTURE_DAYS)
 
     run_available(stream, process, f"{root}/checkpoints/format")
     return lake.read_dated(spark, table, schema=FORMATTED_CATALOG).select(
