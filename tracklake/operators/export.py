@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracklake.sources import lake
 from tracklake.functions.columns import iso_text, utc_text
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -67,30 +68,14 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select("index_name", "dt", line.alias("line"))
 
 
-def write_bulk(lines: DataFrame, path: str, dates: list[str] | None = None) -> dict[str, int]:
-    """Write bulk request text per index and date, from the executors.
+def write_bulk(lines: DataFrame, path: str, index_name: str, dates: list[str]) -> dict[str, int]:
+    """Write one index's bulk request text per date, from the executors.
 
-    Returns the documents written per date of *dates*, counted during the
-    write.
+    The text becomes the content of *dates*: a date without documents is
+    emptied.  Returns the documents of each date (two lines of text each).
     """
-    from pyspark.sql import Observation
-
-    exprs = [F.count_if(F.col("dt") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates or [])]
-    obs = Observation() if exprs else None
-    if obs is not None:
-        lines = lines.observe(obs, *exprs)
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("index_name", "dt").text(path))
-    if obs is None:
-        return {}
-    try:
-        got = obs.get
-        return {d: int(got[f"d{i}"]) for i, d in enumerate(dates)}
-    except Exception:
-        # An input the optimiser proved empty runs no observed node.
-        from tracklake.sources.lake import count_dates
-
-        return count_dates(lines.sparkSession, path, dates, fmt="text")
+    counts = lake.write_dated_counted(lines.select("line", "dt"), f"{path}/index_name={index_name}", dates, fmt="text")
+    return {dt: n // 2 for dt, n in counts.items()}
 
 
 def send_bulk(lines: DataFrame, transport_factory: Callable[[], Callable[[list[str]], None]],

@@ -42,14 +42,16 @@ def dates_of(df: DataFrame) -> list[str]:
 
 
 def build_usage(spark: SparkSession, lake_dir: str, root: str,
-                as_of: _dt.datetime = DEFAULT_AS_OF, destinations: int = 1) -> dict[str, str]:
-    """Write both usage tables for every date their inputs allow.
+                as_of: _dt.datetime = DEFAULT_AS_OF, destinations: int = 1,
+                names: tuple[str, ...] = USAGE_TABLES) -> dict[str, str | Exception]:
+    """Write the usage tables *names* for every date their inputs allow.
 
     Artist metrics exist for every date with a catalog snapshot, hot
     tracks for every date with both; a date without rows still gets an
     (empty) snapshot.  Exporting needs one copy, so one destination is
     written unless *destinations* asks for the full two-copy publish.
-    Returns the first destination of each table.
+    Returns the first destination of each table, or the error that kept it
+    from being built.
     """
     chart = formatted_chart(spark, lake_dir, as_of)
     catalog = formatted_catalog(spark, lake_dir, as_of)
@@ -57,16 +59,20 @@ def build_usage(spark: SparkSession, lake_dir: str, root: str,
     catalog_days = dates_of(tables.catalog_tracks(spark, lake_dir))
     paths = {}
     for name, table, days in [
-        (ARTIST_METRICS, metrics.artist_track_counts(catalog, as_of), catalog_days),
-        (HOT_TRACKS, metrics.hot_tracks(chart, catalog), sorted(set(chart_days) & set(catalog_days))),
+        (ARTIST_METRICS, metrics.artist_track_count_rows(catalog, as_of), catalog_days),
+        (HOT_TRACKS, metrics.hot_track_rows(chart, catalog), sorted(set(chart_days) & set(catalog_days))),
     ]:
-        dests = usage_destinations(root, name)[:destinations]
-        lake.publish(table, dests, days)
-        paths[name] = dests[0]
+        if name in names:
+            dests = usage_destinations(root, name)[:destinations]
+            try:
+                lake.publish(table, dests, days)
+                paths[name] = dests[0]
+            except Exception as exc:  # the other table is still built
+                paths[name] = exc
     return paths
 
 
-def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str], bulk_root: str,
+def export_tables(spark: SparkSession, usage: dict[str, str | Exception], dates: list[str], bulk_root: str,
                   as_of: _dt.datetime = DEFAULT_AS_OF,
                   id_cols: dict[str, list[str]] | None = None,
                   transport_factory=None, batch_size: int = 500) -> DataFrame:
@@ -81,13 +87,15 @@ def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str],
     rows = []
     for name, path in usage.items():
         try:
+            if isinstance(path, Exception):
+                raise path
             present = set(lake.written_dates(spark, path))
             wanted = sorted(present & set(dates))
             if wanted:
                 table = lake.read_dated(spark, path).where(F.col("dt").isin(wanted))
                 docs = export.index_documents(table, name, as_of, (id_cols or {}).get(name))
                 if transport_factory is None:
-                    counts = export.write_bulk(export.bulk_lines(docs), bulk_root, wanted)
+                    counts = export.write_bulk(export.bulk_lines(docs), bulk_root, name, wanted)
                 else:
                     export.send_bulk(export.bulk_lines(docs), transport_factory, batch_size)
                     counts = {r["dt"]: r["count"] for r in table.groupBy("dt").count().collect()}
@@ -100,14 +108,16 @@ def export_tables(spark: SparkSession, usage: dict[str, str], dates: list[str],
                     rows.append((dt, name, "missing", 0, f"no {name} snapshot for {dt}"))
         except Exception as exc:  # one table's failure must not stop the other
             for dt in dates:
-                rows.append((dt, name, "failed", 0, f"{type(exc).__name__}: {exc}"[:1000]))
+                rows.append((dt, name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
 def raise_on_failure(status: DataFrame) -> None:
-    failed = status.where(F.col("status") == "failed").select("table_name", "error").limit(5).collect()
+    """Raise an error that names every failed table with its dates and what went wrong."""
+    failed = (status.where(F.col("status") == "failed").groupBy("table_name", "error")
+              .agg(F.array_join(F.sort_array(F.collect_list("dt")), ", ").alias("dates")).orderBy("table_name").collect())
     if failed:
-        raise ExportError("; ".join(f"{r['table_name']}: {r['error']}" for r in failed))
+        raise ExportError("; ".join(f"{r['table_name']} on {r['dates']}: {r['error']}" for r in failed))
 
 
 def landed_dates(spark: SparkSession, lake_dir: str) -> list[str]:
@@ -127,26 +137,30 @@ def export_status_report(spark: SparkSession, lake_dir: str, out_root: str | Non
 def usage_documents(spark: SparkSession, usage: dict[str, str], as_of: _dt.datetime,
                     id_cols: dict[str, list[str]] | None = None) -> DataFrame:
     """Documents of every written usage table, in one DataFrame."""
-    parts = []
+    empty = "index_name string, dt string, document string" + (", doc_id string" if id_cols else "")
+    parts = [spark.createDataFrame([], empty)]
     for name, path in usage.items():
         if lake.written_dates(spark, path):
             parts.append(export.index_documents(
                 lake.read_dated(spark, path), name, as_of, (id_cols or {}).get(name)))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p.select(*out.columns))
     return out
 
 
 def export_search_documents(spark: SparkSession, lake_dir: str, out_root: str | None = None,
-                            as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                            as_of: _dt.datetime = DEFAULT_AS_OF, transport_factory=None) -> DataFrame:
     """Index documents of both usage tables; bulk files and statuses are written too.
 
+    With a *transport_factory*, documents are sent through it instead of
+    being written to bulk files.
     Fails after trying both tables if either failed.
     """
     root = out_root or lake.new_lake(spark, "export")
     usage = build_usage(spark, lake_dir, root, as_of)
-    status = export_tables(spark, usage, landed_dates(spark, lake_dir), f"{root}/index/bulk", as_of)
+    status = export_tables(spark, usage, landed_dates(spark, lake_dir), f"{root}/index/bulk", as_of,
+                           transport_factory=transport_factory)
     status.write.mode("overwrite").parquet(f"{root}/index/status")
     raise_on_failure(status)
     return usage_documents(spark, usage, as_of).select("index_name", "dt", "document")
@@ -172,8 +186,10 @@ def idempotent_index_documents(spark: SparkSession, lake_dir: str, out_root: str
     unique key and get no ids.
     """
     root = out_root or lake.new_lake(spark, "index")
-    usage = build_usage(spark, lake_dir, root, as_of)
-    docs = usage_documents(spark, {ARTIST_METRICS: usage[ARTIST_METRICS]}, as_of,
+    usage = build_usage(spark, lake_dir, root, as_of, names=(ARTIST_METRICS,))
+    if isinstance(usage[ARTIST_METRICS], Exception):
+        raise usage[ARTIST_METRICS]
+    docs = usage_documents(spark, usage, as_of,
                            {ARTIST_METRICS: ARTIST_DOC_ID})
     out = docs.select("index_name", "doc_id", "document")
     index = keyed.upsert(spark, f"{root}/index/{ARTIST_METRICS}", out, ["doc_id"])

@@ -113,14 +113,14 @@ def land_records(spark: SparkSession, records: DataFrame, pages: DataFrame, raw_
                  report_path: str) -> None:
     """Write landed records as raw JSON and a per-date record count next to them.
 
-    The counts are observed while the JSON is written (the run dates come
-    from the pages, one value per day), so the raw layer is not read back.
+    The run dates come from the pages, one value per day; a date without
+    records is emptied.
     """
     days = sorted(r["dt"] for r in pages.select("dt").distinct().collect())
     counts = lake.write_dated_counted(records, raw_path, days, fmt="json",
                                       ignoreNullFields="false", encoding="UTF-8")
     report = spark.createDataFrame([(table, n, d) for d, n in counts.items() if n > 0], REPORT_SCHEMA)
-    lake.write_dated(report, report_path, rebalance=False)
+    lake.write_dated_counted(report, report_path, days)
 
 
 def land_chart_capture(spark: SparkSession, lake_dir: str, out_root: str | None = None,

@@ -47,13 +47,14 @@ def _rows(layer: str, table: str, counts: dict[str, int]) -> list[tuple]:
 
 
 def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFrame, root: str,
-            dates: list[str], as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+            dates: list[str], as_of: _dt.datetime = DEFAULT_AS_OF, transport_factory=None) -> DataFrame:
     """Take *dates* from captured pages through every layer under *root*.
 
     Returns one row per (layer, table_name, dt) written with its row
     count; the same rows are stored under ``<root>/runs``.  Row counts
-    are observed while each layer is written, so no layer is read back
-    just to be counted.
+    come from one grouped count over each layer's written files.  A date
+    that yields no rows in a layer is emptied there, so nothing of an earlier
+    run stays.  With a *transport_factory*, documents are sent through it.
     """
     status: list[tuple] = []
     chart_pages, catalog_pages = _on(chart_pages, dates), _on(catalog_pages, dates)
@@ -61,8 +62,8 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
     # Raw layer: unusable pages of both feeds to quarantine, then each date's capture as JSON.
     classified = [responses.classify_pages(p, feed).withColumn("feed", F.lit(feed))
                   for feed, p in [(responses.CHART, chart_pages), (responses.CATALOG, catalog_pages)]]
-    lake.write_dated(quarantined_pages(classified[0].unionByName(classified[1])),
-                     lake.table_dir(root, lake.QUARANTINE, "responses"))
+    lake.write_dated_counted(quarantined_pages(classified[0].unionByName(classified[1])),
+                             lake.table_dir(root, lake.QUARANTINE, "responses"), dates)
     raw_chart = lake.table_dir(root, lake.RAW, "top_tracks")
     raw_catalog = lake.table_dir(root, lake.RAW, "track_lists")
     chart_n = lake.write_dated_counted(landed_chart_records(chart_pages), raw_chart, dates, fmt="json",
@@ -76,6 +77,8 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
     # Formatted layer, read from the raw layer with declared schemas.
     fmt_chart = lake.table_dir(root, lake.FORMATTED, "top_tracks")
     fmt_catalog = lake.table_dir(root, lake.FORMATTED, "track_lists")
+    lake.clear_dates(spark, fmt_chart, sorted(set(dates) - set(chart_days)))
+    lake.clear_dates(spark, fmt_catalog, sorted(set(dates) - set(catalog_days)))
     if chart_days:
         landed = _on(lake.read_raw(spark, raw_chart, RAW_CHART, multiline=False), chart_days)
         n = lake.write_dated_counted(formats.format_chart(landed, as_of), fmt_chart, chart_days)
@@ -87,29 +90,35 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
 
     # Usage layer: artist metrics need the catalog, hot tracks both feeds.
     usage = {}
+    both = sorted(set(chart_days) & set(catalog_days))
+    for name, days in ((ARTIST_METRICS, catalog_days), (HOT_TRACKS, both)):
+        for path in usage_destinations(root, name):
+            lake.clear_dates(spark, path, sorted(set(dates) - set(days)))
+            if lake.written_dates(spark, path):
+                usage.setdefault(name, path)
     if catalog_days:
         catalog = _on(lake.read_dated(spark, fmt_catalog), catalog_days)
         dests = usage_destinations(root, ARTIST_METRICS)
-        n = lake.publish(metrics.artist_track_counts(catalog, as_of), dests, catalog_days)
+        n = lake.publish(metrics.artist_track_count_rows(catalog, as_of), dests, catalog_days)
         status += [(lake.USAGE, ARTIST_METRICS, d, n.get(d, 0)) for d in catalog_days]
         usage[ARTIST_METRICS] = dests[0]
-        both = sorted(set(chart_days) & set(catalog_days))
         if both:
             chart = _on(lake.read_dated(spark, fmt_chart), both)
             dests = usage_destinations(root, HOT_TRACKS)
-            n = lake.publish(metrics.hot_tracks(chart, _on(catalog, both)), dests, both)
+            n = lake.publish(metrics.hot_track_rows(chart, _on(catalog, both)), dests, both)
             status += [(lake.USAGE, HOT_TRACKS, d, n.get(d, 0)) for d in both]
             usage[HOT_TRACKS] = dests[0]
 
     # Index layer: bulk documents per usage table.
     if usage:
-        export_status = export_tables(spark, usage, dates, f"{root}/index/bulk", as_of)
+        export_status = export_tables(spark, usage, dates, f"{root}/index/bulk", as_of,
+                                      transport_factory=transport_factory)
         raise_on_failure(export_status)
         for r in export_status.where(F.col("status") == "ok").collect():
             status.append((lake.INDEX, r["table_name"], r["dt"], int(r["docs"])))
 
     report = spark.createDataFrame(status, STATUS_SCHEMA)
-    lake.write_dated(report, f"{root}/runs", rebalance=False)
+    lake.write_dated_counted(report, f"{root}/runs", dates)
     return report
 
 

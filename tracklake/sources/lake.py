@@ -28,13 +28,15 @@ TABLE_GROUPS = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
-    It is the session's checkpoint directory.  Only when none is set (a
-    single-machine session, as in tests) is a private folder created and
-    registered as the checkpoint directory.
+    It is the session's checkpoint directory.  Only in a local session that
+    has none is a private folder created and registered as the checkpoint
+    directory; on a cluster, executors wouldn't see it, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="tracklake-")
@@ -80,29 +82,44 @@ def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool
        .save(path))
 
 
+def _files(spark: SparkSession, path: str, dates: list[str]) -> dict[str, set[str]]:
+    """Names of the data files in each date's folder."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/dt=*/part-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    out: dict[str, set[str]] = {d: set() for d in dates}
+    for status in found:
+        day = status.getPath().getParent().getName()[3:]
+        if day in out:
+            out[day].add(status.getPath().getName())
+    return out
+
+
 def write_dated_counted(df: DataFrame, path: str, dates: list[str], fmt: str = "parquet",
                         rebalance: bool = False, **options) -> dict[str, int]:
-    """Write like :func:`write_dated` and return the rows written per date of *dates*.
+    """Make *df* the content of *dates* in a dated table; returns the rows of each.
 
-    The counts are gathered during the write as observed metrics (one
-    conditional count per date), so nothing is read back.  The observed
-    node sits above any sort in *df*, so each row is counted once.
+    A date for which *df* has no rows is left out by the dynamic overwrite.
+    It shows by still holding the files from before, and is then emptied, so
+    a rerun never keeps what an earlier run produced.  Rows are counted in
+    one grouped pass over the written files.
     """
-    from pyspark.sql import Observation
+    spark = df.sparkSession
+    before = _files(spark, path, dates)
+    write_dated(df, path, fmt, rebalance, **options)
+    for dt, names in _files(spark, path, dates).items():
+        if names and names == before[dt]:
+            write_empty_date(spark, df.schema, path, dt, fmt)
+    return count_dates(spark, path, dates, fmt)
 
-    if not dates:
-        write_dated(df, path, fmt, rebalance, **options)
-        return {}
-    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    exprs = [F.count_if(F.col("dt") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)]
-    write_dated(df.observe(obs, *exprs), path, fmt, rebalance, **options)
-    try:
-        got = obs.get
-        return {d: int(got[f"d{i}"]) for i, d in enumerate(dates)}
-    except Exception:
-        # An input the optimiser proved empty runs no observed node;
-        # count what the dates' folders hold instead.
-        return count_dates(df.sparkSession, path, dates, fmt)
+
+def clear_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
+    """Empty those of *dates* that a dated Parquet table holds."""
+    present = sorted(set(written_dates(spark, path)) & set(dates))
+    if present:
+        schema = read_dated(spark, path).schema
+        for dt in present:
+            write_empty_date(spark, schema, path, dt)
 
 
 def count_dates(spark: SparkSession, path: str, dates: list[str], fmt: str = "parquet") -> dict[str, int]:
@@ -237,6 +254,6 @@ def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = No
         else:
             copied = df.limit(0)
         for dest in rest:
-            write_dated(copied, dest, rebalance=False)
+            write_dated_counted(copied, dest, days)
             ensure_dates(spark, df.schema, dest, days)
     return counts
