@@ -102,16 +102,20 @@ def audit_time(as_of: _dt.datetime | None = None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
+def _utc_wall(ts: Column | str) -> Column:
+    """A timestamp's wall-clock time in UTC, counted from the epoch so that no local clock change matters."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_text(ts: Column | str, fmt: str = ISO_MICROS_FORMAT) -> Column:
     """Format a timestamp as UTC wall-clock text, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+    return F.date_format(_utc_wall(ts), fmt)
 
 
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.to_date(wall)
+    return F.to_date(_utc_wall(ts))
 
 
 def iso_text(as_of: _dt.datetime) -> str:

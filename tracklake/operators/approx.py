@@ -44,8 +44,8 @@ def top_artists_by_plays(chart_snapshot: DataFrame, share: float = 0.015) -> Dat
     plays = (chart_snapshot.select(match_key(F.col("artist.name")).alias("artist_key"),
                                    lenient_long("playcount").alias("plays"))
              .where(F.col("artist_key").isNotNull()))
-    per_artist = plays.groupBy("artist_key").agg(F.sum("plays").alias("plays_estimate"))
-    total = per_artist.agg(F.sum("plays_estimate")).scalar()
+    per_artist = plays.groupBy("artist_key").agg(F.try_sum("plays").alias("plays_estimate"))
+    total = per_artist.agg(F.try_sum("plays_estimate")).scalar()
     return per_artist.where(F.col("plays_estimate") >= F.lit(share) * total).select(
         "artist_key", F.col("plays_estimate").cast("long"))
 

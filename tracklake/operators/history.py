@@ -66,7 +66,7 @@ def chart_track_history(chart_snapshot: DataFrame) -> DataFrame:
                 F.max("dt").alias("last_dt"),
                 F.count_distinct("dt").alias("days_on_chart"),
                 (F.min("pos") + 1).alias("best_position"),
-                F.sum("plays").alias("total_playcount")))
+                F.try_sum("plays").alias("total_playcount")))
 
 
 def artist_play_totals(chart_snapshot: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def artist_play_totals(chart_snapshot: DataFrame) -> DataFrame:
         "dt", "pos", match_key(F.col("artist.name")).alias("artist_key"),
         lenient_long("playcount").alias("plays"), lenient_long("listeners").alias("listeners"))
     return keyed.groupBy("dt", "artist_key").agg(
-        F.sum("plays").alias("plays"),
-        F.sum("listeners").alias("listeners"),
+        F.try_sum("plays").alias("plays"),
+        F.try_sum("listeners").alias("listeners"),
         F.count(F.lit(1)).alias("entries"),
         (F.min("pos") + 1).alias("best_position"))
 

@@ -158,6 +158,6 @@ def hot_artists(hot: DataFrame) -> DataFrame:
     chart's own spelling, and a NULL score adds nothing to the sum.
     """
     return hot.groupBy("dt", "artist_name").agg(
-        F.sum("dual_score").alias("total_score"),
+        F.try_sum("dual_score").alias("total_score"),
         F.count(F.lit(1)).alias("matched_rows"),
         F.count_distinct("track_name").alias("distinct_titles"))

@@ -31,11 +31,15 @@ MIN_SIMILARITY = 0.5
 
 
 def title_core(c: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(c, r"[\t\r\n]+", " "), VERSION_SUFFIX, "")))
+    """The title without version parts, or the whole title if nothing else is left of it."""
+    core = F.lower(F.trim(F.regexp_replace(F.regexp_replace(c, r"[\t\r\n]+", " "), VERSION_SUFFIX, "")))
+    return F.when(core != "", core).otherwise(match_key(c))
 
 
 def lead_artist(c: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(c, CREDIT_SEPARATOR, "")))
+    """The first credited artist, or the whole name if it begins like a separator."""
+    lead = F.lower(F.trim(F.regexp_replace(c, CREDIT_SEPARATOR, "")))
+    return F.when(lead != "", lead).otherwise(match_key(c))
 
 
 def tokens(c: Column) -> Column:
@@ -43,9 +47,16 @@ def tokens(c: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda t: t != ""))
 
 
-def token_weights(catalog_tracks: DataFrame) -> DataFrame:
-    """(token, weight): smoothed inverse document frequency over catalog titles."""
-    titled = catalog_tracks.where(F.col("name").isNotNull()).select(F.col("name").alias("title")).distinct()
+def token_weights(*feeds: DataFrame) -> DataFrame:
+    """(token, weight): smoothed inverse document frequency over the titles of all *feeds*.
+
+    Words that mark versions, such as "live", may stand in one feed only,
+    where they are common and so weigh little.
+    """
+    titled = feeds[0].select(F.col("name").alias("title"))
+    for feed in feeds[1:]:
+        titled = titled.unionByName(feed.select(F.col("name").alias("title")))
+    titled = titled.where(F.col("title").isNotNull()).distinct()
     docs = titled.agg(F.count(F.lit(1))).scalar()
     df = titled.select(F.explode(tokens(F.col("title"))).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("df"))
@@ -55,7 +66,7 @@ def token_weights(catalog_tracks: DataFrame) -> DataFrame:
 def title_similarity(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Weighted Jaccard of (chart_title, catalog_title) pairs.
 
-    A token absent from the catalog gets the largest weight seen.
+    A token without a weight gets the largest one.
     """
     distinct = pairs.select("chart_title", "catalog_title").distinct()
     a, b = tokens(F.col("chart_title")), tokens(F.col("catalog_title"))
@@ -85,10 +96,9 @@ def learned_matches(chart: DataFrame, catalog: DataFrame, catalog_tracks: DataFr
         first_artist("name").alias("catalog_artist"),
         match_key("name").alias("k_tk"), match_key(first_artist("name")).alias("k_ak"),
         title_core(F.col("name")).alias("tcore"), lead_artist(first_artist("name")).alias("acore"))
-    candidates = c.join(k, ["dt", "tcore", "acore"]).where(
-        (F.col("tcore") != "") & (F.col("acore") != ""))
+    candidates = c.join(k, ["dt", "tcore", "acore"])
     exact = (F.col("c_tk") == F.col("k_tk")) & (F.col("c_ak") == F.col("k_ak"))
-    scored = candidates.join(title_similarity(candidates, token_weights(catalog_tracks)),
+    scored = candidates.join(title_similarity(candidates, token_weights(chart, catalog_tracks)),
                              ["chart_title", "catalog_title"], "left")
     kept = scored.withColumn("exact", F.coalesce(exact, F.lit(False))).where(
         F.col("exact") | (F.col("similarity") >= min_similarity))

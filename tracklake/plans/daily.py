@@ -59,6 +59,11 @@ def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | No
     return lake.read_dated(spark, path, schema=table.schema).select(*formats.CATALOG_COLUMNS, "dt")
 
 
+def _days(landed: DataFrame) -> list[str]:
+    """The run dates of a landed table, one value per calendar day."""
+    return sorted(r["dt"] for r in landed.select("dt").distinct().collect())
+
+
 def usage_destinations(root: str, table: str) -> list[str]:
     """The two destinations every usage table is published to."""
     return [lake.table_dir(f"{root}/local", lake.USAGE, table),
@@ -66,22 +71,25 @@ def usage_destinations(root: str, table: str) -> list[str]:
 
 
 def hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None) -> DataFrame:
-    """Hot tracks per date, published to both destinations, read back from the first."""
+    """Hot tracks per date, published to both destinations; returned by score, highest first."""
     root = out_root or lake.new_lake(spark, "hot-tracks")
-    table = metrics.hot_tracks(formatted_chart(spark, lake_dir), formatted_catalog(spark, lake_dir))
+    table = metrics.hot_track_rows(formatted_chart(spark, lake_dir), formatted_catalog(spark, lake_dir))
     dests = usage_destinations(root, "hot_tracks")
-    lake.publish(table, dests)
-    return lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.HOT_TRACK_COLUMNS, "dt")
+    days = [set(_days(t(spark, lake_dir))) for t in (tables.chart_tracks, tables.catalog_tracks)]
+    lake.publish(table, dests, sorted(days[0] & days[1]))
+    return (lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.HOT_TRACK_COLUMNS, "dt")
+            .orderBy(*metrics.hot_order(), "dt"))
 
 
 def artist_track_count_metrics(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                                as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Artist track counts per date, computed once and published to both destinations."""
+    """Artist track counts per date, published to both destinations; returned by count, highest first."""
     root = out_root or lake.new_lake(spark, "artist-counts")
-    table = metrics.artist_track_counts(formatted_catalog(spark, lake_dir, as_of), as_of)
+    table = metrics.artist_track_count_rows(formatted_catalog(spark, lake_dir, as_of), as_of)
     dests = usage_destinations(root, "artist_track_count_metrics")
-    lake.publish(table, dests)
-    return lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
+    lake.publish(table, dests, _days(tables.catalog_tracks(spark, lake_dir)))
+    return (lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
+            .orderBy(*metrics.artist_order(), "dt"))
 
 
 def hot_tracks_top_k_by_day(spark: SparkSession, lake_dir: str, k: int = 100) -> DataFrame:

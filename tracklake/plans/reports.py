@@ -140,7 +140,7 @@ def reconcile_layers(chart_raw: DataFrame, catalog_raw: DataFrame, chart_formatt
 
 def check_reconciliation(report: DataFrame) -> None:
     """Raise when any date of a reconciliation report is not ok."""
-    bad = report.where(~F.col("ok")).select("dt").limit(20).collect()
+    bad = report.where(~F.col("ok")).select("dt").orderBy("dt").collect()
     if bad:
         raise ReconciliationError("layer counts disagree on " + ", ".join(r["dt"] for r in bad))
 

@@ -18,11 +18,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "tracklake",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """A session for running the jobs locally or on a cluster master."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
