@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses")
+TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses", "recording_isrcs")
 
 
 def duck(lake_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
+        if not Path(f"{lake_dir}/{t}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{lake_dir}/{t}.parquet')")
     return con
 

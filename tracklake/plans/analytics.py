@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.columns import first_artist, match_key
-from tracklake.operators import approx, graph, model
+from tracklake.operators import approx, forecast, graph, model, snapshots
 from tracklake.plans.daily import chart_snapshot, cross_feed_matches
 from tracklake.sources import lake, tables
 
@@ -73,3 +73,17 @@ def learned_title_matching(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     return learned_matches(chart_snapshot(spark, lake_dir), catalog_snapshot(spark, lake_dir),
                            tables.catalog_tracks(spark, lake_dir))
+
+
+def chart_presence_forecast(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For each catalog song, the probability of being on the newest chart, from earlier run dates alone."""
+    chart, catalog = tables.chart_tracks(spark, lake_dir), tables.catalog_tracks(spark, lake_dir)
+    target = chart.agg(F.max("dt")).first()[0] or ""
+    keys = [match_key("name").alias("track_key")]
+    songs = (catalog.where(F.col("dt") < target)
+             .select(*keys, match_key(first_artist("name")).alias("artist_key"), "popularity")
+             .where(F.col("track_key").isNotNull() & F.col("artist_key").isNotNull())
+             .groupBy("track_key", "artist_key").agg(F.avg("popularity").alias("popularity")))
+    entries = snapshots.daily_snapshot(chart.where(F.col("dt") < target)).select(
+        "dt", *keys, match_key(F.col("artist.name")).alias("artist_key"))
+    return forecast.chart_presence(songs, entries, target)

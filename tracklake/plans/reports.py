@@ -39,6 +39,13 @@ def match_rate_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.match_rate(chart, catalog)
 
 
+def name_match_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per date, precision and recall of the name match, judged by shared recording identifiers."""
+    chart = quality.chart_keyed(chart_snapshot(spark, lake_dir))
+    catalog = quality.catalog_keyed(catalog_snapshot(spark, lake_dir))
+    return quality.name_match_quality(chart, catalog, tables.recording_isrcs(spark, lake_dir))
+
+
 def artist_name_variants(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Artist ids spelled more than one way, over every landed record."""
     return quality.artist_name_variants(tables.catalog_tracks(spark, lake_dir))

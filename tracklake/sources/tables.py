@@ -1,7 +1,8 @@
-"""Readers of the four tables of a music lake directory.
+"""Readers of the tables of a music lake directory.
 
 A lake directory holds ``chart_tracks``, ``catalog_tracks``,
-``chart_responses`` and ``catalog_responses`` as Parquet.  Readers return
+``chart_responses`` and ``catalog_responses`` as Parquet, and for the match
+quality ``recording_isrcs``.  Readers return
 lazy DataFrames: Catalyst prunes unused columns and pushes filters into
 the scan, so callers select what they need and nothing more is read.
 """
@@ -14,6 +15,7 @@ CHART_TRACKS = "chart_tracks"
 CATALOG_TRACKS = "catalog_tracks"
 CHART_RESPONSES = "chart_responses"
 CATALOG_RESPONSES = "catalog_responses"
+RECORDING_ISRCS = "recording_isrcs"
 
 
 def table_path(lake_dir: str, name: str) -> str:
@@ -39,3 +41,7 @@ def chart_responses(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def catalog_responses(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_table(spark, lake_dir, CATALOG_RESPONSES)
+
+
+def recording_isrcs(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return read_table(spark, lake_dir, RECORDING_ISRCS)
