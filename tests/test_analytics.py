@@ -176,11 +176,12 @@ def test_learned_matching_keeps_every_exact_pair(spark, sf001):
     assert exact == daily.cross_feed_matches(spark, sf001).count()
 
 
-def test_forecast_ranks_charted_songs_above_others(spark):
-    from conftest import data_root
+def test_forecast_ranks_charted_songs_above_others(spark, sf001):
+    from pathlib import Path
+
     from tracklake.plans.daily import chart_snapshot
 
-    lake = str(data_root() / "sf0.1")
+    lake = str(Path(sf001).parent / "sf0.1")
     got = [tuple(r) for r in analytics.chart_presence_forecast(spark, lake).collect()]
     chart = chart_snapshot(spark, lake)
     newest = chart.where(chart.dt == chart.agg({"dt": "max"}).first()[0])
@@ -188,6 +189,5 @@ def test_forecast_ranks_charted_songs_above_others(spark):
     hit = np.array([p for t, a, p in got if (t, a) in on_chart])
     miss = np.sort([p for t, a, p in got if (t, a) not in on_chart])
     below = np.searchsorted(miss, hit) + np.searchsorted(miss, hit, side="right")
-    print("ranked right", below.mean() / 2 / len(miss), len(hit), len(miss))
     assert all(0 <= p <= 1 for _, _, p in got) and len(hit) >= 30
     assert below.mean() / 2 / len(miss) >= 0.75
