@@ -1,4 +1,4 @@
-"""Lake maintenance jobs: raw round trips, date rewrites and the track dimension."""
+"""Lake maintenance jobs: raw round trips, date rewrites, the track dimension and market history."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import dimension, formats
+from tracklake.operators import dimension, formats, markets
 from tracklake.plans.daily import DEFAULT_AS_OF, catalog_snapshot, chart_snapshot
 from tracklake.schemas import CATALOG_RECORD
 from tracklake.sources import keyed, lake, tables
@@ -52,3 +52,29 @@ def catalog_track_dimension_upsert(spark: SparkSession, lake_dir: str, out_root:
     """One row per catalog track id, merged into a persistent keyed table."""
     root = out_root or lake.new_lake(spark, "track-dimension")
     return merge_track_dimension(spark, tables.catalog_tracks(spark, lake_dir), f"{root}/dimension/tracks")
+
+
+def add_to_market_history(spark: SparkSession, observed: DataFrame, path: str, run_date: str) -> None:
+    """Make *observed*, the markets of one date, the newest date of the history at *path*.
+
+    Only that date's changes are written, so running it again changes nothing.
+    An older date needs the later ones to be run again after it.
+    """
+    earlier = lake.read_dated(spark, path, schema=markets.CHANGES).where(F.col("dt") < run_date)
+    changes = markets.market_changes(observed, earlier)
+    changes.drop("dt").write.mode("overwrite").parquet(lake.date_dir(path, run_date))
+
+
+def market_availability_history(spark: SparkSession, lake_dir: str, out_root: str | None = None) -> DataFrame:
+    """Periods in which each catalog track's markets stayed the same, built date by date.
+
+    The observations are filed by date in one pass, so that each update reads
+    its own date and the changes before it.
+    """
+    root = out_root or lake.new_lake(spark, "markets")
+    filed = lake.table_dir(lake.new_lake(spark, "observed-markets"), lake.FORMATTED, "observed_markets")
+    lake.write_dated(markets.observed_markets(catalog_snapshot(spark, lake_dir)), filed, rebalance=True)
+    path = lake.table_dir(root, lake.USAGE, "market_changes")
+    for day in lake.written_dates(spark, filed):
+        add_to_market_history(spark, lake.read_date(spark, filed, day), path, day)
+    return markets.market_periods(lake.read_dated(spark, path, schema=markets.CHANGES))
