@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.columns import first_artist
-from tracklake.operators import history, matching, metrics, quality
+from tracklake.operators import drift, history, matching, metrics, quality
 from tracklake.operators.formats import format_catalog, format_chart
 from tracklake.plans.daily import DEFAULT_AS_OF, catalog_snapshot, chart_snapshot
-from tracklake.sources import lake, tables
+from tracklake.sources import lake, responses, tables
 
 
 def unmatched_chart_tracks(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -112,6 +112,12 @@ def late_capture_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     })
 
 
+def response_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every field and JSON type in the captured records, and where they depart from the landed tables."""
+    return drift.schema_drift(spark, {responses.CHART: tables.chart_responses(spark, lake_dir),
+                                      responses.CATALOG: tables.catalog_responses(spark, lake_dir)})
+
+
 class ReconciliationError(RuntimeError):
     """Layer row counts disagree for at least one run date."""
 
