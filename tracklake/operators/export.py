@@ -8,8 +8,10 @@ no file boundary can separate them.  Nothing is collected on the driver.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,3 +108,55 @@ def send_bulk(lines: DataFrame, transport_factory: Callable[[], Callable[[list[s
 
     lines.select("line").foreachPartition(send_partition)
     return sent.value
+
+
+#: Answers of a transport for one document, and what they make of it.
+BUSY = "busy"
+OUTCOMES = {"ok": "indexed", "refused": "refused"}
+SENT = "index_name string, dt string, document string, status string, attempts long"
+
+
+def _send_until_answered(lines: list[str], send: Callable[[list[str]], list[str]], pause: float,
+                         most: int) -> tuple[list[str], list[int]]:
+    """Status and number of attempts of each line; busy ones are sent again, together and in order."""
+    status, attempts = [""] * len(lines), [0] * len(lines)
+    left = list(range(len(lines)))
+    while left:
+        answers = send([lines[i] for i in left])
+        busy = []
+        for i, answer in zip(left, answers, strict=True):
+            attempts[i] += 1
+            if answer == BUSY:
+                busy.append(i)
+            else:
+                status[i] = OUTCOMES[answer]
+        if busy:
+            if attempts[busy[0]] >= most:
+                raise TimeoutError(f"{len(busy)} documents still answered busy after {most} attempts")
+            time.sleep(pause)
+            pause = min(2 * pause, 60.0)
+        left = busy
+    return status, attempts
+
+
+def send_documents(docs: DataFrame, transport_factory: Callable[[], Callable[[list[str]], list[str]]],
+                   batch_size: int = 500, pause: float = 0.5, most: int = 20) -> DataFrame:
+    """Send index documents from the executors; one row for each with its outcome.
+
+    A transport takes a batch of bulk texts (action line and source line each)
+    and answers for each of them ``ok``, ``refused`` or ``busy``.  Busy ones are
+    sent again after a pause that doubles each time, before anything else; a
+    document still busy after *most* attempts fails the task, so none is lost.
+    Documents are sent whenever the result is computed, so write it before
+    using it.  A retried task sends its documents again.
+    """
+    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = transport_factory()
+        for batch in batches:
+            for lo in range(0, len(batch), batch_size):
+                part = batch.iloc[lo:lo + batch_size]
+                status, attempts = _send_until_answered(part["line"].tolist(), send, pause, most)
+                yield part.drop(columns="line").assign(status=status, attempts=attempts)
+
+    line = F.concat(action_line(F.col("index_name")), F.lit("\n"), F.col("document"))
+    return docs.select("index_name", "dt", "document", line.alias("line")).mapInPandas(send_partition, SENT)

@@ -166,6 +166,42 @@ def export_search_documents(spark: SparkSession, lake_dir: str, out_root: str |
     return usage_documents(spark, usage, as_of).select("index_name", "dt", "document")
 
 
+def send_search_documents(spark: SparkSession, lake_dir: str, transport_factory, out_root: str | None = None,
+                          as_of: _dt.datetime = DEFAULT_AS_OF, batch_size: int = 500, pause: float = 0.5) -> DataFrame:
+    """Send the documents of both usage tables and return each with its outcome.
+
+    See :func:`tracklake.operators.export.send_documents` for the transport.
+    Refused documents are kept in a table of their own (``index/refused``),
+    and document counts per usage table, date and outcome in ``index/status``.
+    Fails after trying both tables if either failed.
+    """
+    root = out_root or lake.new_lake(spark, "send")
+    outcomes, dates = f"{root}/index/outcomes", landed_dates(spark, lake_dir)
+    rows = []
+    for name, path in build_usage(spark, lake_dir, root, as_of).items():
+        try:
+            if isinstance(path, Exception):
+                raise path
+            if lake.written_dates(spark, path):
+                docs = export.index_documents(lake.read_dated(spark, path), name, as_of)
+                sent = export.send_documents(docs, transport_factory, batch_size, pause)
+                own = f"{outcomes}/index_name={name}"
+                sent.drop("index_name").write.mode("overwrite").parquet(own)
+                rows += [(r["dt"], name, r["status"], r["count"], None)
+                         for r in spark.read.parquet(own).groupBy("dt", "status").count().collect()]
+        except Exception as exc:  # one table's failure must not stop the other
+            rows += [(dt, name, "failed", 0, f"{type(exc).__name__}: {exc}") for dt in dates]
+    status = spark.createDataFrame(rows, STATUS_SCHEMA)
+    status.write.mode("overwrite").parquet(f"{root}/index/status")
+    written = {r["table_name"] for r in status.where(F.col("status") != "failed").select("table_name").distinct().collect()}
+    columns = ["index_name", "dt", "document", "status", "attempts"]
+    sent = (spark.read.option("basePath", outcomes).parquet(*[f"{outcomes}/index_name={n}" for n in sorted(written)])
+            .select(*columns) if written else spark.createDataFrame([], export.SENT))
+    sent.where(F.col("status") == "refused").write.mode("overwrite").parquet(f"{root}/index/refused")
+    raise_on_failure(status)
+    return sent
+
+
 def bulk_index_file(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                     as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Bulk request text of both usage tables, written per index and date by the executors."""
