@@ -8,7 +8,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses", "recording_isrcs")
+TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses", "recording_isrcs",
+          "backfill_pages")
 
 
 def duck(lake_dir: str) -> duckdb.DuckDBPyConnection:

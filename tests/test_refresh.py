@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from lakes import pages, write_lake
+from pyspark.sql import functions as F
+
+from lakes import catalog_rows, chart_rows, pages, write_lake
 from test_pages import chart_body
-from tracklake.plans import landing, refresh
+from tracklake.operators import markets
+from tracklake.plans import daily, landing, maintenance, refresh
 from tracklake.sources import lake
 
 T0 = dt.datetime(2025, 3, 3, 4, 0, tzinfo=dt.timezone.utc)
@@ -81,3 +84,51 @@ def test_land_catalog_capture_keeps_window_pages(spark, tmp_path):
     assert sorted((r["dt"], r["page_offset"], r["item_index"], r["id"]) for r in out) == [
         ("20250303", 0, 0, "t1"), ("20250303", 0, 1, "t2"), ("20250303", 50, 0, "t3"),
         ("20250304", 0, 0, "t9")]
+
+
+def test_backfill_equals_a_lake_made_from_all_pages(spark, tmp_path):
+    src, later = make_lake(spark, tmp_path), T0 + dt.timedelta(days=2)
+    # The first date gets a newer chart capture without records, the second its first chart capture.
+    late = [(7, 0, 500, later, "20250303", '{"error": 8}'),
+            (8, 0, 500, later, "20250304", chart_body([{"name": "New", "artist": {"name": "Di"}}]))]
+    pages(spark, late).withColumn("feed", F.lit("chart")).write.parquet(f"{src}/backfill_pages.parquet")
+    root, fresh = str(tmp_path / "lake"), str(tmp_path / "fresh")
+    got = {tuple(r) for r in refresh.backfill_run_dates(spark, src, root).collect()}
+    everything = spark.read.parquet(f"{src}/chart_responses.parquet").unionByName(pages(spark, late))
+    catalog = spark.read.parquet(f"{src}/catalog_responses.parquet")
+    anew = refresh.refresh(spark, everything, catalog, fresh, ["20250303", "20250304"]).drop("had_records")
+    assert got == {(*r, True) for r in anew.collect()}
+    assert snapshot_of(spark, root) == snapshot_of(spark, fresh)
+    assert ("raw", "top_tracks", "20250303", 0, True) in got and ("index", "hot_tracks", "20250303", 0, True) in got
+    assert ("usage", "hot_tracks", "20250304", 1, True) in got
+
+
+def test_daily_jobs_for_one_run_date(spark, tmp_path):
+    days = ["20250303", "20250304"]
+    def rows(build, record):
+        return build(spark, [record], day=days[0]).unionByName(build(spark, [record], capture_id=9, day=days[1]))
+
+    src = write_lake(tmp_path, rows(chart_rows, {"name": "Song", "artist": {"name": "Ana"}}),
+                     rows(catalog_rows, {"id": "t", "name": "Song", "artists": [{"id": "a", "name": "Ana"}]}))
+    for job in (daily.format_chart_tracks, daily.format_catalog_tracks, daily.hot_tracks, daily.artist_track_count_metrics):
+        root = str(tmp_path / job.__name__)
+        one = job(spark, src, root, run_date=days[1]).collect()
+        assert [r["dt"] for r in one] == [days[1]]
+        job(spark, src, root, run_date=days[0])
+        assert [r["dt"] for r in job(spark, src, root, run_date="20250305").collect()] == []
+        assert sorted(map(repr, job(spark, src, root).collect())) == sorted(map(repr, job(spark, src).collect()))
+
+
+def test_newest_date_can_run_again_in_the_market_history(spark, tmp_path):
+    path = str(tmp_path / "history")
+    def observed(day, **codes):
+        return spark.createDataFrame([(t, c, day) for t, c in codes.items()], "track_id string, markets array<string>, dt string")
+
+    steps = [("20250303", observed("20250303", a=["DE", "US"], b=[])), ("20250304", observed("20250304", a=["DE", "US"])),
+             ("20250305", observed("20250305", a=["FR", "US"], b=[])), ("20250305", observed("20250305", a=["FR", "US"], b=[]))]
+    for day, markets_of_day in steps:
+        maintenance.add_to_market_history(spark, markets_of_day, path, day)
+    got = markets.market_periods(lake.read_dated(spark, path)).orderBy("track_id", "valid_from").collect()
+    assert [tuple(r) for r in got] == [
+        ("a", "20250303", "20250305", ["DE", "US"], ["DE", "US"], []), ("a", "20250305", None, ["FR", "US"], ["FR"], ["DE"]),
+        ("b", "20250303", None, [], [], [])]

@@ -2,7 +2,8 @@
 
 Each job takes a session and the directory holding the landed tables,
 builds one lazy plan and, where the job's output is a lake table,
-writes it per date before returning what was written.
+writes it per date before returning what was written.  Given a *run_date*
+(``yyyyMMdd``), the writing jobs read, write and return that date alone.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.operators import formats, metrics, snapshots
 from tracklake.sources import lake, tables
@@ -19,44 +21,56 @@ from tracklake.sources import lake, tables
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-def chart_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
+def _on(df: DataFrame, run_date: str | None) -> DataFrame:
+    return df if run_date is None else df.where(F.col("dt") == run_date)
+
+
+def chart_snapshot(spark: SparkSession, lake_dir: str, run_date: str | None = None) -> DataFrame:
     """Each date's chart capture that counts, all landed columns."""
-    return snapshots.daily_snapshot(tables.chart_tracks(spark, lake_dir))
+    return snapshots.daily_snapshot(_on(tables.chart_tracks(spark, lake_dir), run_date))
 
 
-def catalog_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
+def catalog_snapshot(spark: SparkSession, lake_dir: str, run_date: str | None = None) -> DataFrame:
     """Each date's catalog capture that counts, all landed columns."""
-    return snapshots.daily_snapshot(tables.catalog_tracks(spark, lake_dir))
+    return snapshots.daily_snapshot(_on(tables.catalog_tracks(spark, lake_dir), run_date))
 
 
 def formatted_chart(spark: SparkSession, lake_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-                    keep: tuple[str, ...] = ("dt",)) -> DataFrame:
-    return formats.format_chart(chart_snapshot(spark, lake_dir), as_of, keep)
+                    keep: tuple[str, ...] = ("dt",), run_date: str | None = None) -> DataFrame:
+    return formats.format_chart(chart_snapshot(spark, lake_dir, run_date), as_of, keep)
 
 
 def formatted_catalog(spark: SparkSession, lake_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-                      keep: tuple[str, ...] = ("dt",)) -> DataFrame:
-    return formats.format_catalog(catalog_snapshot(spark, lake_dir), as_of, keep)
+                      keep: tuple[str, ...] = ("dt",), run_date: str | None = None) -> DataFrame:
+    return formats.format_catalog(catalog_snapshot(spark, lake_dir, run_date), as_of, keep)
+
+
+def _write(spark: SparkSession, table: DataFrame, path: str, run_date: str | None) -> None:
+    """Write all dates of *table*, or make it the content of one date, also without rows."""
+    if run_date is None:
+        lake.write_dated(table, path)
+    else:
+        lake.publish(table, [path], [run_date])
 
 
 def format_chart_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
-                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: _dt.datetime = DEFAULT_AS_OF, run_date: str | None = None) -> DataFrame:
     """Formatted chart table: written per date as Parquet, then read back."""
     root = out_root or lake.new_lake(spark, "format-chart")
     path = lake.table_dir(root, lake.FORMATTED, "top_tracks")
-    table = formatted_chart(spark, lake_dir, as_of)
-    lake.write_dated(table, path)
-    return lake.read_dated(spark, path, schema=table.schema).select(*formats.CHART_COLUMNS, "dt")
+    table = formatted_chart(spark, lake_dir, as_of, run_date=run_date)
+    _write(spark, table, path, run_date)
+    return _on(lake.read_dated(spark, path, schema=table.schema), run_date).select(*formats.CHART_COLUMNS, "dt")
 
 
 def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
-                          as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                          as_of: _dt.datetime = DEFAULT_AS_OF, run_date: str | None = None) -> DataFrame:
     """Formatted catalog table: written per date as Parquet, then read back."""
     root = out_root or lake.new_lake(spark, "format-catalog")
     path = lake.table_dir(root, lake.FORMATTED, "track_lists")
-    table = formatted_catalog(spark, lake_dir, as_of)
-    lake.write_dated(table, path)
-    return lake.read_dated(spark, path, schema=table.schema).select(*formats.CATALOG_COLUMNS, "dt")
+    table = formatted_catalog(spark, lake_dir, as_of, run_date=run_date)
+    _write(spark, table, path, run_date)
+    return _on(lake.read_dated(spark, path, schema=table.schema), run_date).select(*formats.CATALOG_COLUMNS, "dt")
 
 
 def _days(landed: DataFrame) -> list[str]:
@@ -70,25 +84,26 @@ def usage_destinations(root: str, table: str) -> list[str]:
             lake.table_dir(f"{root}/remote", lake.USAGE, table)]
 
 
-def hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None) -> DataFrame:
+def hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None, run_date: str | None = None) -> DataFrame:
     """Hot tracks per date, published to both destinations; returned by score, highest first."""
     root = out_root or lake.new_lake(spark, "hot-tracks")
-    table = metrics.hot_track_rows(formatted_chart(spark, lake_dir), formatted_catalog(spark, lake_dir))
+    table = metrics.hot_track_rows(formatted_chart(spark, lake_dir, run_date=run_date),
+                                   formatted_catalog(spark, lake_dir, run_date=run_date))
     dests = usage_destinations(root, "hot_tracks")
-    days = [set(_days(t(spark, lake_dir))) for t in (tables.chart_tracks, tables.catalog_tracks)]
+    days = [set(_days(_on(t(spark, lake_dir), run_date))) for t in (tables.chart_tracks, tables.catalog_tracks)]
     lake.publish(table, dests, sorted(days[0] & days[1]))
-    return (lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.HOT_TRACK_COLUMNS, "dt")
+    return (_on(lake.read_dated(spark, dests[0], schema=table.schema), run_date).select(*metrics.HOT_TRACK_COLUMNS, "dt")
             .orderBy(*metrics.hot_order(), "dt"))
 
 
 def artist_track_count_metrics(spark: SparkSession, lake_dir: str, out_root: str | None = None,
-                               as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                               as_of: _dt.datetime = DEFAULT_AS_OF, run_date: str | None = None) -> DataFrame:
     """Artist track counts per date, published to both destinations; returned by count, highest first."""
     root = out_root or lake.new_lake(spark, "artist-counts")
-    table = metrics.artist_track_count_rows(formatted_catalog(spark, lake_dir, as_of), as_of)
+    table = metrics.artist_track_count_rows(formatted_catalog(spark, lake_dir, as_of, run_date=run_date), as_of)
     dests = usage_destinations(root, "artist_track_count_metrics")
-    lake.publish(table, dests, _days(tables.catalog_tracks(spark, lake_dir)))
-    return (lake.read_dated(spark, dests[0], schema=table.schema).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
+    lake.publish(table, dests, _days(_on(tables.catalog_tracks(spark, lake_dir), run_date)))
+    return (_on(lake.read_dated(spark, dests[0], schema=table.schema), run_date).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
             .orderBy(*metrics.artist_order(), "dt"))
 
 

@@ -3,8 +3,9 @@
 Each ``sql/<job>.sql`` file computes, over views named after the lake
 tables, what the job of the same name returns.  The text is written
 independently of the Spark code, so comparing the two checks the job.
-``{snapshots}`` in a file stands for the shared CTEs of ``_snapshots.sql``
-and ``{usage}`` for the usage tables and documents of ``_usage.sql``.
+``{snapshots}`` in a file stands for the shared CTEs of ``_snapshots.sql``,
+``{usage}`` for the usage tables and documents of ``_usage.sql`` and
+``{layers}`` for the layers made from captured pages of ``_layers.sql``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-SNAPSHOTS_MARKER = "{snapshots}"
-USAGE_MARKER = "{usage}"
+SHARED = ("snapshots", "usage", "layers")
 
 
 def reference_names() -> list[str]:
@@ -24,8 +24,7 @@ def reference_names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job *name*."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if SNAPSHOTS_MARKER in text:
-        text = text.replace(SNAPSHOTS_MARKER, (SQL_DIR / "_snapshots.sql").read_text())
-    if USAGE_MARKER in text:
-        text = text.replace(USAGE_MARKER, (SQL_DIR / "_usage.sql").read_text())
+    for name in SHARED:
+        if f"{{{name}}}" in text:
+            text = text.replace(f"{{{name}}}", (SQL_DIR / f"_{name}.sql").read_text())
     return text

@@ -5,8 +5,8 @@ writes only the dates it handles (dynamic partition overwrite), reading
 its input from the layer the previous step wrote, so a rerun, or a
 restart after a stop at any step, redoes the steps and leaves the same
 tables; other dates are never touched.  Steps run once for all the
-run's dates rather than once per date, so a backfill costs one job per
-step, not one per step and date.
+run's dates rather than once per date.  Jobs that run date after date first
+file the pages by date, so that each run reads only its own.
 """
 
 from __future__ import annotations
@@ -34,80 +34,86 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("dt", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("had_records", T.BooleanType()),
 ])
 
 
-
 def _on(df: DataFrame, dates: list[str]) -> DataFrame:
     return df.where(F.col("dt").isin(dates))
 
 
-def _rows(layer: str, table: str, counts: dict[str, int]) -> list[tuple]:
-    return [(layer, table, d, n) for d, n in sorted(counts.items()) if n > 0]
+def file_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """The same pages, written once to a folder per date, from which a run reads its date alone."""
+    path = lake.new_lake(spark, "pages")
+    lake.write_dated(pages, path, rebalance=True)
+    return lake.read_dated(spark, path, schema=pages.schema)
 
 
 def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFrame, root: str,
             dates: list[str], as_of: _dt.datetime = DEFAULT_AS_OF, transport_factory=None) -> DataFrame:
     """Take *dates* from captured pages through every layer under *root*.
 
-    Returns one row per (layer, table_name, dt) written with its row
-    count; the same rows are stored under ``<root>/runs``.  Row counts
-    come from one grouped count over each layer's written files.  A date
-    that yields no rows in a layer is emptied there, so nothing of an earlier
-    run stays.  With a *transport_factory*, documents are sent through it.
+    A table is written for each date for which its feeds have pages, also
+    with zero rows, so nothing of an earlier run stays.  Returns one row per
+    (layer, table_name, dt) written with its row count; ``had_records`` is
+    false where the pages of a feed that the table needs held no records.
+    The same rows are stored under ``<root>/runs``.  Row counts come from one
+    grouped count over each layer's written files.  With a
+    *transport_factory*, documents are sent through it.
     """
-    status: list[tuple] = []
     chart_pages, catalog_pages = _on(chart_pages, dates), _on(catalog_pages, dates)
+    paged = (chart_pages.select("dt", F.lit(responses.CHART).alias("feed"))
+             .unionByName(catalog_pages.select("dt", F.lit(responses.CATALOG).alias("feed"))).distinct().collect())
+    chart_days, catalog_days = (sorted(r["dt"] for r in paged if r["feed"] == feed)
+                                for feed in (responses.CHART, responses.CATALOG))
+    both = sorted(set(chart_days) & set(catalog_days))
 
     # Raw layer: unusable pages of both feeds to quarantine, then each date's capture as JSON.
     classified = [responses.classify_pages(p, feed).withColumn("feed", F.lit(feed))
                   for feed, p in [(responses.CHART, chart_pages), (responses.CATALOG, catalog_pages)]]
     lake.write_dated_counted(quarantined_pages(classified[0].unionByName(classified[1])),
                              lake.table_dir(root, lake.QUARANTINE, "responses"), dates)
-    raw_chart = lake.table_dir(root, lake.RAW, "top_tracks")
-    raw_catalog = lake.table_dir(root, lake.RAW, "track_lists")
-    chart_n = lake.write_dated_counted(landed_chart_records(chart_pages), raw_chart, dates, fmt="json",
-                                       ignoreNullFields="false", encoding="UTF-8")
-    catalog_n = lake.write_dated_counted(landed_catalog_records(catalog_pages), raw_catalog, dates, fmt="json",
-                                         ignoreNullFields="false", encoding="UTF-8")
-    status += _rows(lake.RAW, "top_tracks", chart_n) + _rows(lake.RAW, "track_lists", catalog_n)
-    chart_days = [d for d in dates if chart_n.get(d)]
-    catalog_days = [d for d in dates if catalog_n.get(d)]
-
-    # Formatted layer, read from the raw layer with declared schemas.
-    fmt_chart = lake.table_dir(root, lake.FORMATTED, "top_tracks")
-    fmt_catalog = lake.table_dir(root, lake.FORMATTED, "track_lists")
-    lake.clear_dates(spark, fmt_chart, sorted(set(dates) - set(chart_days)))
-    lake.clear_dates(spark, fmt_catalog, sorted(set(dates) - set(catalog_days)))
-    if chart_days:
-        landed = _on(lake.read_raw(spark, raw_chart, RAW_CHART, multiline=False), chart_days)
-        n = lake.write_dated_counted(formats.format_chart(landed, as_of), fmt_chart, chart_days)
-        status += _rows(lake.FORMATTED, "top_tracks", n)
-    if catalog_days:
-        landed = _on(lake.read_raw(spark, raw_catalog, RAW_CATALOG, multiline=False), catalog_days)
-        n = lake.write_dated_counted(formats.format_catalog(landed, as_of), fmt_catalog, catalog_days)
-        status += _rows(lake.FORMATTED, "track_lists", n)
+    feeds = [
+        ("top_tracks", landed_chart_records(chart_pages), RAW_CHART, formats.format_chart, chart_days),
+        ("track_lists", landed_catalog_records(catalog_pages), RAW_CATALOG, formats.format_catalog, catalog_days),
+    ]
+    status: list[tuple] = []
+    filled: dict[str, set[str]] = {}
+    formatted: dict[str, str] = {}
+    for name, records, schema, to_table, days in feeds:
+        raw = lake.table_dir(root, lake.RAW, name)
+        n = lake.write_dated_counted(records, raw, dates, fmt="json", ignoreNullFields="false", encoding="UTF-8")
+        lake.ensure_dates(spark, schema, raw, days, fmt="json")
+        filled[name] = {d for d in days if n[d]}
+        status += [(lake.RAW, name, d, n[d], d in filled[name]) for d in days]
+
+        # Formatted layer, read from the raw layer with the declared schema.
+        formatted[name] = lake.table_dir(root, lake.FORMATTED, name)
+        lake.clear_dates(spark, formatted[name], sorted(set(dates) - set(days)))
+        if days:
+            table = to_table(_on(lake.read_raw(spark, raw, schema, multiline=False), days), as_of)
+            n = lake.write_dated_counted(table, formatted[name], days)
+            lake.ensure_dates(spark, table.schema, formatted[name], days)
+            status += [(lake.FORMATTED, name, d, n[d], d in filled[name]) for d in days]
 
     # Usage layer: artist metrics need the catalog, hot tracks both feeds.
+    wanted = {ARTIST_METRICS: (catalog_days, filled["track_lists"]),
+              HOT_TRACKS: (both, filled["track_lists"] & filled["top_tracks"])}
     usage = {}
-    both = sorted(set(chart_days) & set(catalog_days))
-    for name, days in ((ARTIST_METRICS, catalog_days), (HOT_TRACKS, both)):
-        for path in usage_destinations(root, name):
+    for name, (days, with_records) in wanted.items():
+        dests = usage_destinations(root, name)
+        for path in dests:
             lake.clear_dates(spark, path, sorted(set(dates) - set(days)))
-            if lake.written_dates(spark, path):
-                usage.setdefault(name, path)
-    if catalog_days:
-        catalog = _on(lake.read_dated(spark, fmt_catalog), catalog_days)
-        dests = usage_destinations(root, ARTIST_METRICS)
-        n = lake.publish(metrics.artist_track_count_rows(catalog, as_of), dests, catalog_days)
-        status += [(lake.USAGE, ARTIST_METRICS, d, n.get(d, 0)) for d in catalog_days]
-        usage[ARTIST_METRICS] = dests[0]
-        if both:
-            chart = _on(lake.read_dated(spark, fmt_chart), both)
-            dests = usage_destinations(root, HOT_TRACKS)
-            n = lake.publish(metrics.hot_track_rows(chart, _on(catalog, both)), dests, both)
-            status += [(lake.USAGE, HOT_TRACKS, d, n.get(d, 0)) for d in both]
-            usage[HOT_TRACKS] = dests[0]
+        if days:
+            catalog = _on(lake.read_dated(spark, formatted["track_lists"]), days)
+            if name == ARTIST_METRICS:
+                table = metrics.artist_track_count_rows(catalog, as_of)
+            else:
+                table = metrics.hot_track_rows(_on(lake.read_dated(spark, formatted["top_tracks"]), days), catalog)
+            n = lake.publish(table, dests, days)
+            status += [(lake.USAGE, name, d, n[d], d in with_records) for d in days]
+        if lake.written_dates(spark, dests[0]):
+            usage[name] = dests[0]
 
     # Index layer: bulk documents per usage table.
     if usage:
@@ -115,7 +121,9 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
                                       transport_factory=transport_factory)
         raise_on_failure(export_status)
         for r in export_status.where(F.col("status") == "ok").collect():
-            status.append((lake.INDEX, r["table_name"], r["dt"], int(r["docs"])))
+            days, with_records = wanted[r["table_name"]]
+            if r["dt"] in days:
+                status.append((lake.INDEX, r["table_name"], r["dt"], int(r["docs"]), r["dt"] in with_records))
 
     report = spark.createDataFrame(status, STATUS_SCHEMA)
     lake.write_dated_counted(report, f"{root}/runs", dates)
@@ -140,14 +148,39 @@ def daily_lake_refresh(spark: SparkSession, lake_dir: str, out_root: str | None
     """Refresh every run date of the captured responses, one run per date.
 
     Each run takes one date through every layer with the same *as_of*,
-    as a daily schedule would; the per-step report of all runs is
-    returned.  (``refresh`` with several dates does a backfill in one
-    pass per step.)
+    as a daily schedule would.  Returns the report of all runs, without the
+    tables whose pages held no records.
     """
     root = out_root or lake.new_lake(spark, "lake")
-    chart_pages = tables.chart_responses(spark, lake_dir)
-    catalog_pages = tables.catalog_responses(spark, lake_dir)
+    chart_pages = file_pages(spark, tables.chart_responses(spark, lake_dir))
+    catalog_pages = file_pages(spark, tables.catalog_responses(spark, lake_dir))
     for day in response_dates(chart_pages, catalog_pages):
         refresh(spark, chart_pages, catalog_pages, root, [day], as_of)
-    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).select(
+    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).where("had_records").select(
         "layer", "table_name", "dt", "row_count")
+
+
+def backfill_run_dates(spark: SparkSession, lake_dir: str, out_root: str | None = None,
+                       as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run dates again for which pages were collected later, and report what the lake then holds.
+
+    The lake is first made from the responses captured in time.  Each date of
+    ``backfill_pages`` is then run again, from its pages of all three tables;
+    other dates stay untouched.  The result equals a lake made from all pages
+    at once, and running a date twice changes nothing.  Tables of a date
+    whose newest capture holds no records are reported with zero rows.
+    """
+    root = out_root or lake.new_lake(spark, "backfill")
+    daily_lake_refresh(spark, lake_dir, root, as_of)
+    late = tables.backfill_pages(spark, lake_dir)
+    days = sorted(r["dt"] for r in late.select("dt").distinct().collect())
+
+    def all_pages(in_time: DataFrame, feed: str) -> DataFrame:
+        return file_pages(spark, _on(in_time, days).unionByName(late.where(F.col("feed") == feed).drop("feed")))
+
+    chart_pages = all_pages(tables.chart_responses(spark, lake_dir), responses.CHART)
+    catalog_pages = all_pages(tables.catalog_responses(spark, lake_dir), responses.CATALOG)
+    for day in days:
+        refresh(spark, chart_pages, catalog_pages, root, [day], as_of)
+    return lake.read_dated(spark, f"{root}/runs", schema=STATUS_SCHEMA).select(
+        "layer", "table_name", "dt", "row_count", F.col("dt").isin(days).alias("rebuilt"))

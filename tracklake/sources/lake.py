@@ -219,7 +219,8 @@ def written_batches(spark: SparkSession, path: str) -> list[int]:
                   if s.isDirectory() and s.getPath().getName().startswith("batch="))
 
 
-def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: list[str] | None) -> None:
+def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: list[str] | None,
+                 fmt: str = "parquet") -> None:
     """Give every date of *dates* a folder, writing zero rows where none was written.
 
     A date whose inputs exist but yield no rows must still read as an
@@ -229,7 +230,7 @@ def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: li
         return
     present = set(written_dates(spark, path))
     for dt in sorted(set(dates) - present):
-        write_empty_date(spark, schema, path, dt)
+        write_empty_date(spark, schema, path, dt, fmt)
 
 
 def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = None) -> dict[str, int]:

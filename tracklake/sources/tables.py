@@ -1,8 +1,8 @@
 """Readers of the tables of a music lake directory.
 
 A lake directory holds ``chart_tracks``, ``catalog_tracks``,
-``chart_responses`` and ``catalog_responses`` as Parquet, and for the match
-quality ``recording_isrcs``.  Readers return
+``chart_responses`` and ``catalog_responses`` as Parquet, for the match
+quality ``recording_isrcs``, and for backfills ``backfill_pages``.  Readers return
 lazy DataFrames: Catalyst prunes unused columns and pushes filters into
 the scan, so callers select what they need and nothing more is read.
 """
@@ -16,6 +16,7 @@ CATALOG_TRACKS = "catalog_tracks"
 CHART_RESPONSES = "chart_responses"
 CATALOG_RESPONSES = "catalog_responses"
 RECORDING_ISRCS = "recording_isrcs"
+BACKFILL_PAGES = "backfill_pages"
 
 
 def table_path(lake_dir: str, name: str) -> str:
@@ -45,3 +46,7 @@ def catalog_responses(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def recording_isrcs(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_table(spark, lake_dir, RECORDING_ISRCS)
+
+
+def backfill_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return read_table(spark, lake_dir, BACKFILL_PAGES)
