@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
 
 from tracklake.llm import language_model, quality_model, quality_rules, toxicity
+from tracklake.llm.labelled import labelled_sample
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,12 @@ def test_rules_and_counts(documents):
     got = {r.doc_id: (*r.c, r.kept) for r in rows.collect()}
     assert got[2][2] == 6 and not got[2][-1] and got[1][-1] and got[3] == (0, 0, 0, 0, 0, True)
     assert got[4][:5] == (12, 12, 0, 1, 12)
+
+
+def test_sampled_labels_are_the_same_each_time(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "string(id) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    first, again = ({r.text for r in labelled_sample(docs, part, "quality", 100).collect()}
+                    for part in (labels, labels.repartition(7)))
+    assert first == again and len(first) == 100
+    assert all(zlib.crc32(t.encode()) % 5 for t in first)
