@@ -72,6 +72,17 @@ def test_language_scores_against_counts(spark, monkeypatch):
     assert [(r.n_known, r.unigram_score, r.score) for r in scored.collect()] == [(0, 0.0, 0.0)]
 
 
+def test_context_tells_frequent_words_apart(spark):
+    common, chain = [f"c{i}" for i in range(16)], [f"xa{i}" for i in range(16)]
+    rng = random.Random(2)
+    texts = [(" ".join([*rng.choices(common, k=30), *chain]),) for _ in range(3000)]
+    model = language_model.train(spark.createDataFrame(texts, "text string").coalesce(1))
+    other = [chain[0], *chain[11:0:-1], *chain[12:]]  # begins and ends alike
+    docs = spark.createDataFrame([(1, " ".join(chain)), (2, " ".join(other))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, model).collect()}
+    assert got[1] > got[2] + 4
+
+
 def test_rules_and_counts(documents):
     clean = "Plain words make a plain line, one after the other, until it ends."
     docs = documents([(1, clean), (2, "a# b$ c% d& e* f|"), (3, None), (4, "x y z v w\nx y z v w\n\n\nx y")])
