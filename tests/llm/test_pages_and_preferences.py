@@ -14,6 +14,11 @@ def test_layout_of_lists_tables_and_hidden_parts():
     assert [visible_text(h) for h in (None, "", "<p>", "a < b", "<div>" * 5000 + "deep")] == ["", "", "", "a < b", "deep"]
 
 
+def test_stray_quotes_leave_the_text_visible():
+    assert visible_text("""<p class="a"">Hello <a href="x">link</a> and <b id="y">more</b>""") == "Hello link and more"
+    assert visible_text("""<a title='it's'>one</a> <a title='x > y' href = "a>b">two</a> <i id=a="b>three</i> "four\"""") == 'one two three "four"'
+
+
 def test_shared_turns_become_the_prompt(spark):
     q, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
     turns = "array<struct<role:string,text:string>>"
