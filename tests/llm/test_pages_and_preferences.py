@@ -19,6 +19,13 @@ def test_stray_quotes_leave_the_text_visible():
     assert visible_text("""<a title='it's'>one</a> <a title='x > y' href = "a>b">two</a> <i id=a="b>three</i> "four\"""") == 'one two three "four"'
 
 
+def test_cells_outside_their_place_are_kept():
+    assert visible_text("<table><form><tr><td>x<td>y</tr><tr><td>long<td>z</tr></form></table>") == "x     y\nlong  z"
+    assert visible_text("<div>a<td>x</td>b</div>") == "a\nx\nb"
+    assert visible_text("<body>a<td>x</td>b<ul><li>c<td>d</td></ul>") == "a\nx\nb\n\n- c\n  d"
+    assert visible_text("<table><tr><td><div>a<table><div><tr><td>b</div></table></div><td>c</table>") == "a\n\nb\nc"
+
+
 def test_shared_turns_become_the_prompt(spark):
     q, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
     turns = "array<struct<role:string,text:string>>"

@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import zip_longest
+from itertools import groupby, zip_longest
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,6 +37,8 @@ PLAIN = frozenset("""html body div section article aside header footer nav main
                      caption figcaption details summary legend center textarea option""".split())
 CELLS = frozenset(("td", "th"))
 BLOCKS = SPACED | PLAIN
+#: Elements that pass their rows on to the table around them.
+TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
 #: What a start tag closes, and the elements that it doesn't reach beyond.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -52,14 +54,17 @@ WIDEST_COLUMN = 40
 
 
 class _Element:
-    """An open element with the layouts of its children: text, blocks of (lines, spaced) and table rows."""
+    """An open element with the layouts of its children: text, blocks of (lines, spaced) and table rows.
+
+    Each row comes with the number of parts before it.
+    """
 
     __slots__ = ("tag", "hidden", "parts", "rows", "items")
 
     def __init__(self, tag: str, hidden: bool):
         self.tag, self.hidden = tag, hidden
         self.parts: list = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[tuple[int, list[list[str]]]] = []
         self.items = 0
 
 
@@ -106,28 +111,47 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
     return ["  ".join(t.ljust(w) for t, w in zip(row, widths)).rstrip() for row in texts if any(row)]
 
 
-def _close(element: _Element, parent: _Element) -> None:
-    """Lay out an element and hand the result to its parent."""
-    tag = element.tag
+def _with_rows(element: _Element) -> list:
+    """The parts of an element that is no table, with its rows laid out where they stand."""
+    out, at = [], 0
+    for place, rows in groupby(element.rows, key=lambda x: x[0]):
+        out += [*element.parts[at:place], (_table([row for _, row in rows]), False)]
+        at = place
+    return out + element.parts[at:]
+
+
+def _in_table(above: list[_Element]) -> bool:
+    """Is a table nearer than a cell or caption?"""
+    return next((e.tag == "table" for e in reversed(above) if e.tag in CELLS or e.tag in ("table", "caption")), False)
+
+
+def _close(element: _Element, above: list[_Element]) -> None:
+    """Lay out an element and hand the result to its parent, the last of the elements *above* it."""
+    tag, parent = element.tag, above[-1]
     if element.hidden:
         return
+    if element.rows and (tag in CELLS or tag in BLOCKS - TABLE_PARTS):
+        if tag not in CELLS and tag != "caption" and _in_table(above):
+            parent.rows += [(len(parent.parts), row) for _, row in element.rows]
+        else:
+            element.parts = _with_rows(element)
     if tag in ("pre", "xmp", "textarea"):
         flat = "".join(p if isinstance(p, str) else "\n".join(["", *p[0], ""]) for p in element.parts)
         parent.parts.append(([s.rstrip() for s in flat.replace("\v", "\n").strip("\n").split("\n")] if flat.strip() else [], True))
     elif tag in CELLS:
-        parent.rows.append([_lines(element.parts)[0]])
+        parent.rows.append((len(parent.parts), [_lines(element.parts)[0]]))
     elif tag == "tr":
-        row = [cell for cells in element.rows for cell in cells]
+        row = [cell for _, cells in element.rows for cell in cells]
         rest = _lines(element.parts)
-        parent.rows += [row] if row else []
+        parent.rows += [(len(parent.parts), row)] if row else []
         if rest[0]:
             parent.parts.append(rest)
     elif tag in ("thead", "tbody", "tfoot"):
-        parent.rows += element.rows
+        parent.rows += [(len(parent.parts) + place, row) for place, row in element.rows]
         parent.parts += element.parts
     elif tag == "table":
         before = _lines(element.parts)[0]
-        parent.parts.append((before + _table(element.rows), True))
+        parent.parts.append((before + _table([row for _, row in element.rows]), True))
     elif tag == "li":
         parent.items += 1
         mark = f"{parent.items}. " if parent.tag == "ol" else "- "
@@ -137,8 +161,8 @@ def _close(element: _Element, parent: _Element) -> None:
         lines, spaced = _lines(element.parts)
         parent.parts.append((lines, spaced or tag in SPACED))
     else:
+        parent.rows += [(len(parent.parts) + place, row) for place, row in element.rows]
         parent.parts += element.parts
-        parent.rows += element.rows
 
 
 def _is_hidden(tag: str, attributes: str) -> bool:
@@ -161,7 +185,7 @@ def visible_text(html: str | None) -> str:
     def close_top() -> None:
         element = stack.pop()
         opened[element.tag] -= 1
-        _close(element, stack[-1])
+        _close(element, stack)
 
     def close(tags: set[str], barrier: set[str]) -> None:
         """Close the nearest open element of *tags*, with all inside it, unless an element of *barrier* is nearer."""
@@ -209,8 +233,7 @@ def visible_text(html: str | None) -> str:
             close_top()
     while len(stack) > 1:
         close_top()
-    lines = _lines(root.parts)[0] + _table(root.rows)
-    return "\n".join(lines).strip("\n")
+    return "\n".join(_lines(_with_rows(root))[0]).strip("\n")
 
 
 def page_text(html: Column | str) -> Column:
