@@ -32,3 +32,15 @@ def test_checksums_and_redaction(documents):
     assert secrets.find_secrets(["é " + token, "ghp_" + "Z" * 36]) == [[("checked", 2, 42)], []]
     docs = documents([(1, f"é {token}."), (2, "clean"), (3, None)])
     assert [r.text for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == ["é [checked].", "clean", None]
+
+
+def test_private_keys_are_hidden_with_their_body():
+    lines = ["MIIB" + "aB3/" * 15, "x+Y9" * 16, "Zk9w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole, cut = "\n".join([begin, *lines, end]), "\n".join([begin, *lines])
+    locked = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *lines])
+    texts = [f"é {whole}\nafter", cut, "word", f"{cut}\nplain words follow", whole.replace("\n", "\\n"), locked,
+             f"{begin} starts a key", f"{cut}\n{whole}"]
+    got = [secrets.redacted(t, s) for t, s in zip(texts, secrets.find_secrets(texts))]
+    key = "[private_key]"
+    assert got == [f"é {key}\nafter", key, "word", f"{key}\nplain words follow", key, key, f"{key} starts a key", f"{key}\n{key}"]

@@ -33,7 +33,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
 CHECKED = re.compile(rb"(?:gh[opusr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
-PRIVATE_KEY = re.compile(rb"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----")
+#: A key up to its end line; without one, the base64 lines that follow (a short one only as the last).
+PRIVATE_KEY = re.compile(rb"""
+    -----BEGIN\x20((?:[A-Z0-9]+\x20)*PRIVATE\x20KEY)-----
+    (?: (?:[^-]++ | (?!-----(?:BEGIN|END)\x20)-)*+ -----END\x20\1-----
+      | (?:(?:\s|\\[nr])*+ (?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+
+        (?:(?:[\s"'>]|\\[nr])*+ [A-Za-z0-9+/]{16,}+ =*+)++
+        (?:(?:\r?\n|\\n)[\x20\t"'>]*+ [A-Za-z0-9+/]++ =*+ (?=[\x20\t]*(?:[\r\n"'\\]|\Z)))?+
+    )?+""", re.VERBOSE)
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "checked", "private_key")
@@ -98,9 +105,11 @@ def find_secrets(texts: list[str | None]) -> list[list[tuple[str, int, int]]]:
     reached = dict.fromkeys(KEYWORDS, 0)
     # Latin-1 gives each byte one character, so the automaton's positions are byte positions.
     hits = [(end + 1 - size, kind) for end, (kind, size) in _keywords().iter(t.joined.decode("latin-1"))]
-    for start, kind in sorted(hits):
+    hits.sort()
+    ends = t.row_end[np.searchsorted(t.row_end, [start for start, _ in hits], side="right")].tolist() if hits else []
+    for (start, kind), end in zip(hits, ends):
         pattern, valid = RULES[kind]
-        if start >= reached[kind] and (m := pattern.match(t.raw, start)):
+        if start >= reached[kind] and (m := pattern.match(t.raw, start, end)):
             reached[kind] = m.end()
             if valid(m):
                 found.append((kind, start, m.end()))
