@@ -191,3 +191,16 @@ def test_forecast_ranks_charted_songs_above_others(spark, sf001):
     below = np.searchsorted(miss, hit) + np.searchsorted(miss, hit, side="right")
     assert all(0 <= p <= 1 for _, _, p in got) and len(hit) >= 30
     assert below.mean() / 2 / len(miss) >= 0.75
+
+
+def test_forecast_counts_the_outcomes_of_all_earlier_charts(spark):
+    from tracklake.operators.forecast import chart_presence
+
+    # Made-up songs: "a" charted on the first three of 14 dates, "b" on each, "c" never.
+    days = [f"2024-01-{d:02}" for d in range(1, 15)]
+    entries = spark.createDataFrame([(d, "a", "x") for d in days[:3]] + [(d, "b", "x") for d in days],
+                                    "dt string, track_key string, artist_key string")
+    songs = spark.createDataFrame([(t, "x", 50.0) for t in "abc"], "track_key string, artist_key string, popularity double")
+    got = {r.track_key: r.probability for r in chart_presence(songs, entries, "2024-01-15").collect()}
+    # "a" was out of the last five charts before charts 9 to 14, "b" in all five before charts 6 to 14.
+    assert got == {"a": pytest.approx(1 / 8), "b": pytest.approx(10 / 11), "c": pytest.approx(1 / 15)}

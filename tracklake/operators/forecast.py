@@ -1,8 +1,8 @@
 """Which songs will be on the next chart, learned from how earlier charts followed each other.
 
 A song's state before a chart is how many of the last few charts held it,
-whether it ever charted, and its popularity.  For each of the latest earlier
-charts, the songs are counted by the state they were in and by whether they
+whether it ever charted, and its popularity.  For each earlier chart but the
+first, the songs are counted by the state they were in and by whether they
 appeared; the share for a state is the forecast for a song in it now.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Charts that a state looks back on, and earlier charts to learn from.
-LOOK_BACK, LEARN_FROM = 5, 8
+#: Charts that a state looks back on.
+LOOK_BACK = 5
 
 
 def _state(at: Column) -> Column:
@@ -37,9 +37,11 @@ def chart_presence(songs: DataFrame, entries: DataFrame, target: str) -> DataFra
                .agg(F.collect_set(number).alias("charted")))
     known = songs.join(charted, keys, "left").withColumn(
         "charted", F.coalesce("charted", F.array().cast("array<int>")))
-    past = F.explode(F.array(*[F.lit(i) for i in range(max(2, len(days) - LEARN_FROM + 1), len(days) + 1)]).cast("array<int>"))
-    shares = (known.select("charted", "popularity", past.alias("at"))
-              .select(_state(F.col("at")).alias("state"), F.array_contains("charted", F.col("at")).alias("hit"))
-              .groupBy("state").agg(((F.count_if("hit") + 1) / (F.count(F.lit(1)) + 2)).alias("share")))
+    # A song that never charted is in one state before all charts, so one row stands for all of them.
+    never, last = F.size("charted") == 0, F.lit(len(days))
+    past = F.explode(F.when(never, F.array(last)).otherwise(F.sequence(F.lit(2), last)))
+    shares = (known.where(last >= 2).select("charted", "popularity", F.when(never, last - 1).otherwise(1).alias("times"), past.alias("at"))
+              .select(_state(F.col("at")).alias("state"), F.array_contains("charted", F.col("at")).alias("hit"), "times")
+              .groupBy("state").agg(((F.count_if("hit") + 1) / (F.sum("times") + 2)).alias("share")))
     now = known.select(*keys, _state(F.lit(len(days) + 1)).alias("state"))
     return now.join(shares, "state", "left").select(*keys, F.coalesce("share", F.lit(0.5)).alias("probability"))
