@@ -22,6 +22,7 @@ from tracklake.llm import (
     secrets,
     simhash,
     toxicity,
+    vector_duplicates,
 )
 from tracklake.llm.labelled import fold
 from tracklake.sources.tables import read_table
@@ -121,3 +122,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each web page."""
     return read_table(spark, folder, "pages").select("page_id", "url", html_layout.page_text("html").alias("text"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates each vector has, its group, and whether it stays as the group's first."""
+    found = vector_duplicates.duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
