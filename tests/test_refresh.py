@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -132,3 +133,30 @@ def test_newest_date_can_run_again_in_the_market_history(spark, tmp_path):
     assert [tuple(r) for r in got] == [
         ("a", "20250303", "20250305", ["DE", "US"], ["DE", "US"], []), ("a", "20250305", None, ["FR", "US"], ["FR"], ["DE"]),
         ("b", "20250303", None, [], [], [])]
+
+
+def test_other_dates_add_nothing_to_the_cost_of_a_run(spark, tmp_path):
+    """A run of one date makes the same calls and Spark jobs in a lake of few dates and of many."""
+    src = make_lake(spark, tmp_path)
+    client, jobs = spark.sparkContext._gateway._gateway_client, spark.sparkContext._jsc.sc().dagScheduler().nextJobId
+    send, sent = client.send_command, []
+
+    def cost(root: str) -> tuple[int, int]:
+        before = jobs()
+        client.send_command = lambda command, *args, **kwargs: (sent.append(command), send(command, *args, **kwargs))[1]
+        try:
+            sent.clear()
+            refresh.run_day(spark, src, root, "20250303")
+            return sum(not c.startswith("m\n") for c in sent), jobs() - before  # without releases of memory
+        finally:
+            client.send_command = send
+
+    root = tmp_path / "lake"
+    cost(str(root))
+    few = cost(str(root))
+    tables = {p.parent for p in root.rglob("dt=20250303")}
+    assert len(tables) > 8
+    for table in tables:
+        for day in range(100):
+            shutil.copytree(table / "dt=20250303", table / f"dt=2024{day:04}")
+    assert cost(str(root)) == few

@@ -53,6 +53,10 @@ def _write(spark: SparkSession, table: DataFrame, path: str, run_date: str | Non
         lake.publish(table, [path], [run_date])
 
 
+def _written(spark: SparkSession, path: str, table: DataFrame, run_date: str | None) -> DataFrame:
+    return lake.read_dated(spark, path, schema=table.schema, dates=None if run_date is None else [run_date])
+
+
 def format_chart_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                         as_of: _dt.datetime = DEFAULT_AS_OF, run_date: str | None = None) -> DataFrame:
     """Formatted chart table: written per date as Parquet, then read back."""
@@ -60,7 +64,7 @@ def format_chart_tracks(spark: SparkSession, lake_dir: str, out_root: str | None
     path = lake.table_dir(root, lake.FORMATTED, "top_tracks")
     table = formatted_chart(spark, lake_dir, as_of, run_date=run_date)
     _write(spark, table, path, run_date)
-    return _on(lake.read_dated(spark, path, schema=table.schema), run_date).select(*formats.CHART_COLUMNS, "dt")
+    return _written(spark, path, table, run_date).select(*formats.CHART_COLUMNS, "dt")
 
 
 def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
@@ -70,7 +74,7 @@ def format_catalog_tracks(spark: SparkSession, lake_dir: str, out_root: str | No
     path = lake.table_dir(root, lake.FORMATTED, "track_lists")
     table = formatted_catalog(spark, lake_dir, as_of, run_date=run_date)
     _write(spark, table, path, run_date)
-    return _on(lake.read_dated(spark, path, schema=table.schema), run_date).select(*formats.CATALOG_COLUMNS, "dt")
+    return _written(spark, path, table, run_date).select(*formats.CATALOG_COLUMNS, "dt")
 
 
 def _days(landed: DataFrame) -> list[str]:
@@ -92,7 +96,7 @@ def hot_tracks(spark: SparkSession, lake_dir: str, out_root: str | None = None,
     dests = usage_destinations(root, "hot_tracks")
     days = [set(_days(_on(t(spark, lake_dir), run_date))) for t in (tables.chart_tracks, tables.catalog_tracks)]
     lake.publish(table, dests, sorted(days[0] & days[1]))
-    return (_on(lake.read_dated(spark, dests[0], schema=table.schema), run_date).select(*metrics.HOT_TRACK_COLUMNS, "dt")
+    return (_written(spark, dests[0], table, run_date).select(*metrics.HOT_TRACK_COLUMNS, "dt")
             .orderBy(*metrics.hot_order(), "dt"))
 
 
@@ -103,7 +107,7 @@ def artist_track_count_metrics(spark: SparkSession, lake_dir: str, out_root: str
     table = metrics.artist_track_count_rows(formatted_catalog(spark, lake_dir, as_of, run_date=run_date), as_of)
     dests = usage_destinations(root, "artist_track_count_metrics")
     lake.publish(table, dests, _days(_on(tables.catalog_tracks(spark, lake_dir), run_date)))
-    return (_on(lake.read_dated(spark, dests[0], schema=table.schema), run_date).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
+    return (_written(spark, dests[0], table, run_date).select(*metrics.ARTIST_COUNT_COLUMNS, "dt")
             .orderBy(*metrics.artist_order(), "dt"))
 
 

@@ -89,13 +89,12 @@ def export_tables(spark: SparkSession, usage: dict[str, str | Exception], dates:
         try:
             if isinstance(path, Exception):
                 raise path
-            present = set(lake.written_dates(spark, path))
-            wanted = sorted(present & set(dates))
-            if wanted:
-                table = lake.read_dated(spark, path).where(F.col("dt").isin(wanted))
+            present = lake.held_dates(spark, path, dates)
+            if present:
+                table = lake.read_dated(spark, path, dates=present)
                 docs = export.index_documents(table, name, as_of, (id_cols or {}).get(name))
                 if transport_factory is None:
-                    counts = export.write_bulk(export.bulk_lines(docs), bulk_root, name, wanted)
+                    counts = export.write_bulk(export.bulk_lines(docs), bulk_root, name, present)
                 else:
                     export.send_bulk(export.bulk_lines(docs), transport_factory, batch_size)
                     counts = {r["dt"]: r["count"] for r in table.groupBy("dt").count().collect()}

@@ -91,7 +91,7 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
         formatted[name] = lake.table_dir(root, lake.FORMATTED, name)
         lake.clear_dates(spark, formatted[name], sorted(set(dates) - set(days)))
         if days:
-            table = to_table(_on(lake.read_raw(spark, raw, schema, multiline=False), days), as_of)
+            table = to_table(lake.read_raw(spark, raw, schema, multiline=False, dates=days), as_of)
             n = lake.write_dated_counted(table, formatted[name], days)
             lake.ensure_dates(spark, table.schema, formatted[name], days)
             status += [(lake.FORMATTED, name, d, n[d], d in filled[name]) for d in days]
@@ -105,14 +105,14 @@ def refresh(spark: SparkSession, chart_pages: DataFrame, catalog_pages: DataFram
         for path in dests:
             lake.clear_dates(spark, path, sorted(set(dates) - set(days)))
         if days:
-            catalog = _on(lake.read_dated(spark, formatted["track_lists"]), days)
+            catalog = lake.read_dated(spark, formatted["track_lists"], dates=days)
             if name == ARTIST_METRICS:
                 table = metrics.artist_track_count_rows(catalog, as_of)
             else:
-                table = metrics.hot_track_rows(_on(lake.read_dated(spark, formatted["top_tracks"]), days), catalog)
+                table = metrics.hot_track_rows(lake.read_dated(spark, formatted["top_tracks"], dates=days), catalog)
             n = lake.publish(table, dests, days)
             status += [(lake.USAGE, name, d, n[d], d in with_records) for d in days]
-        if lake.written_dates(spark, dests[0]):
+        if lake.held_dates(spark, dests[0], dates):
             usage[name] = dests[0]
 
     # Index layer: bulk documents per usage table.

@@ -82,16 +82,25 @@ def write_dated(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool
        .save(path))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of *path* and a function that makes its path objects."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return new(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new
+
+
+def held_dates(spark: SparkSession, path: str, dates: list[str]) -> list[str]:
+    """Those of *dates* that have a folder in a dated table; no other date is looked at."""
+    fs, new = _file_system(spark, path)
+    return [d for d in sorted(set(dates)) if fs.exists(new(date_dir(path, d)))]
+
+
 def _files(spark: SparkSession, path: str, dates: list[str]) -> dict[str, set[str]]:
-    """Names of the data files in each date's folder."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/dt=*/part-*")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    """Names of the data files in each date's folder; no other date is looked at."""
+    fs, new = _file_system(spark, path)
     out: dict[str, set[str]] = {d: set() for d in dates}
-    for status in found:
-        day = status.getPath().getParent().getName()[3:]
-        if day in out:
-            out[day].add(status.getPath().getName())
+    for d in held_dates(spark, path, dates):
+        names = [status.getPath().getName() for status in fs.listStatus(new(date_dir(path, d)))]
+        out[d] = {n for n in names if n.startswith("part-")}
     return out
 
 
@@ -115,16 +124,16 @@ def write_dated_counted(df: DataFrame, path: str, dates: list[str], fmt: str = "
 
 def clear_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
     """Empty those of *dates* that a dated Parquet table holds."""
-    present = sorted(set(written_dates(spark, path)) & set(dates))
+    present = held_dates(spark, path, dates)
     if present:
-        schema = read_dated(spark, path).schema
+        schema = read_dated(spark, path, dates=present).schema
         for dt in present:
             write_empty_date(spark, schema, path, dt)
 
 
 def count_dates(spark: SparkSession, path: str, dates: list[str], fmt: str = "parquet") -> dict[str, int]:
     """Rows per date of *dates* in a dated table, 0 for dates it lacks."""
-    present = [d for d in written_dates(spark, path) if d in set(dates)]
+    present = held_dates(spark, path, dates)
     counts: dict[str, int] = {d: 0 for d in dates}
     if present:
         df = spark.read.format(fmt).schema("dt string").option("basePath", path).load(
@@ -146,20 +155,23 @@ def write_empty_date(spark: SparkSession, schema: T.StructType, path: str, dt: s
 
 
 def read_dated(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | str | None = None, **options) -> DataFrame:
-    """Read a whole dated table; ``dt`` comes back as STRING text.
+               schema: T.StructType | str | None = None, dates: list[str] | None = None, **options) -> DataFrame:
+    """Read a dated table, or only *dates* of it; ``dt`` comes back as STRING text.
 
     With *schema* (the written DataFrame's) a table that holds no date
-    yet reads as empty instead of failing schema inference.
+    yet reads as empty instead of failing schema inference.  With *dates*,
+    the folders of other dates aren't even listed.
     """
+    present = written_dates(spark, path) if dates is None else held_dates(spark, path, dates)
+    where = path if dates is None else [date_dir(path, d) for d in present]
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if schema is not None:
         schema = T.StructType([f for f in schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
-        if not written_dates(spark, path):
+        if not present:
             return spark.createDataFrame([], schema)
-        return spark.read.format(fmt).options(**options).schema(schema).option("basePath", path).load(path)
-    df = spark.read.format(fmt).options(**options).option("basePath", path).load(path)
+        return spark.read.format(fmt).options(**options).schema(schema).option("basePath", path).load(where)
+    df = spark.read.format(fmt).options(**options).option("basePath", path).load(where)
     return df.withColumn("dt", F.col("dt").cast("string"))
 
 
@@ -181,8 +193,9 @@ def write_raw(df: DataFrame, path: str) -> None:
     write_dated(df, path, fmt="json", ignoreNullFields="false", encoding="UTF-8")
 
 
-def read_raw(spark: SparkSession, path: str, schema: T.StructType, multiline: bool) -> DataFrame:
-    """Read landed JSON with a declared schema; malformed text raises.
+def read_raw(spark: SparkSession, path: str, schema: T.StructType, multiline: bool,
+             dates: list[str] | None = None) -> DataFrame:
+    """Read landed JSON, or only *dates* of it, with a declared schema; malformed text raises.
 
     *multiline* must be stated: JSON Lines read as multi-line JSON would
     silently return only the first record.
@@ -191,7 +204,8 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     return (spark.read.schema(full)
             .option("mode", "FAILFAST")
             .option("multiLine", multiline)
-            .json(path))
+            .option("basePath", path)
+            .json(path if dates is None else [date_dir(path, d) for d in dates]))
 
 
 def written_dates(spark: SparkSession, path: str) -> list[str]:
@@ -199,23 +213,19 @@ def written_dates(spark: SparkSession, path: str) -> list[str]:
 
     Listing folders costs one metadata call and reads no data.
     """
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    fs, new = _file_system(spark, path)
+    if not fs.exists(new(path)):
         return []
-    return sorted(s.getPath().getName()[3:] for s in fs.listStatus(jpath)
+    return sorted(s.getPath().getName()[3:] for s in fs.listStatus(new(path))
                   if s.isDirectory() and s.getPath().getName().startswith("dt="))
 
 
 def written_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids that have a ``batch=<id>`` folder under *path*."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    fs, new = _file_system(spark, path)
+    if not fs.exists(new(path)):
         return []
-    return sorted(int(s.getPath().getName()[6:]) for s in fs.listStatus(jpath)
+    return sorted(int(s.getPath().getName()[6:]) for s in fs.listStatus(new(path))
                   if s.isDirectory() and s.getPath().getName().startswith("batch="))
 
 
@@ -228,7 +238,7 @@ def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: li
     """
     if not dates:
         return
-    present = set(written_dates(spark, path))
+    present = set(held_dates(spark, path, dates))
     for dt in sorted(set(dates) - present):
         write_empty_date(spark, schema, path, dt, fmt)
 
@@ -247,8 +257,7 @@ def publish(df: DataFrame, destinations: list[str], dates: list[str] | None = No
     counts = write_dated_counted(df, first, dates or [], rebalance=False)
     ensure_dates(spark, df.schema, first, dates)
     if rest:
-        present = written_dates(spark, first)
-        days = [d for d in present if dates is None or d in set(dates)]
+        days = written_dates(spark, first) if dates is None else held_dates(spark, first, dates)
         if days:
             copied = spark.read.schema(df.schema).option("basePath", first).parquet(
                 *[date_dir(first, d) for d in days]).withColumn("dt", F.col("dt").cast("string"))
