@@ -8,9 +8,12 @@ and a later run with the same output root resumes from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import shutil
 import uuid
 
+import pytest
+
 from lakes import catalog_rows, chart_rows, pages
 from test_metrics import CATALOG, CHART
 from test_pages import chart_body
@@ -89,9 +92,70 @@ def test_chart_landing_replaces_retried_pages(spark, tmp_path):
     assert [(r["pos"], r["name"]) for r in result.collect()] == [(0, "A2")]
 
 
-def test_catalog_landing_waits_for_the_count_request(spark, tmp_path):
-    import json
+def landed_by_hand(arrived):
+    """Chart records by position and the number of unusable arrivals, from pages in plain Python."""
+    def tracks(body):
+        try:
+            found = json.loads(body)["tracks"]["track"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return found if isinstance(found, list) else None
+
+    best, unusable, out = {}, 0, {}
+    for p in arrived:
+        if tracks(p.body) is None:
+            unusable += 1
+        elif (p.fetched_at, p.page_limit) > best.get((p.capture_id, p.page_offset), ((dt.datetime.min, 0),))[0]:
+            best[p.capture_id, p.page_offset] = ((p.fetched_at, p.page_limit), p)
+    for _, p in sorted(best.values(), key=lambda b: (b[1].fetched_at, b[1].page_offset)):
+        for i, r in enumerate(tracks(p.body)):
+            if r is not None and p.page_offset + i < 500:
+                counters = [None if r.get(c) is None else str(r[c]) for c in ("playcount", "listeners")]
+                out[p.capture_id, p.page_offset + i] = (p.dt, r.get("name"), (r.get("artist") or {}).get("name"), *counters)
+    return out, unusable
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_chart_landing_takes_all_pages_of_both_tables(spark, request, tmp_path, tables):
+    folder, out = request.getfixturevalue(tables), str(tmp_path / "out")
+    pages_late = spark.read.parquet(f"{folder}/backfill_pages.parquet").where("feed = 'chart'").drop("feed")
+    expected, unusable = landed_by_hand(
+        spark.read.parquet(f"{folder}/chart_responses.parquet").unionByName(pages_late).collect())
+    for _ in range(2):  # the second run starts again from the checkpoint and finds nothing new
+        got = jobs.stream_chart_landing(spark, folder, out).collect()
+        assert {(r.capture_id, r.pos): (r.dt, r.name, r.artist_name, r.playcount, r.listeners) for r in got} == expected
+        assert len(got) == len(expected)
+        assert spark.read.parquet(f"{out}/quarantine/misc/chart_pages_stream").count() == unusable
+
+
+def test_chart_pages_retried_with_another_limit_or_overlapping(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    later = [T0 + dt.timedelta(minutes=m) for m in range(6)]
+    first = [(10, 0, 4, later[0], "20250303", chart_body([{"name": n} for n in "abcd"])),
+             (10, 4, 4, later[1], "20250303", chart_body([{"name": n} for n in "efgh"]))]
+    drop(pages(spark, first), landing, "chart_responses-1.parquet")
+    jobs.stream_chart_landing(spark, str(landing), out, "chart_responses-*.parquet")
+    # The first page comes again in two halves, of which the second is cut off at first.
+    retry = [(10, 0, 2, later[3], "20250303", chart_body([{"name": n} for n in "AB"])),
+             (10, 2, 2, later[3], "20250303", '{"tracks": {"track": ['),
+             (10, 2, 2, later[4], "20250303", json.dumps({"error": 8, "tracks": {"track": [{"name": "C"}, None, {"name": "E"}]}}))]
+    drop(pages(spark, retry), landing, "chart_responses-2.parquet")
+    got = jobs.stream_chart_landing(spark, str(landing), out, "chart_responses-*.parquet").orderBy("pos").collect()
+    assert [(r.pos, r.name) for r in got] == [(0, "A"), (1, "B"), (2, "C"), (4, "E"), (5, "f"), (6, "g"), (7, "h")]
+    assert spark.read.parquet(f"{out}/quarantine/misc/chart_pages_stream").count() == 1
+
 
+def test_dedup_loses_no_record_however_late(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for i, days in enumerate([40, 0, 40, 0]):
+        at = T0 + dt.timedelta(days=days)
+        drop(catalog_rows(spark, CATALOG[:3], capture_id=days, at=at), landing, f"catalog_tracks-{i}.parquet")
+        jobs.stream_catalog_dedup(spark, str(landing), out, "catalog_tracks-*.parquet")
+    result = jobs.stream_catalog_dedup(spark, str(landing), out, "catalog_tracks-*.parquet")
+    assert sorted(r.capture_id for r in result.collect()) == [0, 0, 40, 40]
+
+
+def test_catalog_landing_waits_for_the_count_request(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     body = json.dumps({"tracks": {"total": 250, "items": [{"id": "t1", "name": "x", "popularity": 5}]}})
     data_pages = [(7, off, 50, T0, "20250303", body) for off in (0, 50, 100, 150)]
@@ -113,8 +177,6 @@ def test_formatted_catalog_replaced_by_newer_capture(spark, tmp_path):
 
 
 def test_landing_results_hold_over_many_batches(spark, tmp_path):
-    import json
-
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     # Made-up pages: a data page first with records, then a later copy without them.
     body = json.dumps({"tracks": {"total": 250, "items": [{"id": "t1", "name": "x", "popularity": 5}]}})

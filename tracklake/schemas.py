@@ -105,6 +105,8 @@ RESPONSES = T.StructType([
     T.StructField("body", S),
 ])
 
+# Pages of both feeds that were collected later.
+LATE_PAGES = T.StructType(list(RESPONSES.fields) + [T.StructField("feed", S)])
 
 
 def ddl(data_type: T.DataType) -> str:

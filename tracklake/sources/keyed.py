@@ -11,8 +11,11 @@ lose rows.  Old versions stay readable for audits.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,7 +75,7 @@ def merge(spark: SparkSession, path: str, updates: DataFrame,
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Replace rows whose *key* appears in *updates*, add the others.
+    """Replace rows whose *key* appears in *updates*, add the others; NULL equals NULL in a key.
 
     Applying the same updates twice gives the same table as applying
     them once.
@@ -80,7 +83,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -
     def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
         if current is None:
             return new
-        kept = current.join(new.select(*key), key, "left_anti")
+        changed = new.select(*[F.col(k).alias(f"_{k}") for k in key])
+        kept = current.join(changed, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), "left_anti")
         return kept.unionByName(new)
 
     return merge(spark, path, updates, combine)

@@ -220,15 +220,6 @@ def written_dates(spark: SparkSession, path: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith("dt="))
 
 
-def written_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids that have a ``batch=<id>`` folder under *path*."""
-    fs, new = _file_system(spark, path)
-    if not fs.exists(new(path)):
-        return []
-    return sorted(int(s.getPath().getName()[6:]) for s in fs.listStatus(new(path))
-                  if s.isDirectory() and s.getPath().getName().startswith("batch="))
-
-
 def ensure_dates(spark: SparkSession, schema: T.StructType, path: str, dates: list[str] | None,
                  fmt: str = "parquet") -> None:
     """Give every date of *dates* a folder, writing zero rows where none was written.

@@ -37,6 +37,11 @@ def record_array(v: Column, feed: str) -> Column:
     return F.try_variant_get(v, RECORD_PATHS[feed], "array<variant>")
 
 
+def holds_records(feed: str, body: Column | str = "body") -> Column:
+    """Is the body valid JSON with the feed's record array?"""
+    return record_array(parsed(body), feed).isNotNull()
+
+
 def classify_pages(pages: DataFrame, feed: str) -> DataFrame:
     """Add ``status``, ``record_count`` and ``null_elements`` to every page.
 
@@ -104,19 +109,16 @@ def catalog_response_records(pages: DataFrame) -> DataFrame:
 def latest_valid_copies(pages: DataFrame, key: list[str], require_records: str | None = None) -> DataFrame:
     """Of every page's copies, the one with the latest ``fetched_at`` whose body parses.
 
-    With *require_records* set to a feed, the copy must also hold that
+    Among copies fetched at the same time, the one that asked for more records
+    wins.  With *require_records* set to a feed, the copy must also hold that
     feed's record array.  One aggregation per page key keeps the winning
     copy (``max_by``), combining map-side so only one body per page and
-    map task crosses the shuffle.  Copies equal in key and fetched_at are
-    exact copies, so which of them wins does not matter.
+    map task crosses the shuffle.
     """
-    v = parsed("body")
-    good = v.isNotNull()
-    if require_records is not None:
-        good = good & record_array(v, require_records).isNotNull()
+    good = parsed("body").isNotNull() if require_records is None else holds_records(require_records)
     rest = [c for c in pages.columns if c not in key]
     best = pages.where(good).groupBy(*key).agg(
-        F.max_by(F.struct(*rest), "fetched_at").alias("_best"))
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "page_limit")).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
 
 

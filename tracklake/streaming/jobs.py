@@ -20,9 +20,9 @@ from tracklake.functions.columns import (
     run_day,
 )
 from tracklake.operators import metrics, snapshots
-from tracklake.schemas import CATALOG_TRACKS, CHART_TRACKS, RESPONSES
-from tracklake.sources import lake, responses
-from tracklake.sources.tables import CATALOG_RESPONSES, CATALOG_TRACKS as CATALOG_NAME
+from tracklake.schemas import CATALOG_TRACKS, CHART_TRACKS, LATE_PAGES, RESPONSES
+from tracklake.sources import keyed, lake, responses
+from tracklake.sources.tables import BACKFILL_PAGES, CATALOG_RESPONSES, CATALOG_TRACKS as CATALOG_NAME
 from tracklake.sources.tables import CHART_RESPONSES, CHART_TRACKS as CHART_NAME
 from tracklake.streaming.common import (
     BatchLog,
@@ -34,11 +34,9 @@ from tracklake.streaming.common import (
 # Captures may land this long after their run date and still count.
 LATE_CAPTURE_DAYS = 16
 LATE_CAPTURE_ALLOWANCE = f"{LATE_CAPTURE_DAYS} days"
-# Repeated records arrive within one capture.  State is kept for as long as a capture
-# may be late, so files that arrive out of order lose no record.
-DEDUP_STATE_RETENTION = LATE_CAPTURE_ALLOWANCE
 
-PAGE_KEY = ["capture_id", "page_offset", "page_limit"]
+CHART_PAGE = ["capture_id", "page_offset"]
+CATALOG_PAGE = ["capture_id", "page_offset", "page_limit"]
 
 # Result tables of the jobs, so an empty stream still reads as empty.
 CHART_LANDED = ("capture_id bigint, dt string, pos bigint, name string, artist_name string, "
@@ -65,32 +63,42 @@ def _file(name: str) -> str:
 # ---------------------------------------------------------------- chart landing
 
 def chart_landing_view(pages: DataFrame, limit: int = responses.CHART_LIMIT) -> DataFrame:
-    """Records of every page's latest copy that parses and holds records."""
-    chosen = responses.latest_valid_copies(pages, PAGE_KEY, require_records=responses.CHART)
+    """Records of every page's latest copy that parses and holds records, one for each position of a capture.
+
+    A page is retried with the same or another limit, so pages may overlap;
+    a position then keeps the record fetched last, of equals that of the
+    later page.
+    """
+    chosen = responses.latest_valid_copies(pages, CHART_PAGE, require_records=responses.CHART)
     recs = responses.unnest_records(chosen, responses.CHART, "i").withColumn(
         "pos", F.col("page_offset") + F.col("i"))
-    return recs.where(F.col("pos") < limit).select(
-        "capture_id", "dt", "pos",
-        F.col("record.name").alias("name"),
-        F.col("record.artist.name").alias("artist_name"),
-        F.col("record.playcount").alias("playcount"),
-        F.col("record.listeners").alias("listeners"))
+    fields = F.struct("dt", F.col("record.name").alias("name"), F.col("record.artist.name").alias("artist_name"),
+                      F.col("record.playcount").alias("playcount"), F.col("record.listeners").alias("listeners"))
+    return (recs.where(F.col("pos") < limit).groupBy("capture_id", "pos")
+            .agg(F.max_by(fields, F.struct("fetched_at", "page_offset")).alias("r"))
+            .select("capture_id", "r.dt", "pos", "r.name", "r.artist_name", "r.playcount", "r.listeners"))
 
 
 def stream_chart_landing(spark: SparkSession, lake_dir: str, out_root: str | None = None,
-                         file_glob: str = _file(CHART_RESPONSES)) -> DataFrame:
-    """Land chart pages as they arrive; retried pages replace earlier copies."""
+                         file_glob: str = _file(CHART_RESPONSES), backfill_glob: str = _file(BACKFILL_PAGES)) -> DataFrame:
+    """Land chart pages as they arrive, those collected later included; retried pages replace earlier copies.
+
+    Every arrival without records is kept in the quarantine, also when a later copy of its page is good.
+    """
     root = _root(spark, out_root, "stream-chart")
     log = BatchLog(spark, f"{root}/log/chart_pages")
     landed = lake.table_dir(root, lake.RAW, "top_tracks_stream")
     quarantine = BatchLog(spark, lake.table_dir(root, lake.QUARANTINE, "chart_pages_stream"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(responses.classify_pages(batch, responses.CHART).where(F.col("status") != "ok"), batch_id)
+        unusable = batch.where(~responses.holds_records(responses.CHART))
+        quarantine.append(responses.classify_pages(unusable, responses.CHART), batch_id)
         dates = log.append(batch, batch_id)
         rebuild_dates(spark, log, dates, chart_landing_view, landed)
 
-    run_available(read_stream(spark, lake_dir, RESPONSES, file_glob), process, f"{root}/checkpoints/chart")
+    late = read_stream(spark, lake_dir, LATE_PAGES, backfill_glob).where(F.col("feed") == responses.CHART).drop("feed")
+    pages = read_stream(spark, lake_dir, RESPONSES, file_glob).unionByName(late)
+    run_available(pages, process, f"{root}/checkpoints/chart")
     return lake.read_dated(spark, landed, schema=CHART_LANDED).select(*CHART_LANDED_COLUMNS)
 
 
@@ -100,7 +108,7 @@ def catalog_landing_view(pages: DataFrame, page_size: int = 50, divisor: int = 2
     """Records of each capture's kept pages, each page from its latest valid copy."""
     window = responses.page_window(pages, page_size, divisor).select("capture_id", "page_offset")
     kept = pages.where(F.col("page_limit") == page_size).join(window, ["capture_id", "page_offset"], "left_semi")
-    chosen = responses.latest_valid_copies(kept, PAGE_KEY, require_records=responses.CATALOG)
+    chosen = responses.latest_valid_copies(kept, CATALOG_PAGE, require_records=responses.CATALOG)
     recs = responses.unnest_records(chosen, responses.CATALOG, "item_index")
     return recs.select("capture_id", "dt", "page_offset", "item_index",
                        F.col("record.id").alias("track_id"), F.col("record.name").alias("track_name"),
@@ -130,23 +138,29 @@ def stream_catalog_landing(spark: SparkSession, lake_dir: str, out_root: str | N
 
 def stream_catalog_dedup(spark: SparkSession, lake_dir: str, out_root: str | None = None,
                          file_glob: str = _file(CATALOG_NAME)) -> DataFrame:
-    """Append each distinct landed catalog record once, with bounded state.
+    """Append each distinct landed catalog record once, whenever it arrives.
 
-    The dedup key is a SHA-256 of the whole row beside its capture's write
-    time; with a watermark on that time, state for finished captures is
-    dropped.  The file sink commits each batch exactly once.
+    A batch is compared with what was appended for its run dates before, by a
+    SHA-256 of the whole row stored with it.  So the table itself is the
+    state: nothing has to stay in memory, and no record comes too late.
     """
     root = _root(spark, out_root, "stream-dedup")
     stream = read_stream(spark, lake_dir, CATALOG_TRACKS, file_glob)
-    row = F.sha2(F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"}), 256)
-    distinct = (stream.withColumn("row_hash", row).withWatermark("fetched_at", DEDUP_STATE_RETENTION)
-                .dropDuplicates(["fetched_at", "row_hash"]).drop("row_hash"))
-    out = f"{root}/dedup/catalog_tracks"
-    query = (distinct.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoints/dedup")
-             .trigger(availableNow=True).start(out))
-    query.awaitTermination()
-    return spark.read.schema(CATALOG_TRACKS).parquet(out).select(
+    # JSON text of a timestamp ends at milliseconds.
+    row = F.to_json(F.struct(*stream.columns, F.unix_micros("fetched_at").alias("_micros")), {"ignoreNullFields": "false"})
+    table = BatchLog(spark, f"{root}/dedup/catalog_tracks")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("row_hash", F.sha2(row, 256)).dropDuplicates(["row_hash"])
+        before = table.read([r["dt"] for r in batch.select("dt").distinct().collect()])
+        if before is not None:
+            # A batch that is repeated after a stop replaces its own rows.
+            new = new.join(before.where(F.col("batch") != batch_id).select("row_hash"), "row_hash", "left_anti")
+        table.append(new, batch_id)
+
+    run_available(stream, process, f"{root}/checkpoints/dedup")
+    found = table.read()
+    return (spark.createDataFrame([], CATALOG_TRACKS) if found is None else found).select(
         "capture_id", "dt", "fetched_at", "id", "name", "popularity", "available_markets")
 
 
@@ -158,7 +172,8 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
 
     Distinct (artist, track) pairs are kept in checkpointed state, so a
     repeated record or capture never raises a count; each batch's changed
-    counts are logged and the newest value per artist is the table.
+    counts are merged into a table keyed by artist.  Merging them again after
+    a stop changes nothing.
     """
     root = _root(spark, out_root, "stream-artist-counts")
     pairs = read_stream(spark, lake_dir, CATALOG_TRACKS, file_glob).select(
@@ -166,17 +181,14 @@ def stream_artist_track_counts(spark: SparkSession, lake_dir: str, out_root: str
         F.col("id").alias("track_id"))
     counts = (pairs.dropDuplicates(["artist_id", "artist_name", "track_id"])
               .groupBy("artist_id", "artist_name").agg(F.count("track_id").alias("track_count")))
-    log = f"{root}/log/artist_counts"
+    table = lake.table_dir(root, lake.USAGE, "artist_track_counts_stream")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        keyed.upsert(spark, table, batch, ["artist_id", "artist_name"])
 
     run_available(counts, process, f"{root}/checkpoints/artist_counts", output_mode="update", stateful=True)
-    if not lake.written_batches(spark, log):
-        return spark.createDataFrame([], "artist_id string, artist_name string, track_count bigint")
-    logged = spark.read.parquet(log)
-    latest = logged.groupBy("artist_id", "artist_name").agg(F.max_by("track_count", "batch").alias("track_count"))
-    return latest.select("artist_id", "artist_name", F.col("track_count").cast("long"))
+    current = keyed.read_current(spark, table)
+    return spark.createDataFrame([], "artist_id string, artist_name string, track_count bigint") if current is None else current
 
 
 # ---------------------------------------------------------------- daily artist plays
