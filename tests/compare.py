@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses", "recording_isrcs",
-          "backfill_pages")
+          "backfill_pages", "events")
 
 
 def duck(lake_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,11 +8,11 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from tracklake.plans import analytics, daily, export, landing, maintenance, refresh, reports
+from tracklake.plans import analytics, daily, export, insights, landing, maintenance, refresh, reports
 from tracklake.plans.reference import reference_names, reference_sql
 from tracklake.streaming import jobs as streams
 
-MODULES = (daily, landing, reports, export, maintenance, refresh, analytics, streams)
+MODULES = (daily, landing, reports, export, maintenance, refresh, analytics, insights, streams)
 
 
 def job(name):

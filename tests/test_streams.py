@@ -11,8 +11,10 @@ import datetime as dt
 import json
 import shutil
 import uuid
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakes import catalog_rows, chart_rows, pages
 from test_metrics import CATALOG, CHART
@@ -235,3 +237,39 @@ def test_chart_landing_quarantine_keeps_every_batch(spark, tmp_path):
     jobs.stream_chart_landing(spark, str(landing), out, "chart_responses-*.parquet")
     held = spark.read.parquet(f"{out}/quarantine/misc/chart_pages_stream").select("status").collect()
     assert sorted(r["status"] for r in held) == ["error", "malformed"]
+
+
+def exits_by_hand(entries):
+    """Exits between consecutive charts that are closed, from all rows in plain Python."""
+    late = dt.timedelta(days=16)
+    newest = max(e.fetched_at for e in entries)
+    by_day = defaultdict(lambda: defaultdict(list))
+    for e in entries:
+        begin = dt.datetime.strptime(e.dt, "%Y%m%d")
+        if e.fetched_at < begin + late:
+            by_day[e.dt][e.capture_id].append(e)
+    charts = {}
+    for day, captures in sorted(by_day.items()):
+        _, kept = max((max(e.fetched_at for e in rows), c) for c, rows in captures.items())
+        charts[day] = {}
+        for e in captures[kept]:
+            if e.track is not None and e.artist is not None:
+                charts[day][e.track, e.artist] = min(e.pos + 1, charts[day].get((e.track, e.artist), e.pos + 1))
+    return {(day, *song, last, place) for last, day in zip(charts, list(charts)[1:])
+            if newest >= dt.datetime.strptime(day, "%Y%m%d") + late
+            for song, place in charts[last].items() if song not in charts[day]}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_chart_exits_are_reported_once_over_restarts(spark, request, tmp_path, tables):
+    rows_in = spark.read.parquet(f"{request.getfixturevalue(tables)}/chart_tracks.parquet")
+    times = sorted(r[0] for r in rows_in.select("fetched_at").distinct().collect())
+    cuts = [times[0], times[len(times) // 3], times[2 * len(times) // 3], times[-1] + dt.timedelta(seconds=1)]
+    landing, out, seen = tmp_path / "landing", str(tmp_path / "out"), set()
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        drop(rows_in.where((F.col("fetched_at") >= F.lit(a)) & (F.col("fetched_at") < F.lit(b))), landing, f"chart_tracks-{i}.parquet")
+        got = [tuple(r) for r in jobs.stream_chart_exits(spark, str(landing), out, "chart_tracks-*.parquet").collect()]
+        assert len(got) == len(set(got)) and seen <= set(got)
+        seen = set(got)
+    entries = rows_in.selectExpr("dt", "capture_id", "pos", "fetched_at", "lower(trim(name)) track", "lower(trim(artist.name)) artist")
+    assert seen == exits_by_hand(entries.collect()) and seen

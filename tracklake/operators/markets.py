@@ -36,6 +36,15 @@ def market_changes(observed: DataFrame, earlier: DataFrame) -> DataFrame:
                     F.array_except(F.coalesce("last", none), "markets").alias("removed"), "dt"))
 
 
+def all_changes(observed: DataFrame) -> DataFrame:
+    """The changes of all dates at once, for readers without a stored history."""
+    last = F.lag("markets").over(Window.partitionBy("track_id").orderBy("dt"))
+    none = F.array().cast("array<string>")
+    return (observed.withColumn("last", last).where(~F.col("markets").eqNullSafe(F.col("last")))
+            .select("track_id", "markets", F.array_except("markets", F.coalesce("last", none)).alias("added"),
+                    F.array_except(F.coalesce("last", none), "markets").alias("removed"), "dt"))
+
+
 def market_periods(changes: DataFrame) -> DataFrame:
     """One row for each change: from when it held and until when (NULL: it still does)."""
     following = F.lead("dt").over(Window.partitionBy("track_id").orderBy("dt"))

@@ -46,6 +46,7 @@ CATALOG_LANDED = ("capture_id bigint, dt string, page_offset bigint, item_index
                   "track_name string, popularity bigint")
 CATALOG_LANDED_COLUMNS = ["capture_id", "dt", "page_offset", "item_index", "track_id", "track_name", "popularity"]
 DAILY_PLAYS = "dt string, artist_key string, plays bigint, entries bigint"
+CHART_EXITS = "track_key string, artist_key string, last_dt string, last_position bigint, dt string"
 HOT_TRACKS = ("track_name string, artist_name string, dual_score bigint, playcount bigint, listeners bigint, "
               "country_cnt int, dt string")
 FORMATTED_CATALOG = ("dt string, track_id string, track_name string, popularity bigint, artist_id string, "
@@ -232,6 +233,52 @@ def stream_daily_artist_plays(spark: SparkSession, lake_dir: str, out_root: str
     return lake.read_dated(spark, table, schema=DAILY_PLAYS).select("dt", "artist_key", "plays", "entries")
 
 
+# ---------------------------------------------------------------- chart exits
+
+def chart_exits(entries: DataFrame, steps: list[tuple[str, str]]) -> DataFrame:
+    """Songs on the chart of one date but not of the next, for each (date, next date) of *steps*.
+
+    *entries* are the rows of the dates' captures with ``track_key``, ``artist_key`` and ``pos``.
+    """
+    songs = (snapshots.daily_snapshot(entries).dropna(subset=["track_key", "artist_key"])
+             .groupBy("dt", "track_key", "artist_key").agg((F.min("pos") + 1).alias("last_position")))
+    pairs = F.broadcast(entries.sparkSession.createDataFrame(steps, "last_dt string, dt string"))  # a row for each date
+    before = songs.withColumnRenamed("dt", "last_dt").join(pairs, "last_dt")
+    return before.join(songs, ["dt", "track_key", "artist_key"], "left_anti").select(
+        "track_key", "artist_key", "last_dt", "last_position", "dt")
+
+
+def stream_chart_exits(spark: SparkSession, lake_dir: str, out_root: str | None = None,
+                       file_glob: str = _file(CHART_NAME)) -> DataFrame:
+    """Report each song that left the chart, once no late capture can change that any more.
+
+    A date is closed when a row arrives that was fetched 16 days or more after
+    it; rows of a date that come that late no longer count.  A closed date's exits are written
+    once as its partition, also if there are none, and what is written shows a
+    restarted stream where to go on.
+    """
+    root = _root(spark, out_root, "stream-exits")
+    log, table = BatchLog(spark, f"{root}/log/chart"), lake.table_dir(root, lake.USAGE, "chart_exits")
+    rows = read_stream(spark, lake_dir, CHART_TRACKS, file_glob).select(
+        "dt", "capture_id", "fetched_at", "pos", match_key("name").alias("track_key"), match_key(F.col("artist.name")).alias("artist_key"))
+    fetched_on = F.floor(F.unix_micros("fetched_at") / 86_400_000_000)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.where(fetched_on < F.unix_date(run_day("dt")) + LATE_CAPTURE_DAYS), batch_id)
+        newest = batch.agg(F.date_format(F.date_from_unix_date(F.max(fetched_on).cast("int") - LATE_CAPTURE_DAYS), "yyyyMMdd")).first()[0]
+        closed = [d for d in lake.written_dates(spark, log.path) if newest and d <= newest]
+        done = set(lake.held_dates(spark, table, closed))
+        steps = [(last, day) for last, day in zip(closed, closed[1:]) if day not in done]
+        if steps:
+            exits = chart_exits(log.read(sorted({d for step in steps for d in step})), steps)
+            days = [day for _, day in steps]
+            lake.write_dated_counted(exits, table, days)
+            lake.ensure_dates(spark, exits.schema, table, days)
+
+    run_available(rows, process, f"{root}/checkpoints/exits")
+    return lake.read_dated(spark, table, schema=CHART_EXITS).select("dt", "track_key", "artist_key", "last_dt", "last_position")
+
+
 # ---------------------------------------------------------------- hot tracks
 
 FEED_ROW = ["feed", "dt", "capture_id", "fetched_at", "track_name", "artist_name", "playcount", "listeners",
