@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -94,6 +95,27 @@ def test_rules_and_counts(documents):
     assert got[4][:5] == (12, 12, 0, 1, 12)
 
 
+def test_ordinary_text_in_scripts_without_spaces_is_kept():
+    """Plain sentences in Chinese, Japanese and Thai, made up for the test."""
+    texts = ["今天天气很好，我们一起去公园散步。孩子们在草地上跑来跑去，老人坐在树下聊天。", "我们用 Python 处理数据。",
+             "今日は天気がとても良いので、公園へ散歩に行きました。子供たちは草の上を走り回っていました。",
+             "วันนี้อากาศดีมาก เราจึงไปเดินเล่นที่สวนสาธารณะด้วยกัน เด็กๆ วิ่งเล่นบนสนามหญ้า"]
+    assert [name for t in texts for name, rejects in quality_rules.RULES.items() if rejects(t)] == []
+    assert quality_rules.RULES["word_length"]("x" * 300) and quality_rules.RULES["word_length"]("a b c d e")
+
+
+def test_counts_against_plain_loops():
+    rng = random.Random(5)
+    texts = [None, "", " \n\t", "é# " * 90_000] + ["".join(rng.choice(["a", "b ", "é ", "\n", "#", "a b a b a\n", "\u00a0"]) for _ in range(n)) for n in range(120)]
+    for text, got in zip(texts, quality_rules.text_counts(texts).itertuples(index=False)):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = Counter(line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line))
+        runs = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+        covered = {i + j for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1 for j in range(5)}
+        assert tuple(got) == (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"),
+                              sum(lines.values()) - len(lines), len(covered))
+
+
 def test_sampled_labels_are_the_same_each_time(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "string(id) as text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tracklake.llm import simhash
@@ -37,3 +38,32 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, long), (7, None), (9, "something else here")]
     assert simhash.keep_one_per_group(documents([])).count() == 0
+
+
+def test_few_fingerprints_meet_by_chance(spark):
+    """Candidates per fingerprint stay far below one for tables of any size that a test can hold."""
+    fps = spark.range(300_000).select(F.xxhash64("id").alias("fp"))
+    assert simhash.fingerprint_links(fps, 3).count() == 0
+    for first, width in simhash._grids(3):
+        bits = F.shiftrightunsigned("fp", first).bitwiseAND(F.lit((1 << width) - 1))
+        cells = fps.groupBy(simhash._cell(bits, width)).count().where("count > 1").count()
+        assert cells < 40
+
+
+def test_components_against_all_pairs(spark, documents):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+    texts = [None, "", " "]
+    for _ in range(12):
+        text = rng.choices(words, k=300)
+        for _ in range(6):
+            texts.append(" ".join(text))
+            text = text[:]
+            text[rng.randrange(300)] = rng.choice(words)
+    fps = simhash.text_fingerprints(texts, 3)
+    lowest = np.arange(len(texts))
+    near = np.array([[int(a ^ b).bit_count() <= 3 for b in fps] for a in fps])
+    for _ in texts:
+        lowest = np.where(near, lowest, len(texts)).min(axis=1)
+    got = {r.doc_id: r.component for r in simhash.near_duplicate_groups(documents(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(lowest.tolist())) and len(set(lowest.tolist())) < len(texts) - 10

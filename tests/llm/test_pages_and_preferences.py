@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tracklake.llm.html_layout import visible_text
+from tracklake.llm.html_layout import page_text, visible_text
 from tracklake.llm.preferences import format_preferences
 
 
@@ -26,6 +26,26 @@ def test_cells_outside_their_place_are_kept():
     assert visible_text("<table><tr><td><div>a<table><div><tr><td>b</div></table></div><td>c</table>") == "a\n\nb\nc"
 
 
+def test_cells_keep_their_columns():
+    """Also with cells of several lines and cells that cover columns or rows."""
+    assert visible_text("<table><tr><td>a<br>b<td>c<tr><td>long<td>d<br>e<br>f</table>") == "a     c\nb\nlong  d\n      e\n      f"
+    assert visible_text("""<table><tr><th colspan=2>Both columns<th>N<tr><td rowspan="2">left<td>x<td>1<tr><td>y<td>2<tr><td>z</table>"""
+                        ) == "Both columns  N\nleft  x  1\n      y  2\nz"
+    assert visible_text("<table><tr><td colspan=0>a<td colspan=x>b<tr><td colspan=99999>c<td>d</table>") == "a  b\nc     d"
+    assert visible_text("<table><tr><td><p>One<p>Two<td>three</table>") == "One\n\nTwo\nthree"
+
+
+def test_lists_are_numbered_from_their_start():
+    assert visible_text("<ol start=5><li>a<li value='9'>b<li>c</ol><ol><li>d</ol>") == "5. a\n9. b\n10. c\n\n1. d"
+
+
+def test_empty_and_very_long_pages(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "<p>word</p>" * 200_000)], "page_id long, html string")
+    got = {r.page_id: r.text for r in rows.select("page_id", page_text("html").alias("text")).collect()}
+    assert got == {1: "", 2: "", 3: "\n\n".join(["word"] * 200_000)}
+    assert rows.limit(0).select(page_text("html")).count() == 0
+
+
 def test_shared_turns_become_the_prompt(spark):
     q, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
     turns = "array<struct<role:string,text:string>>"

@@ -14,7 +14,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import groupby, zip_longest
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -51,6 +52,17 @@ CLOSES = {
 CLOSES |= {"tbody": CLOSES["thead"], "tfoot": CLOSES["thead"]}
 #: Columns are padded up to this width; longer cells stand out of them.
 WIDEST_COLUMN = 40
+#: Spaces between columns, and the spans that browsers allow at most.
+GAP, WIDEST_SPAN, LONGEST_SPAN = 2, 1000, 65534
+
+
+class _Cell(NamedTuple):
+    """A table cell: its lines, is there a spaced block among them?, and how many columns and rows it covers."""
+
+    lines: list[str]
+    spaced: bool
+    across: int
+    down: int
 
 
 class _Element:
@@ -59,13 +71,22 @@ class _Element:
     Each row comes with the number of parts before it.
     """
 
-    __slots__ = ("tag", "hidden", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "attributes", "parts", "rows", "items")
 
-    def __init__(self, tag: str, hidden: bool):
-        self.tag, self.hidden = tag, hidden
+    def __init__(self, tag: str, hidden: bool, attributes: str = ""):
+        self.tag, self.hidden, self.attributes = tag, hidden, attributes
         self.parts: list = []
-        self.rows: list[tuple[int, list[list[str]]]] = []
-        self.items = 0
+        self.rows: list[tuple[int, list[_Cell]]] = []
+        self.items = self.number("start", 1) - 1 if tag == "ol" else 0
+
+    def number(self, name: str, default: int) -> int:
+        """An attribute that holds a whole number."""
+        found = re.search(rf"""\s{name}\s*=\s*["']?\s*([+-]?[0-9]{{1,9}})""", self.attributes, re.IGNORECASE) if self.attributes else None
+        return int(found[1]) if found else default
+
+    def span(self, name: str, most: int) -> int:
+        """How many columns or rows a cell covers."""
+        return max(1, min(self.number(name, 1), most))
 
 
 def _lines(parts: list) -> tuple[list[str], bool]:
@@ -102,13 +123,44 @@ def _lines(parts: list) -> tuple[list[str], bool]:
     return out, spaced
 
 
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Cells side by side in columns; a table with a cell of several lines arranges the page and is laid out as blocks."""
-    if any(len(cell) > 1 for row in rows for cell in row):
-        return [line for row in rows for cell in row for line in cell]
-    texts = [[cell[0] if cell else "" for cell in row] for row in rows]
-    widths = [min(WIDEST_COLUMN, max(map(len, column))) for column in zip_longest(*texts, fillvalue="")]
-    return ["  ".join(t.ljust(w) for t, w in zip(row, widths)).rstrip() for row in texts if any(row)]
+def _table(rows: list[list[_Cell]]) -> list[str]:
+    """Cells side by side in columns, those of several lines line by line.
+
+    A cell that covers several columns or rows keeps the others out of them.
+    A table with paragraphs, lists or tables in its cells arranges the page and is
+    laid out as blocks.
+    """
+    if any(cell.spaced for row in rows for cell in row):
+        return [line for row in rows for cell in row for line in cell.lines]
+    taken: dict[int, int] = {}  # rows for which a cell from above still covers a column
+    placed: list[list[tuple[int, list[str]]]] = []
+    widths: dict[int, int] = {}
+    for row in rows:
+        column, here, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            here.append((column, cell.lines))
+            if cell.across == 1:
+                widths[column] = max(widths.get(column, 0), min(WIDEST_COLUMN, max(map(len, cell.lines), default=0)))
+            if cell.down > 1:
+                below |= dict.fromkeys(range(column, column + cell.across), cell.down - 1)
+            column += cell.across
+        placed.append(here)
+        taken = below
+    begins, at = {}, 0
+    for column in range(max((c for row in placed for c, _ in row), default=-1) + 1):
+        begins[column] = at
+        at += widths[column] + GAP if column in widths else 0
+    out = []
+    for row in placed:
+        for i in range(max((len(lines) for _, lines in row), default=0)):
+            line = ""
+            for column, lines in row:
+                if i < len(lines) and lines[i]:
+                    line = (line + " " * GAP if line else line).ljust(begins[column]) + lines[i]
+            out.append(line)
+    return out
 
 
 def _with_rows(element: _Element) -> list:
@@ -139,7 +191,8 @@ def _close(element: _Element, above: list[_Element]) -> None:
         flat = "".join(p if isinstance(p, str) else "\n".join(["", *p[0], ""]) for p in element.parts)
         parent.parts.append(([s.rstrip() for s in flat.replace("\v", "\n").strip("\n").split("\n")] if flat.strip() else [], True))
     elif tag in CELLS:
-        parent.rows.append((len(parent.parts), [_lines(element.parts)[0]]))
+        cell = _Cell(*_lines(element.parts), element.span("colspan", WIDEST_SPAN), element.span("rowspan", LONGEST_SPAN))
+        parent.rows.append((len(parent.parts), [cell]))
     elif tag == "tr":
         row = [cell for _, cells in element.rows for cell in cells]
         rest = _lines(element.parts)
@@ -153,7 +206,7 @@ def _close(element: _Element, above: list[_Element]) -> None:
         before = _lines(element.parts)[0]
         parent.parts.append((before + _table([row for _, row in element.rows]), True))
     elif tag == "li":
-        parent.items += 1
+        parent.items = element.number("value", parent.items + 1)
         mark = f"{parent.items}. " if parent.tag == "ol" else "- "
         lines, _ = _lines(element.parts)
         parent.parts.append(([(mark if i == 0 else " " * len(mark)) + s if s else s for i, s in enumerate(lines)], False))
@@ -223,7 +276,7 @@ def visible_text(html: str | None) -> str:
             elif tag == "hr":
                 stack[-1].parts.append(([], True))
             continue
-        stack.append(_Element(tag, stack[-1].hidden or _is_hidden(tag, found[3])))
+        stack.append(_Element(tag, stack[-1].hidden or _is_hidden(tag, found[3]), found[3]))
         opened[tag] += 1
         if tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>?", re.IGNORECASE).search(html, at)

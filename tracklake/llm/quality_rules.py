@@ -28,6 +28,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LETTERS, _CAPITALS, _SMALL = re.compile(r"[^\W\d_]+"), re.compile("[A-Z]+"), re.compile("[a-z]+")
+#: Thai, Lao, Myanmar and Khmer letters, kana, and Chinese characters, with the marks that stand among them.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uff65\U00020000-\U0003ffff]+")
+#: Characters of these scripts that make a word, about.
+_UNSPACED_WORD = 3
 _RUN = 5
 
 
@@ -77,8 +81,11 @@ def _length(pattern: re.Pattern[str], text: str) -> int:
 
 
 def _odd_word_length(text: str) -> bool:
+    """Are the words too short or too long on average?  In scripts without spaces, a few characters count as a word."""
     words = _WORD.findall(text)
-    return bool(words) and not 2 <= sum(map(len, words)) / len(words) <= 20
+    unspaced = _length(_UNSPACED, text)
+    n = len(words) + unspaced / _UNSPACED_WORD
+    return bool(words) and not 2 <= sum(map(len, words)) / n <= 20
 
 
 def _one_word_repeated(text: str) -> bool:

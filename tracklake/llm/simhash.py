@@ -4,15 +4,20 @@ Every text gets a 64-bit fingerprint of its word shingles, and texts whose
 fingerprints differ in a few bits are linked.  The links come from a range
 join instead of a comparison of all pairs:
 
-* A fingerprint is embedded as the bit counts of its 32 two-bit segments.
-  One differing bit moves one count by at most one, so the Manhattan
-  distance of two embeddings never exceeds the number of differing bits.
-* The segments are dealt into ``max_bits // 2 + 1`` grids.  Two embeddings
-  within ``max_bits`` steps of each other are at most one step apart in at
-  least one grid, so each fingerprint looks into its own cell and the cells
-  one step up (the partner one step down finds the pair from its side).
+* A fingerprint is embedded as the bit counts of its two-bit segments.  The
+  segments overlap by one bit, which tells many more fingerprints apart than
+  segments side by side.  One differing bit moves the two counts that hold it by one
+  each, so half the Manhattan distance of two embeddings never exceeds the
+  number of differing bits.
+* The bits are dealt into ``max_bits // 2 + 1`` grids.  Fingerprints that
+  differ in at most ``max_bits`` bits are at most one such step apart in at
+  least one grid, so each looks into its own cell and the cells one step up
+  (the partner one step down finds the pair from its side).
 * The pairs found are verified on the fingerprints themselves.
 
+A grid of 32 bits has so many cells that a fingerprint meets about 15 others by chance among
+a billion, and fewer than one among fifty million.
+
 Equal fingerprints are one node from the start, so exact copies add no
 pairs, and groups are the connected components of the links.
 """
@@ -35,8 +40,7 @@ from tracklake.sources import lake
 HASH_SEED = 42
 #: Shingles hashed at a time, so that memory doesn't follow a text's length.
 BLOCK = 50_000
-SEGMENTS = 32
-_LOW_BITS = 0x5555555555555555
+BITS = 64
 
 
 def text_fingerprints(texts: list[str | None], shingle: int) -> np.ndarray:
@@ -83,39 +87,38 @@ def fingerprint(text, shingle: int = 3):
     return simhash(text)
 
 
-def _embedding(fp):
-    """The bit counts (0 to 2) of the two-bit segments, each kept in its segment's place."""
-    low, high = fp.bitwiseAND(F.lit(_LOW_BITS)), F.shiftrightunsigned(fp, 1).bitwiseAND(F.lit(_LOW_BITS))
-    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))  # 0, 1 or 2 without a carry
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+def _grids(max_bits: int) -> list[tuple[int, int]]:
+    """The first bit of each grid and the number of its bits."""
+    n = max_bits // 2 + 1
+    edges = [g * BITS // n for g in range(n + 1)]
+    return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def _grids(max_bits: int) -> list[list[int]]:
-    """The segments of each grid."""
-    n = max_bits // 2 + 1
-    return [list(range(g * SEGMENTS // n, (g + 1) * SEGMENTS // n)) for g in range(n)]
+def _cell(bits, width: int):
+    """The counts (0 to 2) of the overlapping two-bit segments of *width* bits: which are odd, and which are two."""
+    moved = F.shiftrightunsigned(bits, 1)
+    return bits.bitwiseXOR(moved).bitwiseOR(F.shiftleft(bits.bitwiseAND(moved), width))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """(src, dst): every pair of distinct fingerprints that differ in at most *max_bits* bits.
 
-    *fingerprints* has one BIGINT column ``fp`` without repeats.  A pair may
-    be returned once for each grid.
+    *fingerprints* has one BIGINT column ``fp`` without repeats, *max_bits* is
+    at least 2.  A pair may be returned once for each grid.
     """
-    at = fingerprints.select("fp", _embedding(F.col("fp")).alias("at"))
     own, up = [], []
-    for g, segments in enumerate(_grids(max_bits)):
-        cell = F.col("at").bitwiseAND(F.lit(_signed(sum(3 << 2 * s for s in segments))))
-        own.append(F.struct(F.lit(g).alias("grid"), cell.alias("cell"), F.lit(False).alias("up")))
-        for s in segments:
-            count = F.shiftrightunsigned("at", 2 * s).bitwiseAND(F.lit(3))
-            above = cell.bitwiseXOR(F.shiftleft(1 + 2 * count, 2 * s))  # 0 becomes 1, 1 becomes 2
-            up.append(F.when(count < 2, F.struct(F.lit(g).alias("grid"), above.alias("cell"), F.lit(True).alias("up"))))
-    cells = at.select("fp", F.inline(F.array(*own))).select("grid", "cell", F.col("fp").alias("dst"))
-    probes = at.select("fp", F.inline(F.array_compact(F.array(*own, *up)))).select(
+    for g, (first, width) in enumerate(_grids(max_bits)):
+        bits = F.shiftrightunsigned("fp", first).bitwiseAND(F.lit((1 << width) - 1))
+
+        def place(bits, above: bool):
+            return F.struct(F.lit(g).alias("grid"), _cell(bits, width).alias("cell"), F.lit(above).alias("up"))
+
+        own.append(place(bits, False))
+        for i in range(width):
+            bit = F.lit(1 << i)
+            up.append(F.when(bits.bitwiseAND(bit) == 0, place(bits.bitwiseOR(bit), True)))
+    cells = fingerprints.select("fp", F.inline(F.array(*own))).select("grid", "cell", F.col("fp").alias("dst"))
+    probes = fingerprints.select("fp", F.inline(F.array_compact(F.array(*own, *up)))).select(
         "grid", "cell", "up", F.col("fp").alias("src"))
     return (probes.join(cells, ["grid", "cell"])
             .where((F.col("up") | (F.col("src") < F.col("dst")))
