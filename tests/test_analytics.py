@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck
 from lakes import catalog_rows, write_lake
@@ -176,6 +177,19 @@ def test_learned_matching_keeps_every_exact_pair(spark, sf001):
     assert exact == daily.cross_feed_matches(spark, sf001).count()
 
 
+def test_learned_matching_finds_live_titles_of_one_word(spark, sf001):
+    from tracklake.operators.similarity import title_core
+    from tracklake.plans.daily import catalog_snapshot, chart_snapshot
+
+    live = chart_snapshot(spark, sf001).where("name like '% (Live)'")
+    offered = {(r.dt, r.title, r.artist) for r in catalog_snapshot(spark, sf001).selectExpr(
+        "dt", "lower(trim(name)) title", "lower(trim(get(artists, 0).name)) artist").collect()}
+    expected = {(r.dt, r.pos) for r in live.select("dt", "pos", title_core(live.name).alias("title"), F.lower(F.trim("artist.name")).alias("artist")).collect()
+                if (r.dt, r.title, r.artist) in offered}
+    found = {(r.dt, r.chart_pos) for r in analytics.learned_title_matching(spark, sf001).collect()}
+    assert expected <= found and len(expected) > 3
+
+
 def test_forecast_ranks_charted_songs_above_others(spark, sf001):
     from pathlib import Path
 

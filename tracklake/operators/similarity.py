@@ -6,8 +6,9 @@ an equi-join on looser keys: the title without bracketed or dashed
 version suffixes, and the lead credited artist.  Each candidate's titles
 are then compared with a token similarity whose weights are learned
 from the catalog itself: a token's weight is its inverse document
-frequency over all catalog titles, so frequent words such as "live" or
-"remastered" cost little and distinctive words decide.
+frequency over all titles, and words that stand nearly always in version
+suffixes, such as "live" or "remastered", cost next to nothing.  So
+distinctive words decide, also in titles of one word.
 
 Similarity depends only on the two title strings, so it is computed once
 per distinct title pair, never per row pair, and candidate pairs are
@@ -48,19 +49,19 @@ def tokens(c: Column) -> Column:
 
 
 def token_weights(*feeds: DataFrame) -> DataFrame:
-    """(token, weight): smoothed inverse document frequency over the titles of all *feeds*.
+    """(token, weight): smoothed inverse document frequency over the titles of all *feeds*,
+    times the share of these titles that have the token outside of version suffixes.
 
-    Words that mark versions, such as "live", may stand in one feed only,
-    where they are common and so weigh little.
+    Words that mark versions, such as "live", may stand in one feed only.
     """
     titled = feeds[0].select(F.col("name").alias("title"))
     for feed in feeds[1:]:
         titled = titled.unionByName(feed.select(F.col("name").alias("title")))
     titled = titled.where(F.col("title").isNotNull()).distinct()
     docs = titled.agg(F.count(F.lit(1))).scalar()
-    df = titled.select(F.explode(tokens(F.col("title"))).alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("df"))
-    return df.select("token", (F.log((docs + 1) / (F.col("df") + 1)) + 1).alias("weight"))
+    df = (titled.select(tokens(title_core(F.col("title"))).alias("core"), F.explode(tokens(F.col("title"))).alias("token"))
+          .groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.count_if(F.array_contains("core", F.col("token"))).alias("plain")))
+    return df.select("token", ((F.log((docs + 1) / (F.col("df") + 1)) + 1) * (F.col("plain") + 1) / (F.col("df") + 1)).alias("weight"))
 
 
 def title_similarity(pairs: DataFrame, weights: DataFrame) -> DataFrame:
