@@ -8,21 +8,25 @@ so it is enough to look up one of them, and the rarest is the cheapest.
 1. Windows are cut into shingles, and one pass over the documents counts
    these.  A window with a shingle that no document holds is out.
 2. The rarest shingle of each remaining window is its prefix.  A second pass
-   returns the places of prefix shingles with the words around them.
+   returns the places of prefix shingles with the words around them.  An item
+   shorter than a window is a shingle itself and needs no words around it,
+   however common it is.
 3. The places meet the windows in an ordinary join.  The window must fit
    into the document around the shingle (positional and length bound), and
    its words must equal those of the document.
 
-The passes know the sought shingles from a bitmap of fixed size, whatever
-the number of items; a false hit in it only costs a lookup in the join.
+The passes know the sought shingles from a bitmap that grows with their number,
+up to a bound; a false hit in it only costs a lookup in the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,15 +35,15 @@ from tracklake.llm.text import ALPHANUMERIC, Texts, slices
 from tracklake.sources import lake
 
 WINDOW, SHINGLE = 10, 3
-#: Bits of the bitmap of sought shingles (1 MB).
-BITMAP_BITS = 23
+#: Logarithm of the bitmap's bits: 32 for each sought shingle, from 1 MB to 32 MB.
+LEAST_BITS, MOST_BITS = 23, 28
 
 WINDOWS = "array<struct<words:array<string>,shingles:array<struct<hash:long,at:int>>>>"
 PLACES = "struct<n_words:long,places:array<struct<hash:long,at:long,around:array<string>,inside:int>>>"
 
 
 def item_windows(text: Column, window: int = WINDOW, shingle: int = SHINGLE) -> Column:
-    """The windows of each item with their shingles; an item of fewer words is one window."""
+    """The windows of each item with their shingles; an item of fewer words is one window and one shingle."""
     @F.pandas_udf(WINDOWS)
     def cut(batch: pd.Series) -> pd.Series:
         out = []
@@ -47,7 +51,7 @@ def item_windows(text: Column, window: int = WINDOW, shingle: int = SHINGLE) ->
             t = Texts([text], ALPHANUMERIC)
             words, n = [t.word(i) for i in range(len(t.start))], len(t.start)
             size = min(window, n)
-            k = min(shingle, size)
+            k = min(shingle, size) if size == window else size
             hashes = t.run_hashes(t.runs(k), k).view(np.int64).tolist() if n else []
             out.append([{"words": words[i:i + size],
                          "shingles": [{"hash": hashes[i + j], "at": j} for j in range(size - k + 1)]}
@@ -57,35 +61,53 @@ def item_windows(text: Column, window: int = WINDOW, shingle: int = SHINGLE) ->
     return cut(text)
 
 
-def _bitmap(hashes: DataFrame):
-    """Broadcast a bitmap with a bit set for each hash; the executors fold the hashes into its 64-bit words."""
-    bucket = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    words = (hashes.select(F.shiftright(bucket, 6).alias("word"),
-                           F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITMAP_BITS}) & 63 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return hashes.sparkSession.sparkContext.broadcast(
-        np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
+@dataclass
+class Sought:
+    """Sought shingles of one length: a bitmap of their hashes, and how many words around a place are needed."""
 
+    length: int
+    around: int
+    bits: int
+    words: Broadcast
 
-def _sought(t: Texts, lengths: list[int], bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each shingle length: the first words and hashes of the shingles that the bitmap knows."""
-    for k in lengths:
-        at = t.runs(k)
-        if len(at):
-            hashes = t.run_hashes(at, k)
-            known = bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]
-            yield k, at[known], hashes[known]
+    def places(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The first words and hashes of the text's shingles that the bitmap knows."""
+        at = t.runs(self.length)
+        if not len(at):
+            return at, np.empty(0, dtype=np.uint64)
+        hashes = t.run_hashes(at, self.length)
+        bucket = hashes >> np.uint64(64 - self.bits)
+        known = (self.words.value[bucket >> np.uint64(6)] >> (bucket & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return at[known], hashes[known]
 
 
-def _shingle_counts(docs: DataFrame, text: str, lengths: list[int], bitmap) -> DataFrame:
+def _sought(shingles: DataFrame, window: int) -> list[Sought]:
+    """What to look for, by the length of shingles, from (hash, length, size of the window).
+
+    The executors fold the hashes into the 64-bit words of a bitmap.
+    """
+    out = []
+    kinds = shingles.groupBy("length", (F.col("size") > F.col("length")).alias("inner")).agg(F.count_distinct("hash").alias("n"))
+    for length, inner, n in sorted(kinds.collect()):
+        bits = min(max(LEAST_BITS, (32 * n).bit_length()), MOST_BITS)
+        bucket = F.shiftrightunsigned("hash", 64 - bits)
+        own = shingles.where((F.col("length") == length) & ((F.col("size") > F.col("length")) == inner))
+        words = (own.select(F.shiftright(bucket, 6).alias("word"),
+                            F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - bits}) & 63 as int))").alias("bit"))
+                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+        bitmap = np.zeros(1 << (bits - 6), dtype=np.int64)
+        bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+        out.append(Sought(length, window - length if inner else 0, bits,
+                          shingles.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))))
+    return out
+
+
+def _shingle_counts(docs: DataFrame, text: str, sought: list[Sought]) -> DataFrame:
     """(hash, count) of the sought shingles over all documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            found = [h for a, b in slices(texts)
-                     for _, _, h in _sought(Texts(texts[a:b], ALPHANUMERIC), lengths, bitmap.value)]
+            found = [kind.places(t)[1] for a, b in slices(texts) for t in [Texts(texts[a:b], ALPHANUMERIC)] for kind in sought]
             hashes, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
             yield pd.DataFrame({"hash": hashes.view(np.int64), "count": counts.astype(np.int64)})
 
@@ -93,7 +115,7 @@ def _shingle_counts(docs: DataFrame, text: str, lengths: list[int], bitmap) -> D
     return partial.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def _places(text: str, lengths: list[int], window: int, bitmap) -> Column:
+def _places(text: str, sought: list[Sought]) -> Column:
     """Word count of each text and the places of the sought shingles, with the words around them."""
     @F.pandas_udf(PLACES)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -103,10 +125,11 @@ def _places(text: str, lengths: list[int], window: int, bitmap) -> Column:
                 t = Texts(texts[a:b], ALPHANUMERIC)
                 n_words += t.n_words.tolist()
                 own: list[list[dict]] = [[] for _ in range(len(t))]
-                for k, at, hashes in _sought(t, lengths, bitmap.value):
+                for kind in sought:
+                    at, hashes = kind.places(t)
                     for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
                         r = int(t.row[i])
-                        lo, hi = max(int(t.first[r]), i - window + k), min(int(t.last[r]), i + window)
+                        lo, hi = max(int(t.first[r]), i - kind.around), min(int(t.last[r]), i + kind.length + kind.around)
                         own[r].append({"hash": h, "at": i - int(t.first[r]), "inside": i - lo,
                                        "around": [t.word(j) for j in range(lo, hi)]})
                 places += own
@@ -132,10 +155,10 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
                         F.inline(item_windows(F.col(item_text), window, shingle)))
            .distinct().checkpoint())
     windows = cut.select("words", "shingles").distinct()
+    size = F.size("words")
+    length = F.when(size == window, min(shingle, window)).otherwise(size).alias("length")
     shingles = windows.select("words", F.inline("shingles"))
-    lengths = sorted(r[0] for r in windows.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect())
-    sought = shingles.select("hash").distinct()
-    counts = _shingle_counts(docs, text, lengths, _bitmap(sought))
+    counts = _shingle_counts(docs, text, _sought(shingles.select("hash", length, size.alias("size")), window))
     prefixes = (shingles.join(counts, "hash", "left").groupBy("words")
                 .agg(F.min(F.struct("count", "at", "hash")).alias("rarest"),
                      F.count_if(F.col("count").isNull()).alias("missing"))
@@ -144,13 +167,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
 
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                         row_key(doc_id, text).alias("row_key"),
-                        _places(text, lengths, window, _bitmap(prefixes.select("hash").distinct())).alias("found"))
+                        _places(text, _sought(prefixes.select("hash", length, size.alias("size")), window)).alias("found"))
             .select("row", "doc_id", "row_key", "found.*").checkpoint())
     begin = F.col("at") - F.col("offset")
-    size = F.size("words")
     occurrences = (rows.select("row", "n_words", F.inline("places")).join(prefixes, "hash")
-                   .where((begin >= 0) & (begin + size <= F.col("n_words"))
-                          & (F.slice("around", F.col("inside") - F.col("offset") + 1, size) == F.col("words")))
+                   .where((begin >= 0) & (begin + size <= F.col("n_words")) & F.when(
+                       F.col("inside") >= F.col("offset"),
+                       F.slice("around", F.col("inside") - F.col("offset") + 1, size) == F.col("words")))
                    .select("row", "words", begin.alias("begin"), (begin + size).alias("end")).checkpoint())
 
     before = Window.partitionBy("row").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
