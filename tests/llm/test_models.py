@@ -84,6 +84,25 @@ def test_context_tells_frequent_words_apart(spark):
     assert got[1] > got[2] + 4
 
 
+def test_rare_words_remember_what_followed_them(spark, monkeypatch):
+    """Against plain loops: only the cluster after a rare word is scored apart, by that word's own counts."""
+    monkeypatch.setattr(language_model, "LISTED", 40)
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(40)}" for _ in range(12)) for _ in range(60)]
+    texts += ["rare1 rare2 rare3 rare4"] * 3
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    docs = spark.createDataFrame([(1, "rare1 rare2 rare3 rare4"), (2, "rare1 rare3 rare2 rare4"), (None, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_documents(docs, model).collect()}
+    assert got[1].score > got[2].score + 1 and got[1].unigram_score == pytest.approx(got[2].unigram_score)
+    followed = {(r.word, r.next): r.n for r in model.followers.groupBy("word", "next").agg({"n": "sum"}).toDF("word", "next", "n").collect()}
+    counts = Counter(w for t in texts for w in t.split())
+    per_word = Counter()
+    for (word, _), n in followed.items():
+        per_word[word] += n
+    listed = len(model.listed.value[0])
+    assert sorted(per_word.values()) == sorted(counts.values())[:len(counts) - listed] and listed <= 40
+
+
 def test_rules_and_counts(documents):
     clean = "Plain words make a plain line, one after the other, until it ends."
     docs = documents([(1, clean), (2, "a# b$ c% d& e* f|"), (3, None), (4, "x y z v w\nx y z v w\n\n\nx y")])

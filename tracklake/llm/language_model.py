@@ -3,9 +3,15 @@
 The probability of a token given those before it is factored through word
 classes.  The class comes from a softmax whose log-linear weights belong to
 hashed features of the history: the words one, two and three places back
-(the latter two skip what lies between) and the two last classes.  Within a
-class only the word itself counts, for which the maximum-entropy solution is
-its relative frequency, with one added to each count.
+(the latter two skip what lies between) and the two last classes.  A class is
+split into clusters of words by their hashes.  Within a cluster only the word
+itself counts, for which the maximum-entropy solution is its relative
+frequency, with one added to each count.
+
+The hashed features are enough for frequent words, but rarer ones would share
+their weights with too many others.  Each of those keeps counts of its own of
+the clusters that followed it, in a table that grows with the corpus.  They
+are mixed with the softmax, which weighs as much as ``PRIOR`` occurrences.
 
 The most frequent words are classes of their own.  The others are classed by
 how they begin, in alphabetical ranges of about equal weight, so that a word
@@ -14,8 +20,9 @@ never seen in training has a class as well.
 Word counts cover all training texts.  Weights are learned in rounds, each on
 its share of these texts: every task follows the gradient over its own
 texts, and the tasks' weights are averaged by how often they met a feature.
-The counts of the most frequent words are broadcast, up to a fixed number;
-the other words of the texts meet their counts in a join.
+The counts of the most frequent words are broadcast, up to a fixed number.
+The other words of the texts are brought together with their counts, and those
+of their followers, by a shuffle on the word.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.text import Texts, mix, slices
@@ -37,15 +44,20 @@ FREQUENT, SPELLED, CLASSES = 32, 31, 64
 END = CLASSES - 1
 #: Rows of weights, shared by the hashed features.
 BUCKETS = 1 << 13
-#: Words whose counts are broadcast, at most (12 bytes each).
-LISTED = 1 << 18
+#: Clusters of words in each class of beginnings.
+CLUSTERS = 1 << 8
+#: Words whose counts are broadcast, at most (16 bytes each); each other word has counts of its followers.
+LISTED = 1 << 16
+#: Occurrences of a word that the softmax weighs as much as.
+PRIOR = 10.0
 #: Distinct words that a counting task holds before it passes them on.
 HELD = 1 << 21
 ROUNDS, BATCH, RATE = 3, 4096, 0.5
 #: Weights are averaged in blocks of rows, first within groups of tasks.
 BLOCKS, TASKS = 64, 32
 
-RESULT = "struct<n_tokens:long,n_listed:long,log_counts:double,log_classes:double,rest:array<long>>"
+RESULT = ("struct<n_tokens:long,n_listed:long,log_counts:double,log_classes:double,"
+          "rest:array<long>,next:array<short>,expected:array<float>>")
 _START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
 #: Odd factors that deal each kind of feature over the rows in its own way; the weights' bound keeps exponentials finite.
 _FACTORS = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
@@ -73,14 +85,37 @@ class WordClasses:
         return out
 
 
+def _kinds(t: Texts, classes: WordClasses) -> np.ndarray:
+    """The class of each token; every text ends with an end token."""
+    out = np.full(len(t.start) + len(t), END, dtype=np.int64)
+    out[np.arange(len(t.start)) + t.row] = classes.of(t)
+    return out
+
+
+def _clusters(t: Texts, kind: np.ndarray) -> np.ndarray:
+    """The cluster of each token; frequent words and the end of a text are the only ones of their class."""
+    out = kind * CLUSTERS
+    words = np.arange(len(t.start)) + t.row
+    own = (t.hashes >> np.uint64(40)).astype(np.int64) % CLUSTERS
+    out[words] += np.where((kind[words] >= FREQUENT) & (kind[words] != END), own, 0)
+    return out
+
+
+def _in(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash is in the ordered *words*, and whether it is there at all."""
+    if not len(words):
+        return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return at, words[at] == hashes
+
+
 def _sequences(t: Texts, classes: WordClasses) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each token, its features (one row for each kind) and its text; every text ends with an end token."""
+    """Class of each token, its features (one row for each kind) and its text."""
     n = len(t.start) + len(t)
     words = np.arange(len(t.start)) + t.row
     text = np.repeat(np.arange(len(t)), t.n_words + 1)
     place = np.arange(n) - (t.first + np.arange(len(t)))[text]
-    kind = np.full(n, END, dtype=np.int64)
-    kind[words] = classes.of(t)
+    kind = _kinds(t, classes)
     hashes = np.full(n, _END_HASH)
     hashes[words] = t.hashes
 
@@ -142,6 +177,21 @@ def _count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.min("begins").alias("begins"), F.sum("count").alias("count")))
 
 
+def _count_followers(texts: DataFrame, listed: Broadcast, classes: WordClasses) -> DataFrame:
+    """(word, next, n): how often each cluster followed each word that isn't listed, in parts to be added up."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for a, b in slices(texts):
+                t = Texts(texts[a:b])
+                rare = ~_in(listed.value[0], t.hashes)[1]
+                after = _clusters(t, _kinds(t, classes))[np.flatnonzero(rare) + t.row[rare] + 1]
+                pairs = pd.DataFrame({"word": t.hashes[rare].view(np.int64), "next": after.astype(np.int16)})
+                yield pairs.groupby(["word", "next"], sort=False).size().reset_index(name="n")
+
+    return texts.mapInPandas(count, "word long, next short, n long")
+
+
 def _learn(texts: DataFrame, classes: WordClasses, weights: np.ndarray) -> np.ndarray:
     """Weights after one round over *texts*, averaged over the tasks."""
     sent = texts.sparkSession.sparkContext.broadcast(weights)
@@ -184,15 +234,15 @@ def _learn(texts: DataFrame, classes: WordClasses, weights: np.ndarray) -> np.nd
 
 @dataclass
 class LanguageModel:
-    """What scoring needs; ``others`` has the counts of the words that aren't broadcast."""
+    """What scoring needs; ``followers`` counts what came after the words that aren't listed."""
 
     tokens: int
     distinct: int
     texts: int
     listed: Broadcast
-    others: DataFrame
+    followers: DataFrame
     classes: WordClasses
-    log_sizes: np.ndarray
+    sizes: np.ndarray
     weights: Broadcast
 
 
@@ -209,7 +259,7 @@ def train(texts: DataFrame) -> LanguageModel:
     order = np.argsort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
     frequent = top["word"].to_numpy(dtype=np.int64).view(np.uint64)[order]
     rest = words.where(~F.col("word").isin(top["word"].tolist())) if len(top) else words
-    begins = rest.groupBy("begins").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("words")).toPandas()
+    begins = rest.groupBy("begins").agg(F.sum("count").alias("count")).toPandas()
     begins = begins.sort_values("begins")
     before = (begins["count"].cumsum() - begins["count"]).to_numpy(dtype=float)
     group = (before * SPELLED / max(begins["count"].sum(), 1)).astype(int)
@@ -217,12 +267,16 @@ def train(texts: DataFrame) -> LanguageModel:
     bounds = np.array([0] + [begins["begins"].to_numpy()[group >= g].min(initial=1 << 16) for g in range(1, SPELLED)])
     classes = WordClasses(frequent, order, bounds)
 
-    sizes, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    sizes[:len(top)], kinds[:len(top)] = top["count"], 1
-    at = FREQUENT - 1 + np.searchsorted(bounds, begins["begins"].to_numpy(), side="right")
-    np.add.at(sizes, at, begins["count"].to_numpy(dtype=float))
-    np.add.at(kinds, at, begins["words"].to_numpy(dtype=float))
-    sizes[END], kinds[END] = n_texts, n_texts > 0
+    # What a cluster's words weigh: their counts with one added to each, and one for all words never seen.
+    sizes = np.zeros((CLASSES, CLUSTERS))
+    sizes[:len(top), 0], sizes[END, 0] = top["count"] + 1, n_texts + 1
+    sizes[FREQUENT:END] = n_texts > 0
+    kind = sum(((F.col("begins") >= int(b)).cast("int") for b in bounds), F.lit(FREQUENT - 1))
+    own = F.shiftrightunsigned("word", 40) % CLUSTERS
+    for c in (rest.groupBy(kind.alias("kind"), own.alias("own")).agg(F.sum(F.col("count") + 1).alias("size"))
+              .toPandas().itertuples()):
+        sizes[c.kind, c.own] += c.size
+    totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
 
     # The lowest power of two from which on words fit into the broadcast list.
     level = F.floor(F.log2("count")).cast("int")
@@ -233,20 +287,20 @@ def train(texts: DataFrame) -> LanguageModel:
     word, counts = (listed[c].to_numpy() for c in ("word", "count"))
     by_word = np.argsort(word.view(np.uint64))
     send = spark.sparkContext.broadcast
+    known = send((word.view(np.uint64)[by_word], np.log10(counts[by_word] + 1.0)))
 
     weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
     part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
     for i in range(ROUNDS if n_texts else 0):
         weights = _learn(texts.where(part == i), classes, weights)
     return LanguageModel(
-        int(sizes.sum()), int(kinds.sum()), n_texts,
-        send((word.view(np.uint64)[by_word], np.log10(counts[by_word] + 1.0))),
-        words.where(F.col("count") < least).select("word", "count"), classes,
-        np.log10(sizes + kinds + 1), send(weights))
+        totals[0] + n_texts, totals[1] + (n_texts > 0), n_texts, known,
+        _count_followers(texts, known, classes), classes, sizes, send(weights))
 
 
 def _scores(text: Column, model: LanguageModel) -> Column:
-    listed, weights, classes, log_sizes = model.listed, model.weights, model.classes, model.log_sizes
+    listed, weights, classes = model.listed, model.weights, model.classes
+    of_class, of_cluster = (np.log10(np.maximum(x, 1)) for x in (model.sizes.sum(axis=1), model.sizes.ravel()))
     trained, end = model.texts > 0, float(np.log10(model.texts + 1))
 
     @F.pandas_udf(RESULT)
@@ -261,16 +315,22 @@ def _scores(text: Column, model: LanguageModel) -> Column:
                 for lo in range(0, len(kind) if trained else 0, BATCH):
                     z, k = _logits(weights.value, features[:, lo:lo + BATCH]), kind[lo:lo + BATCH]
                     log_class[lo:lo + BATCH] = (z[np.arange(len(k)), k] - np.log(np.exp(z).sum(axis=1))) / np.log(10)
-                log_class -= log_sizes[kind]
-                at = np.minimum(np.searchsorted(words, t.hashes), max(len(words) - 1, 0))
-                known = words[at] == t.hashes if len(words) else np.zeros(len(at), dtype=bool)
-                rest, row = t.hashes[~known].view(np.int64), np.cumsum(np.bincount(t.row[~known], minlength=len(t)))
+                log_class -= of_class[kind]
+                at, known = _in(words, t.hashes)
+                # After a word that isn't listed, the token's cluster is left to be weighed with that word's followers.
+                after = np.flatnonzero(~known) + t.row[~known] + 1
+                cluster = _clusters(t, kind)[after]
+                expected = log_class[after] + of_cluster[cluster]
+                log_class[after] = -of_cluster[cluster]
+                ends = np.cumsum(np.bincount(t.row[~known], minlength=len(t)))[:-1]
+                rest = {"rest": t.hashes[~known].view(np.int64), "next": cluster.astype(np.int16),
+                        "expected": expected.astype(np.float32)}
                 yield pd.DataFrame({
                     "n_tokens": t.n_words + 1,
                     "n_listed": np.bincount(t.row[known], minlength=len(t)) + int(trained),
                     "log_counts": np.bincount(t.row[known], log_counts[at[known]] if len(words) else None, len(t)) + end,
                     "log_classes": np.bincount(text, log_class, len(t)),
-                    "rest": pd.Series(np.split(rest, row[:-1]), dtype=object)})
+                    **{name: pd.Series(np.split(values, ends), dtype=object) for name, values in rest.items()}})
 
     return score(text)
 
@@ -284,11 +344,19 @@ def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text", k
     """
     rows = (docs.select(*keep, F.monotonically_increasing_id().alias("_row"), _scores(F.col(text), model).alias("_s"))
             .select(*keep, "_row", "_s.*").checkpoint())
-    rest = (rows.select("_row", F.explode("rest").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("n"))
-            .join(model.others, "word").groupBy("_row")
-            .agg(F.sum("n").alias("_n"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("_log")))
+    asked = (rows.select("_row", F.explode(F.arrays_zip("rest", "next", "expected")).alias("r"))
+             .select("_row", F.col("r.rest").alias("word"), "r.next", "r.expected"))
+    # Texts and counts meet in one shuffle on the word; words that are frequent in training are listed and not among them.
+    met = (asked.unionByName(model.followers, allowMissingColumns=True).repartition("word")
+           .withColumn("pair", F.coalesce(F.sum("n").over(Window.partitionBy("word", "next")), F.lit(0)))
+           .withColumn("count", F.coalesce(F.sum("n").over(Window.partitionBy("word")), F.lit(0)))
+           .where(F.col("_row").isNotNull()))
+    mixed = F.log10((F.col("pair") + PRIOR * F.pow(F.lit(10.0), "expected")) / (F.col("count") + PRIOR))
+    rest = met.groupBy("_row").agg(F.count_if(F.col("count") > 0).alias("_n"), F.sum(F.log10(F.col("count") + 1)).alias("_log"),
+                                   F.sum(mixed).alias("_mixed"))
     log_counts = F.col("log_counts") + F.coalesce("_log", F.lit(0.0))
+    log_classes = F.col("log_classes") + F.coalesce("_mixed", F.lit(0.0))
     size = float(np.log10(model.tokens + model.distinct + 1))
     return rows.join(rest, "_row", "left").select(
         *keep, "n_tokens", (F.col("n_listed") + F.coalesce("_n", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * size).alias("unigram_score"), (log_counts + F.col("log_classes")).alias("score"))
+        (log_counts - F.col("n_tokens") * size).alias("unigram_score"), (log_counts + log_classes).alias("score"))
