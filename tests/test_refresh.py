@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import shutil
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakes import catalog_rows, chart_rows, pages, write_lake
@@ -135,6 +137,23 @@ def test_newest_date_can_run_again_in_the_market_history(spark, tmp_path):
         ("b", "20250303", None, [], [], [])]
 
 
+@pytest.mark.parametrize("job", [refresh.daily_lake_refresh])
+def test_runs_of_different_dates_go_on_side_by_side(spark, tmp_path, monkeypatch, job):
+    src, root = make_lake(spark, tmp_path), str(tmp_path / "lake")
+    late = [(8, 0, 500, T0, day, chart_body([{"name": "New", "artist": {"name": "Di"}}])) for day in ("20250303", "20250304")]
+    pages(spark, late).withColumn("feed", F.lit("chart")).write.parquet(f"{src}/backfill_pages.parquet")
+    together, run, ran = threading.Barrier(2, timeout=60), refresh.refresh, []
+
+    def met(spark, chart_pages, catalog_pages, root, dates, as_of):
+        together.wait()
+        ran.append(dates)
+        return run(spark, chart_pages, catalog_pages, root, dates, as_of)
+
+    monkeypatch.setattr(refresh, "refresh", met)
+    got = job(spark, src, root).collect()
+    assert sorted(ran) == sorted([["20250303"], ["20250304"]] * (len(ran) // 2)) and len(got) == len(set(got)) > 0
+
+
 def test_other_dates_add_nothing_to_the_cost_of_a_run(spark, tmp_path):
     """A run of one date makes the same calls and Spark jobs in a lake of few dates and of many."""
     src = make_lake(spark, tmp_path)
