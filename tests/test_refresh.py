@@ -137,7 +137,7 @@ def test_newest_date_can_run_again_in_the_market_history(spark, tmp_path):
         ("b", "20250303", None, [], [], [])]
 
 
-@pytest.mark.parametrize("job", [refresh.daily_lake_refresh])
+@pytest.mark.parametrize("job", [refresh.daily_lake_refresh, refresh.backfill_run_dates])
 def test_runs_of_different_dates_go_on_side_by_side(spark, tmp_path, monkeypatch, job):
     src, root = make_lake(spark, tmp_path), str(tmp_path / "lake")
     late = [(8, 0, 500, T0, day, chart_body([{"name": "New", "artist": {"name": "Di"}}])) for day in ("20250303", "20250304")]
