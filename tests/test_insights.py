@@ -201,3 +201,14 @@ def test_neighbours_reach_the_true_ones(spark, monkeypatch, cell):
         assert [s for _, s in found] == pytest.approx([similar[i, n] for n, _ in found])
         good += sum(s >= last[i] - 1e-6 for _, s in found)
     assert good >= 0.9 * 10 * len(vectors)
+
+
+def test_a_vector_is_sent_to_few_cells(spark, monkeypatch):
+    """Without groups among the vectors nearly all cells are looked into, so there must be few."""
+    rng = np.random.default_rng(4)
+    searched = []
+    fit = neighbours.fit_cells
+    monkeypatch.setattr(neighbours, "fit_cells", lambda *a: searched.append(fit(*a)[1]) or fit(*a))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((9000, 8)))], "vec_id long, embedding array<float>")
+    assert neighbours.nearest(rows, "vec_id", "embedding").count() == 90000
+    assert searched == [1]

@@ -4,7 +4,9 @@ Cells around centres are fitted on a bounded sample of the vectors.  Every vecto
 is filed in the cell of its nearest centre and looks for neighbours in several
 near cells; how many that takes is measured on the sample against all its
 pairs.  Inside a cell, blocks of vectors are compared by matrix products, so a
-full cell is shared by many tasks.  Equal vectors look for their neighbours once.
+full cell is shared by many tasks.  Cells are as large as a task can well hold,
+as every vector is sent once to each cell that it looks into.  Equal vectors look
+for their neighbours once.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from tracklake.sources import lake
 
 #: Vectors that the cells are fitted on, about, and the share of their neighbours that a search must reach.
 SAMPLE, RECALL = 8192, 0.97
-#: Vectors in a cell on average, and in a block at most (about).
-CELL, BLOCK = 2048, 2048
+#: Vectors in a cell on average, and in a block at most (about); most cells fit into one block.
+CELL, BLOCK = 12288, 16384
+#: Vectors of a block that are compared with another block at once.
+STRIP = 256
 ROUNDS = 10
 
 
@@ -61,14 +65,18 @@ def fit_cells(sample: np.ndarray, cells: int, k: int) -> tuple[np.ndarray, int]:
 
 
 def _search(filed: DataFrame, asking: DataFrame, k: int) -> DataFrame:
-    """(node, other, similarity): the *k* nearest classes of *filed* in each of the cells that *asking* looks into."""
+    """(node, other, similarity): the *k* nearest classes of *filed*, and equally near ones, in the cells that *asking* looks into."""
     def compare(table: pa.Table) -> pa.Table:
         node, asks = table["node"].to_numpy(), table["asks"].to_numpy()
         units = _units(table["vector"])
-        similar = units[asks] @ units[~asks].T
-        best = np.argpartition(-similar, min(k, similar.shape[1]) - 1, axis=1)[:, :k] if similar.size else np.empty((len(similar), 0), int)
-        return pa.table({"node": np.repeat(node[asks], best.shape[1]), "other": node[~asks][best.ravel()],
-                         "similarity": np.take_along_axis(similar, best, axis=1).ravel()})
+        asking, others = units[asks], units[~asks].T
+        most = min(k, others.shape[1])
+        best, similarity = np.empty((len(asking), most), int), np.empty((len(asking), most))
+        for lo in range(0, len(asking) if most else 0, STRIP):
+            similar = asking[lo:lo + STRIP] @ others
+            best[lo:lo + STRIP] = np.argpartition(similar, -most, axis=1)[:, -most:]
+            similarity[lo:lo + STRIP] = np.take_along_axis(similar, best[lo:lo + STRIP], axis=1)
+        return pa.table({"node": np.repeat(node[asks], most), "other": node[~asks][best.ravel()], "similarity": similarity.ravel()})
 
     looking = asking.select("node", "vector", F.explode("near").alias("cell"))
 
@@ -85,7 +93,9 @@ def _search(filed: DataFrame, asking: DataFrame, k: int) -> DataFrame:
 
     left = dealt(filed.select("node", "vector", "cell"), "files", "questions", False)
     right = dealt(looking, "questions", "files", True)
-    return left.unionByName(right).groupBy("cell", "files", "questions").applyInArrow(compare, "node long, other long, similarity double")
+    found = left.unionByName(right).groupBy("cell", "files", "questions").applyInArrow(compare, "node long, other long, similarity double")
+    place = F.rank().over(Window.partitionBy("node").orderBy(F.desc("similarity")))
+    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def _nearest_classes(classes: DataFrame, n: int, k: int) -> DataFrame:
