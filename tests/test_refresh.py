@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakes import catalog_rows, chart_rows, pages, write_lake
 from test_pages import chart_body
+from test_plans import physical
 from tracklake.operators import markets
 from tracklake.plans import daily, landing, maintenance, refresh
 from tracklake.sources import lake
@@ -137,6 +138,15 @@ def test_newest_date_can_run_again_in_the_market_history(spark, tmp_path):
         ("b", "20250303", None, [], [], [])]
 
 
+def test_market_updates_send_no_table_through_the_driver(spark, tmp_path):
+    path = str(tmp_path / "history")
+    observed = spark.createDataFrame([("a", ["DE"], "20250303")], "track_id string, markets array<string>, dt string")
+    maintenance.add_to_market_history(spark, observed, path, "20250303")
+    changes = markets.market_changes(observed, lake.read_dated(spark, path, schema=markets.CHANGES))
+    assert changes.collect() == []
+    assert "Broadcast" not in physical(changes)
+
+
 @pytest.mark.parametrize("job", [refresh.daily_lake_refresh, refresh.backfill_run_dates])
 def test_runs_of_different_dates_go_on_side_by_side(spark, tmp_path, monkeypatch, job):
     src, root = make_lake(spark, tmp_path), str(tmp_path / "lake")

@@ -27,8 +27,13 @@ def observed_markets(snapshot: DataFrame) -> DataFrame:
 
 
 def market_changes(observed: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Changes that one date's observations bring to the changes of *earlier* dates."""
-    last = earlier.groupBy("track_id").agg(F.max_by("markets", "dt").alias("last"))
+    """Changes that one date's observations bring to the changes of *earlier* dates.
+
+    The latest markets already lie grouped by track, so the observations are
+    brought to them: a broadcast would pass all markets through the driver,
+    once for each date.
+    """
+    last = earlier.groupBy("track_id").agg(F.max_by("markets", "dt").alias("last")).hint("merge")
     none = F.array().cast("array<string>")
     return (observed.join(last, "track_id", "left").where(~F.col("markets").eqNullSafe(F.col("last")))
             .select("track_id", "markets",
